@@ -117,7 +117,7 @@ def with_notices(parsed: DataFrame) -> DataFrame:
 _NOTICE_COLS = ["page_id", "heading_pos", "item_pos", *NOTICE_FIELDS]
 
 
-def _explode_notices(pages: DataFrame, col: str) -> DataFrame:
+def explode_notices(pages: DataFrame, col: str) -> DataFrame:
     return (pages.select("page_id", F.explode(col).alias("n"))
             .select("page_id", *[F.col("n")[c].alias(c) for c in _NOTICE_COLS[1:]]))
 
@@ -139,12 +139,12 @@ def heading_dates(parsed: DataFrame) -> DataFrame:
 
 
 def notice_extraction(parsed: DataFrame) -> DataFrame:
-    return _explode_notices(with_notices(parsed), "notices")
+    return explode_notices(with_notices(parsed), "notices")
 
 
 def notice_rejects(parsed: DataFrame) -> DataFrame:
     """Substantial dated items whose sentence names no company."""
-    return _explode_notices(with_notices(parsed), "rejects")
+    return explode_notices(with_notices(parsed), "rejects")
 
 
 def parse_failures(parsed: DataFrame) -> DataFrame:
