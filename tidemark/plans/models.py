@@ -21,7 +21,8 @@ from tidemark.plans.envelopes import envelope_notices
 from tidemark.plans.voice import distinct_conversations
 from tidemark.sources.tables import read_table
 
-HASH_FEATURES = 1 << 18
+# Hashed buckets per feature family (words, word pairs); the model grows with classes x buckets.
+HASH_FEATURES = 1 << 14
 _TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
 
@@ -37,7 +38,7 @@ def _feature_stages(text_col: str):
     ]
 
 
-def action_type_model(notices: DataFrame, max_iter: int = 100, reg: float = 1e-4) -> DataFrame:
+def action_type_model(notices: DataFrame, max_iter: int = 30, reg: float = 1e-4) -> DataFrame:
     """Predict each stored notice's action type from its sentence alone."""
     data = notices.withColumn("__text", F.coalesce(collapse_whitespace(F.col("action_details")),
                                                    F.lit("")))
@@ -54,7 +55,7 @@ def action_type_model(notices: DataFrame, max_iter: int = 100, reg: float = 1e-4
     return scored.select("envelope_id", "pos", "predicted")
 
 
-def deflection_model(conv: DataFrame, max_iter: int = 100, reg: float = 1e-3) -> DataFrame:
+def deflection_model(conv: DataFrame, max_iter: int = 30, reg: float = 1e-3) -> DataFrame:
     """Probability that the assistant did not deflect, from the conversation summary."""
     examples = (distinct_conversations(conv)
                 .where(F.col("summary").isNotNull() & (F.trim(F.col("summary")) != ""))
