@@ -81,10 +81,21 @@ def eastern_time_labels(conv: DataFrame) -> DataFrame:
                     audit_style(F.col("created_at")).alias("audit_style")))
 
 
-def voice_conversations(conv: DataFrame, since: str = AUDIT_SINCE) -> DataFrame:
-    """Distinct voice conversations created at or after ``since``, with metadata columns."""
+# Conversation columns the audit carries through the pairing.
+AUDIT_CONVERSATION_COLUMNS = ["conversation_id", "created_at", "undeflected", "user_id",
+                              "destination", "metadata"]
+
+
+def voice_conversations(conv: DataFrame, since: str = AUDIT_SINCE,
+                        columns=AUDIT_CONVERSATION_COLUMNS) -> DataFrame:
+    """Voice conversations created at or after ``since``, with metadata columns.
+
+    Repeated export rows are kept here: they are exact copies, so they pair
+    identically and are removed once after pairing (one shuffle instead of a
+    shuffle before every use of the conversations).
+    """
     picked = conv.where((F.col("flow_type") == VOICE_CHANNEL) & (F.col("created_at") >= _ts(since)))
-    return metadata_columns(distinct_conversations(picked))
+    return metadata_columns(picked.select(*columns))
 
 
 # ---------------------------------------------------------------------------
@@ -143,10 +154,12 @@ def pair_nearest_calls(conversations: DataFrame, calls: DataFrame,
 
 def nearest_call(conv: DataFrame, call_log: DataFrame, call_segment: DataFrame,
                  since: str = AUDIT_SINCE) -> DataFrame:
-    convs = voice_conversations(conv, since).select("conversation_id", "from_number", "created_at")
+    convs = voice_conversations(conv, since, ["conversation_id", "created_at", "metadata"]) \
+        .select("conversation_id", "from_number", "created_at")
     paired = pair_nearest_calls(convs, first_queued_segments(call_log, call_segment, since))
-    return paired.select("conversation_id", "from_number", "created_at", "call_id", "call_ts",
-                         "distance_ms")
+    return (paired.dropDuplicates(["conversation_id"])
+            .select("conversation_id", "from_number", "created_at", "call_id", "call_ts",
+                    "distance_ms"))
 
 
 # ---------------------------------------------------------------------------
@@ -162,9 +175,11 @@ def routing_match(actual_skill, expected_skill, routed_department):
 def routing_audit_detail(conv: DataFrame, call_log: DataFrame, call_segment: DataFrame,
                          skill_map: DataFrame, since: str = AUDIT_SINCE) -> DataFrame:
     """Fifteen-column working layout: one row per voice conversation and expected skill."""
-    convs = voice_conversations(conv, since)
-    paired = pair_nearest_calls(convs, first_queued_segments(call_log, call_segment, since))
-    skills = broadcast_if_small(skill_map.select("department", "expected_skill").dropDuplicates())
+    convs = voice_conversations(conv, since).drop("metadata", "session_id")
+    paired = pair_nearest_calls(convs, first_queued_segments(call_log, call_segment, since)) \
+        .dropDuplicates(["conversation_id"])
+    # The skill map holds no row twice; a department listed with two skills gives two rows.
+    skills = broadcast_if_small(skill_map.select("department", "expected_skill"))
     joined = paired.join(skills, paired["department_name"] == skills["department"], "left")
     return joined.select(
         "conversation_id", "call_id", "ticket_id",
