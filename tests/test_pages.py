@@ -82,8 +82,11 @@ def test_envelopes_and_profiles(spark, tmp_path):
     assert env[2]["status"] == "success" and env[2]["total_actions"] == 2
     assert [a["company"] for a in env[2]["corporate_actions"]] == ["Birch Inc", "Cedar Ltd"]
     assert env[3]["status"] == "no_data_found" and env[3]["error_message"] is None
-    write_envelopes(capture_envelopes(parsed), str(tmp_path / "env"))
-    lines = [json.loads(line) for p in (tmp_path / "env").glob("part-*.json") for line in p.open(encoding="utf-8")]
+    import pathlib
+    first = write_envelopes(capture_envelopes(parsed), str(tmp_path / "env"))
+    second = write_envelopes(capture_envelopes(parsed), str(tmp_path / "env"))
+    assert first != second and second.endswith("v=00000002")
+    lines = [json.loads(line) for p in pathlib.Path(second).glob("part-*.json") for line in p.open(encoding="utf-8")]
     assert len(lines) == 6 and all("corporate_actions" in x for x in lines)
     prof = {r["page_id"]: r for r in page_profiles(parsed).collect()}
     assert tuple(prof[2])[1:7] == ("Corporate actions", 3, 3, 2, 5, 2) and prof[2]["preview"] is None

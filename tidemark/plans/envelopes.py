@@ -120,8 +120,12 @@ def notice_previews(envelopes: DataFrame, n: int = PREVIEW_NOTICES) -> DataFrame
 
 
 def export_csv(notices: DataFrame, path: str) -> None:
-    """Write notices as UTF-8 CSV with a header; quotes doubled, multi-line fields quoted."""
-    (notices.select(*NOTICE_FIELDS).write.mode("overwrite")
+    """Write notices as UTF-8 CSV with a header into a new folder ``path``.
+
+    Quotes are doubled, fields holding a comma, quote or line break are quoted,
+    and surrounding spaces are kept.
+    """
+    (notices.select(*NOTICE_FIELDS).write.mode("errorifexists")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("encoding", "UTF-8")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -149,7 +153,7 @@ def envelope_notices_job(spark: SparkSession, source_dir: str,
                          output_dir: str | None = None) -> DataFrame:
     envelopes = _env(spark, source_dir)
     out = output_dir or run_folder(spark, "envelope_notices")
-    envelope_quarantine(envelopes).write.mode("overwrite").parquet(f"{out}/quarantine")
+    envelope_quarantine(envelopes).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return envelope_notices(envelopes)
 
 

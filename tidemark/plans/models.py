@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import collapse_whitespace
+from tidemark.functions.text import collapse_whitespace, strip_whitespace
 from tidemark.plans.envelopes import envelope_notices
 from tidemark.plans.voice import distinct_conversations
 from tidemark.sources.tables import read_table
@@ -58,7 +58,7 @@ def action_type_model(notices: DataFrame, max_iter: int = 30, reg: float = 1e-4)
 def deflection_model(conv: DataFrame, max_iter: int = 30, reg: float = 1e-3) -> DataFrame:
     """Probability that the assistant did not deflect, from the conversation summary."""
     examples = (distinct_conversations(conv)
-                .where(F.col("summary").isNotNull() & (F.trim(F.col("summary")) != ""))
+                .where(F.col("summary").isNotNull() & (strip_whitespace(F.col("summary")) != ""))
                 .withColumn("__text", collapse_whitespace(F.col("summary")))
                 .withColumn("__label", F.col("undeflected").cast("double")))
     lr = LogisticRegression(featuresCol="__features", labelCol="__label",

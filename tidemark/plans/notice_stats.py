@@ -115,7 +115,7 @@ def notice_report_job(spark: SparkSession, source_dir: str,
     out = output_dir or run_folder(spark, "notice_report")
     notices_path = f"{out}/notices"
     # Parse the envelopes once: the notices are written and both outputs read them.
-    _notices(spark, source_dir).write.mode("overwrite").parquet(notices_path)
+    _notices(spark, source_dir).write.mode("errorifexists").parquet(notices_path)
     notices = spark.read.parquet(notices_path)
     export_csv(notices, f"{out}/csv")
     return notice_report(notices)

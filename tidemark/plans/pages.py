@@ -23,6 +23,7 @@ from tidemark.functions.text import (action_type, collapse_whitespace, heading_d
 from tidemark.schemas import NOTICE_FIELDS
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
+from tidemark.sources.versioned import version_path, write_next
 
 # A list item must be longer than this (after stripping) to be read as a notice.
 MIN_ITEM_CHARS = 30
@@ -227,9 +228,16 @@ def capture_envelopes(parsed: DataFrame) -> DataFrame:
         "scraped_at", message.alias("error_message"))
 
 
-def write_envelopes(envelopes: DataFrame, path: str) -> None:
-    """Envelopes as UTF-8 JSON, one per line, replacing earlier output at ``path``."""
-    envelopes.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+def write_envelopes(envelopes: DataFrame, root: str) -> str:
+    """Envelopes as UTF-8 JSON, one per line, as the next version under ``root``.
+
+    The new version replaces earlier output for readers once its write has
+    committed (see ``tidemark.sources.versioned``); nothing is deleted.
+    Returns the folder written.
+    """
+    version = write_next(envelopes.sparkSession, root, envelopes, "json",
+                         {"ignoreNullFields": "false"})
+    return version_path(root, version)
 
 
 def page_profiles(parsed: DataFrame) -> DataFrame:
@@ -273,8 +281,19 @@ def parsed_captures_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_captures(read_table(spark, source_dir, "captures"))
 
 
-def list_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return list_items(parsed_captures_job(spark, source_dir))
+def _parsed_once(spark: SparkSession, source_dir: str, out: str) -> DataFrame:
+    """Parse every capture once; the parsed pages (HTML dropped) are written and read back."""
+    path = f"{out}/parsed_pages"
+    parsed_captures_job(spark, source_dir).write.mode("errorifexists").parquet(path)
+    parsed = spark.read.parquet(path)
+    parse_failures(parsed).write.mode("errorifexists").parquet(f"{out}/parse_failures")
+    return parsed
+
+
+def list_items_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List items of every capture; pages that fail to parse are reported in a side table."""
+    parsed = _parsed_once(spark, source_dir, output_dir or run_folder(spark, "list_items"))
+    return list_items(parsed)
 
 
 def heading_dates_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -285,12 +304,8 @@ def notice_extraction_job(spark: SparkSession, source_dir: str,
                           output_dir: str | None = None) -> DataFrame:
     """Notices of every capture; rejected items and unparsable pages go to side tables."""
     out = output_dir or run_folder(spark, "notice_extraction")
-    # Parse once: the parsed pages (HTML dropped) are written and read back for all outputs.
-    parsed_path = f"{out}/parsed_pages"
-    parsed_captures_job(spark, source_dir).write.mode("overwrite").parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-    notice_rejects(parsed).write.mode("overwrite").parquet(f"{out}/rejects")
-    parse_failures(parsed).write.mode("overwrite").parquet(f"{out}/parse_failures")
+    parsed = _parsed_once(spark, source_dir, out)
+    notice_rejects(parsed).write.mode("errorifexists").parquet(f"{out}/rejects")
     return notice_extraction(parsed)
 
 

@@ -51,9 +51,11 @@ def read_current(spark: SparkSession, root: str, schema) -> DataFrame | None:
     return spark.read.schema(schema).parquet(version_path(root, versions[-1]))
 
 
-def write_next(spark: SparkSession, root: str, df: DataFrame) -> int:
+def write_next(spark: SparkSession, root: str, df: DataFrame, fmt: str = "parquet",
+               options: dict | None = None) -> int:
     """Write ``df`` as the next version; it becomes current only once committed."""
     existing = _all_versions(spark, root)
     version = (existing[-1] + 1) if existing else 1
-    df.write.mode("errorifexists").parquet(version_path(root, version))
+    df.write.mode("errorifexists").format(fmt).options(**(options or {})) \
+        .save(version_path(root, version))
     return version
