@@ -70,3 +70,16 @@ def test_source_checks_shape(spark, sf001):
     with pytest.raises(ValueError):
         call_stats.enforce_checks(call_stats.voice_source_checks_job(spark, sf001),
                                   fail_on={("call_log", "repeated_rows"): -1})
+
+
+def test_daily_pairing_coverage(spark, sf001):
+    conv, log, seg = (read_table(spark, sf001, t) for t in ("support_conversation", "call_log", "call_segment"))
+    paired = nearest_call(conv, log, seg)
+    fqs = first_queued_segments(log, seg)
+    rows = call_stats.daily_pairing_coverage(paired, fqs).collect()
+    assert sum(r["transfers"] for r in rows) == fqs.count()
+    assert sum(r["conversations"] for r in rows) == paired.count()
+    assert sum(r["paired_conversations"] for r in rows) == paired.where("call_id is not null").count()
+    for r in rows:
+        assert r["paired_calls"] <= r["transfers"]
+        assert r["gap"] == (r["transfers"] > 0 and r["paired_calls"] == 0)

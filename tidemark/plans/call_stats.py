@@ -105,6 +105,29 @@ def unpaired_conversation_reasons(paired: DataFrame, fqs: DataFrame) -> DataFram
                     .otherwise(F.lit(0)).cast("long").alias("other_day_calls"))
 
 
+def daily_pairing_coverage(paired: DataFrame, fqs: DataFrame) -> DataFrame:
+    """Per day: transferred calls, voice conversations, how many paired, and call coverage.
+
+    A day with transfers but no paired call points at a broken conversation feed
+    or a changed caller-number format.  Built from two per-day aggregates joined
+    on the day (one row per day on each side).
+    """
+    convs = (paired.groupBy(F.to_date("created_at").alias("day"))
+             .agg(F.count(F.lit(1)).alias("conversations"),
+                  F.count_if(F.col("call_id").isNotNull()).alias("paired_conversations"),
+                  F.count_distinct("call_id").alias("paired_calls")))
+    calls = fqs.groupBy(F.to_date("call_ts").alias("day")).agg(F.count(F.lit(1)).alias("transfers"))
+    j = calls.join(convs, "day", "full_outer")
+    transfers = F.coalesce("transfers", F.lit(0))
+    paired_calls = F.coalesce("paired_calls", F.lit(0))
+    return j.select("day", transfers.alias("transfers"),
+                    F.coalesce("conversations", F.lit(0)).alias("conversations"),
+                    F.coalesce("paired_conversations", F.lit(0)).alias("paired_conversations"),
+                    paired_calls.alias("paired_calls"),
+                    F.try_divide(paired_calls, transfers).alias("call_coverage"),
+                    ((transfers > 0) & (paired_calls == 0)).alias("gap"))
+
+
 def voice_source_checks(conv: DataFrame, call_log: DataFrame, call_segment: DataFrame,
                         skill_map: DataFrame) -> DataFrame:
     """Eight data-quality counts, one row per table and check (zeros included)."""
@@ -205,6 +228,12 @@ def unpaired_conversation_reasons_job(spark: SparkSession, source_dir: str) -> D
     return unpaired_conversation_reasons(paired, first_queued_segments(log, seg))
 
 
+def daily_pairing_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    log, seg = _t(spark, source_dir, "call_log"), _t(spark, source_dir, "call_segment")
+    paired = nearest_call(_t(spark, source_dir, "support_conversation"), log, seg)
+    return daily_pairing_coverage(paired, first_queued_segments(log, seg))
+
+
 def voice_source_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return voice_source_checks(_t(spark, source_dir, "support_conversation"),
                                _t(spark, source_dir, "call_log"),
