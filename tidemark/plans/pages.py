@@ -2,12 +2,11 @@
 
 Each capture is parsed once, in Python on the executors (``mapInArrow``),
 into a nested row: its headings and list items with positions, plus page
-facts.  Everything after that is JVM-side: notice fields are regular
-expressions over the item text, and per-page results (notice arrays, counts,
-envelopes, profiles) are computed with higher-order functions on the page's
-own arrays, so none of them needs a shuffle.  Only choosing the capture to
-keep per run and URL groups rows, and that is a partial aggregate of small
-rows (the HTML is dropped right after parsing).
+facts.  Everything after that is JVM-side: items are exploded and the notice
+fields are regular expressions in generated code.  Per-page results (counts,
+notice arrays for envelopes) regroup the small notice rows by page id, and the
+capture kept per run and URL is a partial ``min`` aggregate; the HTML is
+dropped right after parsing, so no shuffle ever moves it.
 """
 
 from __future__ import annotations
@@ -86,41 +85,46 @@ def parse_captures(captures: DataFrame, html_col: str = "html",
 # Notice fields of one item
 
 
-def notice_of(item: Column) -> Column:
-    """Candidate notice of a list item struct (positions, fields, acceptance flags)."""
-    details = collapse_whitespace(item["item_text"])
-    company = issuer_company(details)
-    return F.struct(
-        item["heading_pos"].alias("heading_pos"), item["item_pos"].alias("item_pos"),
-        heading_date(item["heading"]).alias("date"),
-        company.alias("company"),
-        issuer_ticker(details).alias("ticker"),
-        action_type(details).alias("action_type"),
-        ratio(details).alias("ratio"),
-        details.alias("action_details"),
-        (F.length(item["item_text"]) > MIN_ITEM_CHARS).alias("long_enough"),
-        (F.length(company) >= MIN_COMPANY_CHARS).alias("has_company"))
+def notice_candidates(parsed: DataFrame) -> DataFrame:
+    """Every substantial list item under a dated heading, with its notice fields.
 
+    Items are exploded once and the fields are plain column expressions, so the
+    regular expressions run inside generated code.  ``has_company`` separates
+    accepted notices from rejects.
+    """
+    items = parsed.select("page_id", F.explode("items").alias("i")).select("page_id", "i.*")
+    details = collapse_whitespace(F.col("item_text"))
+    cands = (items.where(F.length("item_text") > MIN_ITEM_CHARS)
+             .withColumn("date", heading_date(F.col("heading")))
+             .where(F.col("date").isNotNull())
+             .withColumn("action_details", details))
+    t = F.col("action_details")
+    return (cands.withColumn("company", issuer_company(t))
+            .select("page_id", "heading_pos", "item_pos", "date", "company",
+                    issuer_ticker(t).alias("ticker"), action_type(t).alias("action_type"),
+                    ratio(t).alias("ratio"), "action_details",
+                    (F.length("company") >= MIN_COMPANY_CHARS).alias("has_company")))
 
-def _is_candidate(n: Column) -> Column:
-    return n["long_enough"] & n["date"].isNotNull()
 
+_NOTICE_COLS = ["page_id", "heading_pos", "item_pos", *NOTICE_FIELDS]
 
-def with_notices(parsed: DataFrame) -> DataFrame:
-    """Add ``notices`` (accepted, in document order) and ``rejects`` arrays per page."""
-    cands = F.filter(F.transform("items", notice_of), _is_candidate)
-    return (parsed.withColumn("__cands", cands)
-            .withColumn("notices", F.filter("__cands", lambda n: n["has_company"]))
-            .withColumn("rejects", F.filter("__cands", lambda n: ~n["has_company"]))
-            .drop("__cands"))
 
+def page_notices(parsed: DataFrame) -> DataFrame:
+    """Per page with notices: their count and the notices in document order.
 
-_NOTICE_COLS = ["page_id", "heading_pos", "item_pos", *NOTICE_FIELDS]
+    The grouping gathers one page's notices, which came from that page's own
+    row, so no group is larger than a single captured page.
+    """
+    accepted = notice_candidates(parsed).where(F.col("has_company"))
+    entry = F.struct("heading_pos", "item_pos", *NOTICE_FIELDS)
+    return (accepted.groupBy("page_id")
+            .agg(F.count(F.lit(1)).alias("notice_count"),
+                 F.sort_array(F.collect_list(entry)).alias("notices")))
 
 
-def explode_notices(pages: DataFrame, col: str) -> DataFrame:
-    return (pages.select("page_id", F.explode(col).alias("n"))
-            .select("page_id", *[F.col("n")[c].alias(c) for c in _NOTICE_COLS[1:]]))
+def page_notice_counts(parsed: DataFrame) -> DataFrame:
+    accepted = notice_candidates(parsed).where(F.col("has_company"))
+    return accepted.groupBy("page_id").agg(F.count(F.lit(1)).alias("notice_count"))
 
 
 # ---------------------------------------------------------------------------
@@ -140,12 +144,12 @@ def heading_dates(parsed: DataFrame) -> DataFrame:
 
 
 def notice_extraction(parsed: DataFrame) -> DataFrame:
-    return explode_notices(with_notices(parsed), "notices")
+    return notice_candidates(parsed).where(F.col("has_company")).select(*_NOTICE_COLS)
 
 
 def notice_rejects(parsed: DataFrame) -> DataFrame:
     """Substantial dated items whose sentence names no company."""
-    return explode_notices(with_notices(parsed), "rejects")
+    return notice_candidates(parsed).where(~F.col("has_company")).select(*_NOTICE_COLS)
 
 
 def parse_failures(parsed: DataFrame) -> DataFrame:
@@ -157,10 +161,16 @@ def _fetched_ok(status: Column) -> Column:
     return status.isNull() | (status == 200)
 
 
-def capture_outcomes(parsed: DataFrame) -> DataFrame:
-    """Per capture: notice count and whether it is usable (fetched fine, at least one notice)."""
-    with_n = with_notices(parsed).withColumn("notice_count", F.size("notices").cast("long"))
-    return with_n.withColumn("usable", _fetched_ok(F.col("http_status")) & (F.col("notice_count") > 0))
+def capture_outcomes(parsed: DataFrame, with_arrays: bool = False) -> DataFrame:
+    """Per capture: notice count and whether it is usable (fetched fine, at least one notice).
+
+    With ``with_arrays`` the page's notices (document order) are attached too.
+    """
+    per_page = page_notices(parsed) if with_arrays else page_notice_counts(parsed)
+    c = (parsed.withColumn("item_count", F.size("items")).drop("items")
+         .join(per_page, "page_id", "left")
+         .withColumn("notice_count", F.coalesce("notice_count", F.lit(0)).cast("long")))
+    return c.withColumn("usable", _fetched_ok(F.col("http_status")) & (F.col("notice_count") > 0))
 
 
 def run_best_capture(parsed: DataFrame) -> DataFrame:
@@ -207,9 +217,12 @@ _ERROR_TEXT = "page not fetched"
 
 def capture_envelopes(parsed: DataFrame) -> DataFrame:
     """One result envelope per capture: notices in document order, count, provenance, status."""
-    c = capture_outcomes(parsed)
+    c = capture_outcomes(parsed, with_arrays=True)
     failed = F.col("html_empty") | ~_fetched_ok(F.col("http_status"))
-    actions = F.transform("notices", lambda n: F.struct(*[n[f].alias(f) for f in NOTICE_FIELDS]))
+    actions = F.coalesce(
+        F.transform("notices", lambda n: F.struct(*[n[f].alias(f) for f in NOTICE_FIELDS])),
+        F.array().cast(T.ArrayType(T.StructType(
+            [T.StructField(f, T.StringType()) for f in NOTICE_FIELDS]))))
     empty = F.array().cast(T.ArrayType(T.StructType(
         [T.StructField(f, T.StringType()) for f in NOTICE_FIELDS])))
     status = (F.when(failed, F.lit("error"))
@@ -248,7 +261,7 @@ def page_profiles(parsed: DataFrame) -> DataFrame:
         F.coalesce("title", F.lit("No title found")).alias("title"),
         F.col("h3_count").alias("headings"), F.col("list_count").alias("lists"),
         dated.cast("int").alias("dated_headings"),
-        F.size("items").cast("int").alias("items"),
+        F.col("item_count").cast("int").alias("items"),
         F.col("notice_count").cast("int").alias("notices"),
         F.when(F.col("notice_count") == 0, F.col("preview")).alias("preview"))
 
@@ -277,8 +290,23 @@ def new_main_page_notices(parsed: DataFrame, url: str = MAIN_LISTING_URL) -> Dat
 # Jobs over a folder of source tables
 
 
+def spread_pages(captures: DataFrame) -> DataFrame:
+    """Give page parsing at least one task per core.
+
+    A captures table stored as a few large row groups scans as a few tasks,
+    and everything downstream of the parse inherits that.  When the scan has
+    fewer partitions than the cluster's default parallelism the pages are
+    spread round-robin first; a large table already splits into enough tasks
+    and is left alone (no shuffle of the HTML).
+    """
+    cores = captures.sparkSession.sparkContext.defaultParallelism
+    if captures.rdd.getNumPartitions() < cores:
+        return captures.repartition(cores)
+    return captures
+
+
 def parsed_captures_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return parse_captures(read_table(spark, source_dir, "captures"))
+    return parse_captures(spread_pages(read_table(spark, source_dir, "captures")))
 
 
 def _parsed_once(spark: SparkSession, source_dir: str, out: str) -> DataFrame:
@@ -319,9 +347,10 @@ def fetch_method_outcomes_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 def capture_envelopes_job(spark: SparkSession, source_dir: str,
                           output_dir: str | None = None) -> DataFrame:
+    """Write one envelope per capture as JSON lines and return the envelopes read back."""
     envelopes = capture_envelopes(parsed_captures_job(spark, source_dir))
-    write_envelopes(envelopes, output_dir or run_folder(spark, "capture_envelopes"))
-    return envelopes
+    folder = write_envelopes(envelopes, output_dir or run_folder(spark, "capture_envelopes"))
+    return spark.read.schema(envelopes.schema).json(folder).select(*envelopes.columns)
 
 
 def page_profiles_job(spark: SparkSession, source_dir: str) -> DataFrame:

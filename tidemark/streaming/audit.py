@@ -12,10 +12,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.plans.sync import sync_to_sheet
 from tidemark.plans.voice import AUDIT_SINCE, routing_audit
-from tidemark.schemas import AUDIT_SHEET, SUPPORT_CONVERSATION
+from tidemark.schemas import SHEET_COLUMNS, SUPPORT_CONVERSATION
 
 
 def run_streaming_audit_sync(spark: SparkSession, conversations_path: str, call_log: DataFrame,
@@ -38,4 +39,5 @@ def run_streaming_audit_sync(spark: SparkSession, conversations_path: str, call_
 
 def appended_rows(spark: SparkSession, work_dir: str) -> DataFrame:
     """Rows appended by every batch of the stream so far."""
-    return spark.read.schema(AUDIT_SHEET).parquet(f"{work_dir}/batches/*/appended")
+    staged = spark.read.parquet(f"{work_dir}/batches/*/batch")
+    return staged.where(F.col("__new")).select(*SHEET_COLUMNS)

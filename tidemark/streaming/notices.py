@@ -3,7 +3,7 @@
 Three exactly-once streams chained through Parquet file sinks:
 
 1. captures -> parsed pages (the HTML is parsed once, notices computed per page);
-2. parsed pages -> notices (one row per accepted notice);
+2. parsed pages -> notices (items exploded, fields computed, accepted rows kept);
 3. parsed pages -> rejected items.
 
 A file sink commits each batch in its metadata log, and a stream (or batch
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.pages import explode_notices, parse_captures, with_notices
+from tidemark.plans.pages import notice_candidates, parse_captures
 from tidemark.schemas import CAPTURES
 from tidemark.session import run_folder
 from tidemark.streaming.feed import table_glob
@@ -34,13 +34,13 @@ def run_streaming_notice_extraction(spark: SparkSession, source_path: str, work_
     reader = spark.readStream.schema(CAPTURES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    pages = with_notices(parse_captures(reader.parquet(source_path))) \
-        .select("page_id", "parse_error", "notices", "rejects")
+    pages = parse_captures(reader.parquet(source_path)).select("page_id", "parse_error", "items")
     _run(pages, f"{work_dir}/pages", f"{work_dir}/checkpoints/pages")
     parsed_schema = spark.read.parquet(f"{work_dir}/pages").schema
-    for side in ("notices", "rejects"):
+    for side, accepted in (("notices", True), ("rejects", False)):
         stream = spark.readStream.schema(parsed_schema).parquet(f"{work_dir}/pages")
-        _run(explode_notices(stream, side), f"{work_dir}/{side}", f"{work_dir}/checkpoints/{side}")
+        rows = notice_candidates(stream).where(F.col("has_company") == accepted).drop("has_company")
+        _run(rows, f"{work_dir}/{side}", f"{work_dir}/checkpoints/{side}")
 
 
 def read_output(spark: SparkSession, work_dir: str, side: str = "notices") -> DataFrame:
