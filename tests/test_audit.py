@@ -189,3 +189,27 @@ def test_nearest_join_matches_brute_force(spark, seed, n_left, n_right, bucket):
     for r in got:
         w = want[r["lid"]]
         assert (None if r["rid"] is None else (r["rid"], r["distance_ms"])) == w
+
+
+def test_pairing_does_not_depend_on_partitioning(spark, sf001):
+    from tidemark.plans.voice import pair_nearest_calls, voice_conversations
+    from tidemark.sources.tables import read_table
+
+    conv = read_table(spark, sf001, "support_conversation")
+    calls = first_queued_segments(read_table(spark, sf001, "call_log"),
+                                  read_table(spark, sf001, "call_segment"))
+    convs = voice_conversations(conv).select("conversation_id", "from_number", "created_at")
+
+    def run(bucket, partitions):
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        try:
+            rows = pair_nearest_calls(convs.repartition(partitions), calls, bucket_minutes=bucket) \
+                .select("conversation_id", "call_id", "distance_ms").distinct().collect()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
+        return sorted(tuple(r) for r in rows)
+
+    base = run(60, 4)
+    assert run(5, 7) == base
+    assert run(24 * 60, 1) == base
