@@ -241,6 +241,11 @@ def capture_envelopes(parsed: DataFrame) -> DataFrame:
         "scraped_at", message.alias("error_message"))
 
 
+# JSON options of saved envelopes: NULL fields written out, times to the microsecond.
+_JSON_OPTIONS = {"ignoreNullFields": "false",
+                 "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def write_envelopes(envelopes: DataFrame, root: str) -> str:
     """Envelopes as UTF-8 JSON, one per line, as the next version under ``root``.
 
@@ -248,8 +253,7 @@ def write_envelopes(envelopes: DataFrame, root: str) -> str:
     committed (see ``tidemark.sources.versioned``); nothing is deleted.
     Returns the folder written.
     """
-    version = write_next(envelopes.sparkSession, root, envelopes, "json",
-                         {"ignoreNullFields": "false"})
+    version = write_next(envelopes.sparkSession, root, envelopes, "json", _JSON_OPTIONS)
     return version_path(root, version)
 
 
@@ -350,7 +354,8 @@ def capture_envelopes_job(spark: SparkSession, source_dir: str,
     """Write one envelope per capture as JSON lines and return the envelopes read back."""
     envelopes = capture_envelopes(parsed_captures_job(spark, source_dir))
     folder = write_envelopes(envelopes, output_dir or run_folder(spark, "capture_envelopes"))
-    return spark.read.schema(envelopes.schema).json(folder).select(*envelopes.columns)
+    return (spark.read.schema(envelopes.schema).options(**_JSON_OPTIONS).json(folder)
+            .select(*envelopes.columns))
 
 
 def page_profiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
