@@ -42,6 +42,40 @@ def _ts(value: str):
     return F.lit(value).cast("timestamp_ntz")
 
 
+# ---------------------------------------------------------------------------
+# Row filters (each keeps rows; none reorders or de-duplicates)
+
+
+def filter_channel(df: DataFrame, channel: str = VOICE_CHANNEL) -> DataFrame:
+    """Rows of one channel, compared exactly (case matters)."""
+    return df.where(F.col("flow_type") == channel)
+
+
+def filter_summarised(df: DataFrame) -> DataFrame:
+    """Rows whose summary is neither NULL nor '' (a blank-only summary stays)."""
+    return df.where(F.col("summary").isNotNull() & (F.col("summary") != ""))
+
+
+def filter_since(df: DataFrame, ts: str, since: str) -> DataFrame:
+    """Rows at or after a fixed time (inclusive)."""
+    return df.where(F.col(ts) >= _ts(since))
+
+
+def filter_trailing(df: DataFrame, ts: str, as_of: str, minutes: int) -> DataFrame:
+    """Rows at or after ``as_of`` minus ``minutes``; no upper bound."""
+    return df.where(F.col(ts) >= _ts(as_of) - F.make_dt_interval(mins=F.lit(minutes)))
+
+
+def filter_queued_segments(segments: DataFrame, since: str) -> DataFrame:
+    """Segments since the cut-off that waited in a queue (wait > 0; NULL and -1 fail)."""
+    return filter_since(segments, "segment_ts", since).where(F.col("queue_wait_time") > 0)
+
+
+def filter_transfers(calls: DataFrame, call_type: str = TRANSFER_CALL_TYPE) -> DataFrame:
+    """Calls of the transfer type, compared exactly (case matters)."""
+    return calls.where(F.col("call_type") == call_type)
+
+
 # ---------------------------------------------------------------------------
 # Conversations
 
@@ -94,7 +128,7 @@ def voice_conversations(conv: DataFrame, since: str = AUDIT_SINCE,
     identically and are removed once after pairing (one shuffle instead of a
     shuffle before every use of the conversations).
     """
-    picked = conv.where((F.col("flow_type") == VOICE_CHANNEL) & (F.col("created_at") >= _ts(since)))
+    picked = filter_since(filter_channel(conv), "created_at", since)
     return metadata_columns(picked.select(*columns))
 
 
@@ -111,11 +145,10 @@ def first_queued_segments(call_log: DataFrame, call_segment: DataFrame,
     Both sides end up hash-partitioned on ``call_id``, so the join adds no
     exchange.
     """
-    first = (call_segment
-             .where((F.col("segment_ts") >= _ts(since)) & (F.col("queue_wait_time") > 0))
+    first = (filter_queued_segments(call_segment, since)
              .groupBy("call_id")
              .agg(F.min(F.struct("segment_ts", "segment_id", "called_party")).alias("s")))
-    calls = (call_log.where(F.col("call_type") == TRANSFER_CALL_TYPE)
+    calls = (filter_transfers(call_log)
              .select("call_id", "caller_number", "call_ts", "abandoned")
              .dropDuplicates(["call_id"]))
     return (first.join(calls, "call_id")
@@ -217,8 +250,7 @@ def routing_audit(conv: DataFrame, call_log: DataFrame, call_segment: DataFrame,
 
 def summarised_voice(conv: DataFrame) -> DataFrame:
     """Voice conversations with a summary that is neither NULL nor ''."""
-    return conv.where((F.col("flow_type") == VOICE_CHANNEL) & F.col("summary").isNotNull()
-                      & (F.col("summary") != ""))
+    return filter_summarised(filter_channel(conv))
 
 
 def feed_layout(df: DataFrame) -> DataFrame:
@@ -236,8 +268,7 @@ def recent_voice_feed(conv: DataFrame, as_of: str = FEED_AS_OF,
 
     Sort plus limit plans as a top-k (each task keeps only ``n`` rows).
     """
-    since = _ts(as_of) - F.make_dt_interval(mins=F.lit(minutes))
-    recent = summarised_voice(conv).where(F.col("created_at") >= since)
+    recent = filter_trailing(summarised_voice(conv), "created_at", as_of, minutes)
     top = recent.orderBy(F.col("created_at").desc(), F.col("conversation_id").asc()).limit(n)
     return feed_layout(top).orderBy(F.col("created_at_utc").desc(), F.col("conversation_id").asc())
 
