@@ -13,6 +13,8 @@ functions at the end read a folder of source tables.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,6 +160,19 @@ def first_queued_segments(call_log: DataFrame, call_segment: DataFrame,
                     "caller_number", "call_ts", "abandoned"))
 
 
+def pairing_calls(call_log: DataFrame, call_segment: DataFrame, since: str = AUDIT_SINCE) -> DataFrame:
+    """First queued segments of the calls that can pair with an audited conversation.
+
+    Pairing is same-day only and conversations start at ``since``, so calls
+    before the start of that day can never pair; bounding ``call_ts`` lets the
+    bound reach the call-log scan.  Which segment is first is unaffected: the
+    segment side keeps its own cut-off.
+    """
+    day_start = _dt.datetime.fromisoformat(since).date().isoformat() + " 00:00:00"
+    return first_queued_segments(call_log.where(F.col("call_ts") >= _ts(day_start)),
+                                 call_segment, since)
+
+
 # ---------------------------------------------------------------------------
 # Pairing
 
@@ -189,7 +204,7 @@ def nearest_call(conv: DataFrame, call_log: DataFrame, call_segment: DataFrame,
                  since: str = AUDIT_SINCE) -> DataFrame:
     convs = voice_conversations(conv, since, ["conversation_id", "created_at", "metadata"]) \
         .select("conversation_id", "from_number", "created_at")
-    paired = pair_nearest_calls(convs, first_queued_segments(call_log, call_segment, since))
+    paired = pair_nearest_calls(convs, pairing_calls(call_log, call_segment, since))
     return (paired.dropDuplicates(["conversation_id"])
             .select("conversation_id", "from_number", "created_at", "call_id", "call_ts",
                     "distance_ms"))
@@ -209,7 +224,7 @@ def routing_audit_detail(conv: DataFrame, call_log: DataFrame, call_segment: Dat
                          skill_map: DataFrame, since: str = AUDIT_SINCE) -> DataFrame:
     """Fifteen-column working layout: one row per voice conversation and expected skill."""
     convs = voice_conversations(conv, since).drop("metadata", "session_id")
-    paired = pair_nearest_calls(convs, first_queued_segments(call_log, call_segment, since)) \
+    paired = pair_nearest_calls(convs, pairing_calls(call_log, call_segment, since)) \
         .dropDuplicates(["conversation_id"])
     # The skill map holds no row twice; a department listed with two skills gives two rows.
     skills = broadcast_if_small(skill_map.select("department", "expected_skill"))

@@ -9,6 +9,7 @@ keeps its first result: rows are never revised.
 
 from __future__ import annotations
 
+import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,17 @@ def run_streaming_audit_sync(spark: SparkSession, conversations_path: str, call_
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def sync_batch(batch: DataFrame, batch_id: int) -> None:
-        audit = routing_audit(batch, call_log, call_segment, skill_map, since)
+        # Pairing is same-day: only calls on the days this batch covers can pair, so the
+        # call-log scan is bounded to those days instead of re-reading every call.
+        days = batch.agg(F.min(F.to_date("created_at")).alias("lo"),
+                         F.max(F.to_date("created_at")).alias("hi")).first()
+        if days["lo"] is None:
+            return
+        lo = days["lo"].isoformat() + " 00:00:00"
+        hi = (days["hi"] + _dt.timedelta(days=1)).isoformat() + " 00:00:00"
+        calls = call_log.where((F.col("call_ts") >= F.lit(lo).cast("timestamp_ntz"))
+                               & (F.col("call_ts") < F.lit(hi).cast("timestamp_ntz")))
+        audit = routing_audit(batch, calls, call_segment, skill_map, since)
         run_dir = f"{work_dir}/batches/batch={batch_id:08d}-{uuid.uuid4().hex[:8]}"
         sync_to_sheet(batch.sparkSession, audit, destination, run_dir)
 
