@@ -4,7 +4,7 @@ WITH notices AS (
     SELECT CAST(n AS JSON) ->> 'action_type' AS action_type
     FROM envelopes,
          unnest(CAST(json_extract(body, '$.corporate_actions') AS JSON[])) AS t(n)
-    WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+    WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END
 ), counts AS (
     SELECT action_type, count(*) AS notices FROM notices GROUP BY action_type
 )

@@ -4,7 +4,7 @@ WITH notices AS (
     SELECT CAST(n AS JSON) ->> 'date' AS d, CAST(n AS JSON) ->> 'action_type' AS action_type
     FROM envelopes,
          unnest(CAST(json_extract(body, '$.corporate_actions') AS JSON[])) AS t(n)
-    WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+    WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END
 )
 SELECT CASE WHEN regexp_full_match(d, '\d{4}-\d{2}-\d{2}')
             THEN date_trunc('month', try_strptime(d, '%Y-%m-%d'))::DATE END AS notice_month,
