@@ -1 +1 @@
-"""Reusable DataFrame operators: as-of join, guarded broadcast, key sets, ranking, graph labels."""
+"""Reusable DataFrame operators: the skew-safe nearest-in-time join and the size-checked broadcast."""
