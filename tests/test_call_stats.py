@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import call_stats
 from tidemark.plans.voice import first_queued_segments, nearest_call
+from tidemark.schemas import CALL_SEGMENT
 from tidemark.sources.tables import read_table
 
 
@@ -83,3 +85,33 @@ def test_daily_pairing_coverage(spark, sf001):
     for r in rows:
         assert r["paired_calls"] <= r["transfers"]
         assert r["gap"] == (r["transfers"] > 0 and r["paired_calls"] == 0)
+
+
+def test_queue_transfer_paths_hand_built(spark):
+    T = dt.datetime
+    seg = spark.createDataFrame([
+        (1, 11, "A", T(2025, 9, 12, 9, 0), 5),
+        (1, 12, "B", T(2025, 9, 12, 9, 5), 3),
+        (1, 12, "B", T(2025, 9, 12, 9, 5), 3),      # repeated leg row
+        (1, 13, "C", T(2025, 9, 12, 9, 6), 0),      # no wait: not a queued leg
+        (2, 21, None, T(2025, 9, 12, 10, 0), 2),    # queue name missing
+        (2, 22, "B", T(2025, 9, 12, 10, 1), 2),
+        (3, 31, "B", T(2025, 9, 10, 8, 0), 4),      # before the cut-off
+        (3, 32, "A", T(2025, 9, 12, 8, 0), 4),
+    ], CALL_SEGMENT)
+    paths = {r["call_id"]: (r["queue_path"], r["legs"]) for r in call_stats.call_queue_paths(seg).collect()}
+    assert paths == {1: ("A > B", 2), 2: ("(none) > B", 2), 3: ("A", 1)}
+
+    detail = spark.createDataFrame(
+        [("c1", 1, "A", "B"), ("c2", 1, "A", "B"), ("c3", 2, None, "B"),
+         ("c4", 3, "A", "A"), ("c5", None, None, "A")],
+        "conversation_id string, call_id long, actual_skill string, expected_skill string")
+    rows = {(r["expected_skill"], r["queue_path"]): r for r in
+            call_stats.queue_transfer_paths(detail, call_stats.call_queue_paths(seg)).collect()}
+    assert set(rows) == {("B", "A > B"), ("B", "(none) > B"), ("A", "A")}
+    r = rows[("B", "A > B")]
+    assert (r["conversations"], r["calls"], r["first_queue_hits"], r["reached_expected"]) == (2, 1, 0, 2)
+    r = rows[("B", "(none) > B")]
+    assert (r["conversations"], r["calls"], r["first_queue_hits"], r["reached_expected"]) == (1, 1, 0, 1)
+    r = rows[("A", "A")]
+    assert (r["conversations"], r["calls"], r["first_queue_hits"], r["reached_expected"]) == (1, 1, 1, 1)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.metadata import is_json_object, parse_metadata
-from tidemark.plans.voice import (first_queued_segments, nearest_call, routing_audit)
+from tidemark.plans.voice import (AUDIT_SINCE, filter_queued_segments, first_queued_segments,
+                                  nearest_call, routing_audit, routing_audit_detail)
 from tidemark.sources.tables import read_table
 
 # Rank accuracy of percentile sketches: rank error at most size / accuracy.
@@ -22,6 +23,9 @@ PERCENTILE_ACCURACY = 20_000
 CALLER_RSD = 0.01
 # Share of all calls from which a caller number counts as heavy.
 HEAVY_SHARE = 0.001
+# Text between queues in a transfer path, and the label of a leg without a queue name.
+PATH_SEPARATOR = " > "
+UNNAMED_QUEUE = "(none)"
 
 
 def queue_abandonment(fqs: DataFrame) -> DataFrame:
@@ -128,6 +132,50 @@ def daily_pairing_coverage(paired: DataFrame, fqs: DataFrame) -> DataFrame:
                     ((transfers > 0) & (paired_calls == 0)).alias("gap"))
 
 
+def call_queue_paths(call_segment: DataFrame, since: str = AUDIT_SINCE) -> DataFrame:
+    """Every call's queued legs since ``since``, in time order, as a list and as one text.
+
+    Exact repeated leg rows are dropped first.  Only the legs of one call are
+    gathered into a group (a transfer has a handful), never a caller's or a
+    day's rows; the first queue of the path is the call's first queued segment.
+    """
+    legs = (filter_queued_segments(call_segment, since)
+            .select("call_id", "segment_id", "called_party", "segment_ts", "queue_wait_time")
+            .dropDuplicates())
+    leg = F.struct("segment_ts", "segment_id",
+                   F.coalesce("called_party", F.lit(UNNAMED_QUEUE)).alias("queue"))
+    ordered = legs.groupBy("call_id").agg(F.array_sort(F.collect_list(leg)).alias("legs"))
+    queues = F.transform("legs", lambda x: x["queue"])
+    return ordered.select("call_id", queues.alias("queues"),
+                          F.array_join(queues, PATH_SEPARATOR).alias("queue_path"),
+                          F.size("legs").alias("legs"))
+
+
+def queue_transfer_paths(detail: DataFrame, paths: DataFrame) -> DataFrame:
+    """Per expected skill and queue path of the paired calls: how often the path met the skill.
+
+    ``detail`` is the audit's working layout, ``paths`` the output of
+    :func:`call_queue_paths`.  Conversations are first counted per call and
+    expected skill, so a call that many conversations paired with (a withheld
+    number) reaches the join as one row; the join and the final grouping then
+    move only per-call counts.  ``first_queue_hits`` counts conversations whose
+    first queue was the expected one, ``reached_expected`` those whose call
+    waited in the expected queue at any leg.
+    """
+    per_call = (detail.where(F.col("call_id").isNotNull())
+                .groupBy("call_id", "expected_skill", "actual_skill")
+                .agg(F.count(F.lit(1)).alias("n")))
+    j = per_call.join(paths, "call_id")
+    n = F.col("n")
+    first_hit = F.coalesce(F.col("actual_skill") == F.col("expected_skill"), F.lit(False))
+    reached = F.coalesce(F.array_contains("queues", F.col("expected_skill")), F.lit(False))
+    return (j.groupBy("expected_skill", "queue_path", "legs")
+            .agg(F.sum(n).alias("conversations"),
+                 F.count(F.lit(1)).alias("calls"),
+                 F.sum(F.when(first_hit, n).otherwise(F.lit(0))).alias("first_queue_hits"),
+                 F.sum(F.when(reached, n).otherwise(F.lit(0))).alias("reached_expected")))
+
+
 def voice_source_checks(conv: DataFrame, call_log: DataFrame, call_segment: DataFrame,
                         skill_map: DataFrame) -> DataFrame:
     """Eight data-quality counts, one row per table and check (zeros included)."""
@@ -239,3 +287,11 @@ def voice_source_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                _t(spark, source_dir, "call_log"),
                                _t(spark, source_dir, "call_segment"),
                                _t(spark, source_dir, "skill_map"))
+
+
+def queue_transfer_paths_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    seg = _t(spark, source_dir, "call_segment")
+    detail = routing_audit_detail(_t(spark, source_dir, "support_conversation"),
+                                  _t(spark, source_dir, "call_log"), seg,
+                                  _t(spark, source_dir, "skill_map"))
+    return queue_transfer_paths(detail, call_queue_paths(seg))
