@@ -91,7 +91,7 @@ def _tokenise(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: in
     for whole in batches:
         for at in range(0, whole.num_rows, 512):
             batch = whole.slice(at, 512)
-            ids = [b + end for b in tokenizer.encode([t or "" for t in batch["text"].to_pylist()])]
+            ids = [tokenizer.encode(t or b"") + end for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["spread"], pa.array(curve_cells([np.frombuffer(b, "<u2") for b in ids])),
                  pa.array(ids, pa.binary())], names=["doc_id", "spread", "cell", "ids"])
@@ -106,7 +106,7 @@ def _tokenizer(path: str) -> WordTokenizer:
 def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int = 2) -> DataFrame:
     """``doc_id``, ``place`` on the curve, ``tie`` and token ``ids`` (unsigned 16-bit, with ``end_id``)."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = (docs.select("doc_id", F.col("text").cast("string").alias("text"),
+    rows = (docs.select("doc_id", F.col("text").cast("string").cast("binary").alias("text"),
                         F.xxhash64("doc_id", "text").alias("spread"))
             .mapInArrow(functools.partial(_tokenise, tokenizer_path=tokenizer_path, end_id=end_id),
                         f"doc_id {id_type}, spread long, cell long, ids binary"))
@@ -136,7 +136,7 @@ class _Stretch:
 
     def _close(self, sizes: list[int]) -> None:
         """Cut what is held into sequences of exactly these sizes."""
-        pieces, at = iter(self.held), 0
+        pieces = iter(self.held)
         piece = next(pieces, None)
         for size in sizes:
             at = 0

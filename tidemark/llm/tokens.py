@@ -8,19 +8,46 @@ tokenising every text from start to end.
 
 from __future__ import annotations
 
-import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words remembered per worker; a full table is emptied, which costs time and changes no result.
-WORD_TABLE_SIZE = 1_000_000
-#: Punctuation that always forms a token group of its own after a word.
-CLOSING = tuple(b".,;:!?")
+WORD_TABLE_SIZE = 2_000_000
+#: Signs that form a token group of their own after a word; an apostrophe may belong to the word.
+CLOSING = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Up to here, every letter is one code point with one lower-case form.
 LAST_SIMPLE_LETTER = "\u024f"
 
 
+class _WordTable(dict):
+    """Ids of words (unsigned 16-bit, little-endian), worked out when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._encode, self._tokenize = tokenizer.encode, tokenizer.model.tokenize
+        self._bytes_of = [i.to_bytes(2, "little") for i in range(tokenizer.get_vocab_size())]
+        as_symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = [chr(c) for c in range(ord("a"), ord(LAST_SIMPLE_LETTER) + 1) if chr(c).isalpha()]
+        self._symbols = {ord(c): as_symbols.pre_tokenize_str(c)[0][0] for c in letters}
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = self._ids(word)
+        return ids
+
+    def _ids(self, word: bytes) -> bytes:
+        letters = word.decode("utf-8", "replace").lower()
+        if letters.isalpha():
+            if letters.isascii():
+                return b"".join([self._bytes_of[t.id] for t in self._tokenize(letters)])
+            if max(letters) <= LAST_SIMPLE_LETTER:
+                return b"".join([self._bytes_of[t.id] for t in self._tokenize(letters.translate(self._symbols))])
+        stem = word.rstrip(CLOSING)
+        if stem != word and stem.decode("utf-8", "replace").lower().isalpha():
+            return self[stem] + self[word[len(stem):]]
+        return b"".join([self._bytes_of[i] for i in self._encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids])
+
+
 class WordTokenizer:
-    """Ids (unsigned 16-bit, little-endian) of texts under a word-wise vocabulary file."""
+    """Ids of texts under a word-wise vocabulary file."""
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
@@ -28,63 +55,12 @@ class WordTokenizer:
             raise ValueError(f"{path}: ids do not fit 16 bits")
         self._special = [t.content.encode().lower()
                          for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[bytes, bytes] = {}
-        as_symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        letters = [chr(c) for c in range(ord("a"), ord(LAST_SIMPLE_LETTER) + 1) if chr(c).isalpha()]
-        self._symbols = {ord(c): as_symbols.pre_tokenize_str(c)[0][0] for c in letters}
+        self._known = _WordTable(self._tokenizer)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as bytes; a text without words gives no bytes."""
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text (unsigned 16-bit, little-endian); without words, no bytes."""
         if len(self._known) > WORD_TABLE_SIZE:
             self._known.clear()
-        words = [self._words(text) for text in texts]
-        find = self._known.get
-        ids = [list(map(find, text)) for text in words]
-        gaps = [i for i, found in enumerate(ids) if None in found]
-        if gaps:
-            self._learn(list({w for i in gaps for w, known in zip(words[i], ids[i]) if known is None}))
-            for i in gaps:
-                ids[i] = map(find, words[i])
-        return [b"".join(found) for found in ids]
-
-    def _words(self, text: str) -> list[bytes]:
-        """Words between ASCII white space; lower case unless that could spell a special token."""
-        data = text.encode("utf-8", "replace")
-        lowered = data.lower()
-        return (data if any(s in lowered for s in self._special) else lowered).split()
-
-    def _learn(self, new: list[bytes]) -> None:
-        known, tokenize, rest = self._known, self._tokenizer.model.tokenize, []
-        for word in new:
-            closing = word[-1:] if word[-1] in CLOSING else b""
-            stem = word[:-1] if closing else word
-            ids = known.get(stem)
-            if ids is None:
-                letters = stem.decode().lower()
-                if not letters.isalpha() or max(letters) > LAST_SIMPLE_LETTER:
-                    rest.append(word)
-                    continue
-                ids = np.array([t.id for t in tokenize(letters.translate(self._symbols))], "<u2").tobytes()
-                known[stem] = ids
-            elif closing and not stem.decode().isalpha():
-                rest.append(word)
-                continue
-            if closing:
-                if closing not in known:
-                    self._learn_whole([closing])
-                known[word] = ids + known[closing]
-        self._learn_whole(rest)
-
-    def _learn_whole(self, new: list[bytes]) -> None:
-        """Words of any characters: tokenise many as one line and cut the ids where the words end."""
-        for at in range(0, len(new), 200):
-            part = new[at:at + 200]
-            texts = [w.decode() for w in part]
-            encoding = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
-            ids = np.array(encoding.ids, dtype="<u2")
-            starts = np.fromiter((o[0] for o in encoding.offsets), np.int64, len(ids))
-            cuts = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts])).tolist()
-            begin = 0
-            for word, end in zip(part, cuts):
-                self._known[word] = ids[begin:end].tobytes()
-                begin = end
+        lowered = text.lower()  # unless that could spell a special token
+        words = (text if any(s in lowered for s in self._special) else lowered).split()
+        return b"".join(map(self._known.__getitem__, words))
