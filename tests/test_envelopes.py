@@ -152,3 +152,21 @@ def test_company_groups_follow_chains(spark):
     got = {r["company"]: (r["group_id"], r["group_size"]) for r in company_name_groups(notices).collect()}
     assert got == {"A": ("A", 4), "B": ("A", 4), "C": ("A", 4), "G": ("A", 4),
                    "D": ("D", 1), "E": ("E", 1), "F": ("F", 1)}
+
+
+def test_company_groups_along_a_long_chain(spark):
+    pairs = [(f"c{i + side:04d}", f"t{i:04d}") for i in range(600) for side in (0, 1)]
+    groups = company_name_groups(spark.createDataFrame([*pairs, ("alone", None)], "company string, ticker string"))
+    assert {(r["group_id"], r["group_size"]) for r in groups.collect()} == {("c0000", 601), ("alone", 1)}
+
+
+def test_odd_elements_and_loose_json(spark):
+    odd = '{"corporate_actions": [{"company": "A"}, 7, {"company": "B"}], "metadata": {"total_actions": 3}}'
+    # Deliberately malformed texts that lenient readers accept.
+    loose = ["{'a': 1}", '{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": "x\ny"}', '{"a": 1}, {"b": 2}']
+    rows = [(i, "f", b) for i, b in enumerate([odd, *loose])]
+    table = spark.createDataFrame(rows, "envelope_id long, file_name string, body string")
+    assert [r["company"] for r in envelope_notices(table).orderBy("pos").collect()] == ["A", None, "B"]
+    checked = {r["envelope_id"]: r for r in envelope_validation(table).collect()}
+    assert checked[0]["actual"] == 3 and checked[0]["consistent"]
+    assert [checked[i]["valid"] for i in range(1, 6)] == [False] * 5

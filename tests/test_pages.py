@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from tidemark.plans.envelopes import envelope_notices, envelope_validation
+from tidemark.plans.notice_history import merge_batch
 from tidemark.plans.pages import (capture_envelopes, fetch_method_outcomes, heading_dates,
                                   list_items, new_main_page_notices, notice_extraction,
                                   notice_rejects, page_profiles, parse_captures, run_best_capture,
                                   write_envelopes)
 from tidemark.schemas import CAPTURES
+from tidemark.sources.files import read_envelope_files
 
 MAIN = "https://broker.example/en/corporate-actions"
 ARCHIVE = "https://broker.example/en/corporate-actions/archive/2025-07"
@@ -88,6 +91,11 @@ def test_envelopes_and_profiles(spark, tmp_path):
     assert first != second and second.endswith("v=00000002")
     lines = [json.loads(line) for p in pathlib.Path(second).glob("part-*.json") for line in p.open(encoding="utf-8")]
     assert len(lines) == 6 and all("corporate_actions" in x for x in lines)
+    saved = read_envelope_files(spark, f"{second}/*.json")
+    checked = envelope_validation(saved).collect()
+    assert len({r["envelope_id"] for r in checked}) == 6 and all(r["valid"] and r["consistent"] for r in checked)
+    assert envelope_notices(saved).count() == sum(e["total_actions"] for e in env.values()) > 0
+    assert merge_batch(spark, saved, str(tmp_path / "history")).where("first_seen is not null").count() > 0
     prof = {r["page_id"]: r for r in page_profiles(parsed).collect()}
     assert tuple(prof[2])[1:7] == ("Corporate actions", 3, 3, 2, 5, 2) and prof[2]["preview"] is None
     assert prof[3]["title"] == "Just a moment..." and prof[3]["preview"].startswith("Just a moment")

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans.sync import (compact_ledger, ledger_sync, replace_with_compacted,
+from tidemark.plans.sync import (compact_ledger, ledger_sync, record_in_ledger, replace_with_compacted,
                                  sync_dumps_to_sheet, sync_to_sheet)
 from tidemark.schemas import AUDIT_SHEET, KEY_LEDGER, SHEET_COLUMNS
 from tidemark.sources.dumps import dump_rows, rejected_lines
@@ -75,7 +75,7 @@ def test_ledger_sync_and_restart(spark, tmp_path):
                          str(tmp_path / "run1"), "r1")
     assert _keys(got) == ["b", "d", "d"]
     recorded = spark.read.parquet(ledger).where("run_id = 'r1'")
-    assert sorted(r[0] for r in recorded.select("processed_key").collect()) == ["b", "d"]
+    assert sorted(r[0] for r in recorded.select("processed_key").collect()) == ["a", "b", "d"]  # a was in the sheet only
     again, _ = ledger_sync(spark, _batch(spark, ["a", "b", "c", "d"]), dest, ledger,
                            str(tmp_path / "run2"), "r2")
     assert again.count() == 0
@@ -95,6 +95,12 @@ def test_ledger_compaction_replaces_atomically(spark, tmp_path):
     assert out["k1"]["runs"] == 2 and str(out["k1"]["first_processed"]) == "2025-09-01 00:00:00"
     assert compact_ledger(raw).count() == 2
     assert sorted(os.listdir(root)) == ["v=00000001", "v=00000002"]
+    # Compacting again changes nothing, and what is recorded in between stays.
+    again = replace_with_compacted(spark, read_current(spark, root, KEY_LEDGER), root)
+    assert {tuple(r) for r in again.collect()} == {tuple(r) for r in out.values()}
+    record_in_ledger(spark, spark.createDataFrame([("k9",)], "sheet_key string"), root, "r3")
+    last = replace_with_compacted(spark, read_current(spark, root, KEY_LEDGER), root)
+    assert {r["processed_key"]: r["runs"] for r in last.collect()} == {"k1": 2, "K1": 1, "k9": 1}
 
 
 DUMP = [

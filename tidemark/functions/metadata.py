@@ -15,8 +15,16 @@ _SCHEMA = T.StructType([T.StructField(k, T.StringType(), True) for k, _ in METAD
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object; NULL text gives NULL."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one valid JSON object and nothing else; False for NULL.
+
+    The reader behind the other JSON functions also takes single quotes, raw line
+    breaks in strings and text after the object.  As the only element of an array,
+    checked by the strict parser, such text fails.  An object that repeats a key
+    is not valid either.
+    """
+    alone = F.concat(F.lit("["), text, F.lit("]"))
+    return (F.json_object_keys(text).isNotNull() & F.try_parse_json(alone).isNotNull()
+            & F.coalesce(F.json_array_length(alone) == 1, F.lit(False)))
 
 
 def parse_metadata(text: Column, keys=METADATA_KEYS) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.metadata import is_json_object
 from tidemark.functions.text import (action_type, collapse_whitespace, issuer_company,
                                      issuer_ticker, ratio)
-from tidemark.schemas import ENVELOPE_BODY, NOTICE_FIELDS
+from tidemark.schemas import ENVELOPE_BODY, NOTICE_FIELDS, NOTICE_STRUCT
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
 
@@ -30,12 +30,16 @@ def parse_envelopes(envelopes: DataFrame) -> DataFrame:
 
 
 def envelope_notices(envelopes: DataFrame) -> DataFrame:
-    """One row per stored notice of every valid envelope, fields copied as stored."""
+    """One row per stored notice of every valid envelope, fields copied as stored.
+
+    An element that is not an object keeps its place, with NULL fields.
+    """
     parsed = parse_envelopes(envelopes).where(F.col("valid"))
     return (parsed.select("envelope_id",
-                          F.posexplode("env.corporate_actions").alias("pos", "n"),
+                          F.posexplode("env.corporate_actions").alias("pos", "element"),
                           F.col("env.metadata.status").alias("status"),
                           F.col("env.metadata.scraper_version").alias("scraper_version"))
+            .withColumn("n", F.from_json("element", NOTICE_STRUCT))
             .select("envelope_id", F.col("pos").cast("int"),
                     *[F.col("n")[f].alias(f) for f in NOTICE_FIELDS],
                     "status", "scraper_version"))

@@ -14,9 +14,8 @@ Company groups
 --------------
 Companies and tickers form a graph (a notice links its company and ticker);
 groups are its connected components, labelled by the least company name.
-Labels spread by repeated joins and minimum aggregates until no label changes;
-each round's labels are checkpointed to the shared checkpoint folder so the
-lineage stays short however long the chains are.
+The number of rounds grows with the logarithm of the longest chain (see
+``tidemark.operators.components``).
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.components import connected_components
 from tidemark.plans.envelopes import envelope_notices, parse_envelopes
 from tidemark.schemas import NOTICE_FIELDS
 from tidemark.session import run_folder
@@ -131,29 +131,19 @@ def notice_history_merge_job(spark: SparkSession, source_dir: str,
 # Company groups
 
 
-def company_name_groups(notices: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def company_name_groups(notices: DataFrame) -> DataFrame:
+    """``company``, ``group_id`` (least name of its group) and ``group_size`` for every company."""
     present = notices.where(F.col("company").isNotNull() & (F.col("company") != ""))
-    edges = (present.where(F.col("ticker").isNotNull() & (F.col("ticker") != ""))
-             .select("company", "ticker").distinct().checkpoint())
-    labels = present.select("company").distinct().withColumn("label", F.col("company")).checkpoint()
-    for _ in range(max_rounds):
-        ticker_label = (edges.join(labels, "company")
-                        .groupBy("ticker").agg(F.min("label").alias("tlabel")))
-        reached = (edges.join(ticker_label, "ticker")
-                   .groupBy("company").agg(F.min("tlabel").alias("reach")))
-        nxt = (labels.join(reached, "company", "left")
-               .select("company", F.least("label", F.coalesce("reach", "label")).alias("label"),
-                       (F.col("reach") < F.col("label")).alias("moved")))
-        nxt = nxt.checkpoint()
-        moved = nxt.where(F.col("moved")).limit(1).count()
-        labels = nxt.select("company", "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError("company groups did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("company", F.col("label").alias("group_id"),
-                                              "group_size")
+    pairs = (present.where(F.col("ticker").isNotNull() & (F.col("ticker") != ""))
+             .select("company", "ticker").distinct())
+    # The companies of a ticker are linked to the least of them, not to each other.
+    least = pairs.groupBy("ticker").agg(F.min("company").alias("least"))
+    groups = (connected_components(pairs.join(least, "ticker"), "company", "least")
+              .select(F.col("node").alias("company"), "component"))
+    labels = (present.select("company").distinct().join(groups, "company", "left")
+              .select("company", F.coalesce("component", "company").alias("group_id")))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("company", "group_id", "group_size")
 
 
 def company_name_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:

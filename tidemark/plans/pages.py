@@ -246,14 +246,25 @@ _JSON_OPTIONS = {"ignoreNullFields": "false",
                  "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+_ENVELOPE_KEYS = ["page_id", "corporate_actions"]
+# Saved files are read whole, so they stay small.
+ENVELOPES_PER_FILE = 1000
+
+
 def write_envelopes(envelopes: DataFrame, root: str) -> str:
     """Envelopes as UTF-8 JSON, one per line, as the next version under ``root``.
 
+    Each holds ``corporate_actions`` and ``metadata``, as saved envelope files do
+    (see ``tidemark.sources.files.read_envelope_files``), besides its ``page_id``.
+
     The new version replaces earlier output for readers once its write has
     committed (see ``tidemark.sources.versioned``); nothing is deleted.
     Returns the folder written.
     """
-    version = write_next(envelopes.sparkSession, root, envelopes, "json", _JSON_OPTIONS)
+    saved = envelopes.select(*_ENVELOPE_KEYS, F.struct(
+        *[c for c in envelopes.columns if c not in _ENVELOPE_KEYS]).alias("metadata"))
+    version = write_next(envelopes.sparkSession, root, saved, "json",
+                         {**_JSON_OPTIONS, "maxRecordsPerFile": ENVELOPES_PER_FILE})
     return version_path(root, version)
 
 
@@ -354,8 +365,10 @@ def capture_envelopes_job(spark: SparkSession, source_dir: str,
     """Write one envelope per capture as JSON lines and return the envelopes read back."""
     envelopes = capture_envelopes(parsed_captures_job(spark, source_dir))
     folder = write_envelopes(envelopes, output_dir or run_folder(spark, "capture_envelopes"))
-    return (spark.read.schema(envelopes.schema).options(**_JSON_OPTIONS).json(folder)
-            .select(*envelopes.columns))
+    metadata = T.StructType([f for f in envelopes.schema if f.name not in _ENVELOPE_KEYS])
+    schema = T.StructType([*[envelopes.schema[c] for c in _ENVELOPE_KEYS], T.StructField("metadata", metadata)])
+    return (spark.read.schema(schema).options(**_JSON_OPTIONS).json(folder)
+            .select(*_ENVELOPE_KEYS, "metadata.*").select(*envelopes.columns))
 
 
 def page_profiles_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -72,6 +72,7 @@ ENVELOPE_METADATA = _struct(
     ("status", S), ("method_used", S), ("error_message", S))
 
 ENVELOPE_BODY = T.StructType([
-    T.StructField("corporate_actions", T.ArrayType(NOTICE_STRUCT, True), True),
+    # Elements stay text until each is parsed, so that an odd one does not void the others.
+    T.StructField("corporate_actions", T.ArrayType(S, True), True),
     T.StructField("metadata", ENVELOPE_METADATA, True),
 ])

@@ -27,8 +27,18 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_envelope_files(spark: SparkSession, path: str) -> DataFrame:
-    """Saved envelope JSON files (indented or on one line) as ``envelope_id, file_name, body``."""
-    return _file_rows(spark, path, "envelope_id", "body").select("envelope_id", "file_name", "body")
+    """Saved envelope JSON files as ``envelope_id, file_name, body``.
+
+    A file holds one envelope, indented or on one line, or one envelope on each
+    of several lines; those get an id of their own each.
+    """
+    files = _file_rows(spark, path, "envelope_id", "body")
+    lines = F.filter(F.split("body", r"\r?\n"), lambda line: F.trim(line) != "")
+    each = (F.size(lines) > 1) & F.forall(lines, lambda line: F.trim(line).like("{%}"))
+    bodies = F.when(each, lines).otherwise(F.array("body"))
+    return (files.select("envelope_id", "file_name", F.posexplode(bodies).alias("line", "body"))
+            .select(F.when(F.col("line") == 0, F.col("envelope_id"))
+                    .otherwise(F.xxhash64("envelope_id", "line")).alias("envelope_id"), "file_name", "body"))
 
 
 def read_dump_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,14 +1,12 @@
 """Incremental feed: summarised voice conversations streamed once each to an outbox.
 
-Files of the conversation table are read as a stream.  Copies of a
-conversation share their arrival time (``loaded_at``), so de-duplication
-within a watermark on ``loaded_at`` is exact while keeping only a bounded
-window of keys in state.  The watermark is on arrival, not on creation, so a
-conversation that reaches the table days after it was created is still
-emitted.  The Parquet file sink and the checkpoint make every run
-exactly-once: a restart resumes after the last committed batch.
-
-``late_arrival`` must cover how far out of arrival order files can land.
+Files of the conversation table are read as a stream.  Each micro-batch goes to
+a folder of its own in the outbox, without the conversations that earlier ones
+hold.  Only rows created in the batch's own span of time are looked up for that,
+so the check stays small while files may land in any order, however late.
+
+A batch counts once Spark has marked its folder complete.  After a restart the
+last batch may come again; if its folder is complete, it is left as it is.
 """
 
 from __future__ import annotations
@@ -16,12 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timefmt import epoch_micros
 from tidemark.plans.voice import feed_layout, summarised_voice
 from tidemark.schemas import SUPPORT_CONVERSATION
 from tidemark.session import run_folder
+from tidemark.sources.versioned import committed_versions, version_path
 
-DEFAULT_LATE_ARRIVAL = "7 days"
+FEED_DDL = ("conversation_id string, conversation_url string, csat string, deflected string, summary string, "
+            "created_at_utc timestamp_ntz, created_at_est string, tags string, metadata string")
 
 
 def table_glob(source_dir: str, name: str) -> str:
@@ -29,27 +28,37 @@ def table_glob(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def feed_stream(spark: SparkSession, source_path: str, late_arrival: str = DEFAULT_LATE_ARRIVAL,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SUPPORT_CONVERSATION)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = summarised_voice(reader.parquet(source_path))
-    # Watermarks need an instant: the UTC wall time of loaded_at as a timestamp.
-    arrival = F.timestamp_micros(epoch_micros(F.col("loaded_at")))
-    once = (rows.withColumn("__arrival", arrival)
-            .withWatermark("__arrival", late_arrival)
-            .dropDuplicatesWithinWatermark(["conversation_id"]))
-    return feed_layout(once)
+def read_outbox(spark: SparkSession, outbox: str) -> DataFrame | None:
+    """The feed so far, from all complete batches; None before the first."""
+    folders = [version_path(outbox, v) for v in committed_versions(spark, outbox)]
+    return spark.read.schema(FEED_DDL).parquet(*folders) if folders else None
+
+
+def _write_batch(batch: DataFrame, number: int, outbox: str) -> None:
+    spark, version = batch.sparkSession, number + 1
+    done = committed_versions(spark, outbox)
+    if version in done:
+        return
+    rows = feed_layout(summarised_voice(batch).dropDuplicates(["conversation_id"]))
+    earlier = read_outbox(spark, outbox)
+    if earlier is not None:
+        span = rows.agg(F.min("created_at_utc"), F.max("created_at_utc"), F.count_if(F.col("created_at_utc").isNull())).first()
+        created = F.col("created_at_utc")
+        same_time = created.isNull() if span[0] is None else created.between(F.lit(span[0]), F.lit(span[1])) | (
+            created.isNull() & F.lit(span[2] > 0))
+        rows = rows.join(earlier.where(same_time).select("conversation_id"), "conversation_id", "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(version_path(outbox, version))
 
 
 def run_incremental_feed(spark: SparkSession, source_path: str, outbox: str, checkpoint: str,
-                         late_arrival: str = DEFAULT_LATE_ARRIVAL) -> None:
+                         max_files_per_trigger: int | None = None) -> None:
     """Process everything available now, append new rows to the outbox, then stop."""
-    query = (feed_stream(spark, source_path, late_arrival).writeStream
-             .format("parquet").option("path", outbox)
-             .option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
+    reader = spark.readStream.schema(SUPPORT_CONVERSATION)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    query = (reader.parquet(source_path).writeStream
+             .foreachBatch(lambda batch, number: _write_batch(batch, number, outbox))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
@@ -57,4 +66,4 @@ def incremental_feed_job(spark: SparkSession, source_dir: str, work_dir: str | N
     work = work_dir or run_folder(spark, "incremental_feed")
     run_incremental_feed(spark, table_glob(source_dir, "support_conversation"),
                          f"{work}/outbox", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/outbox")
+    return read_outbox(spark, f"{work}/outbox")
