@@ -115,3 +115,17 @@ def test_queue_transfer_paths_hand_built(spark):
     assert (r["conversations"], r["calls"], r["first_queue_hits"], r["reached_expected"]) == (1, 1, 0, 1)
     r = rows[("A", "A")]
     assert (r["conversations"], r["calls"], r["first_queue_hits"], r["reached_expected"]) == (1, 1, 1, 1)
+
+
+def test_repeat_contacts_within_seven_days(spark):
+    start = dt.datetime(2025, 9, 1)
+    week = dt.timedelta(days=7)
+    # Invented callers: (conversation, number, created, call, match)
+    rows = [("a1", "+1", start, 1, 0), ("a2", "+1", start + week, 2, 1), ("a3", "+1", start + 2 * week + dt.timedelta(microseconds=1), 3, 1),
+            ("b1", "+2", start, 4, 0), ("b2", "+2", start, 5, 0), ("c1", "Anonymous", start, None, None),
+            ("c2", "Anonymous", start + week, None, None), ("d1", None, start, 6, 0), ("e1", " ", start, 7, 1)]
+    detail = spark.createDataFrame([(c, "S", t, i, m) for c, _, t, i, m in rows] * 2,
+                                   "conversation_id string, expected_skill string, chat_created_ts timestamp_ntz, call_id long, is_match int")
+    callers = spark.createDataFrame([(c, n) for c, n, *_ in rows] * 2, "conversation_id string, from_number string")
+    got = {r["misrouted"]: tuple(r)[2:] for r in call_stats.repeat_voice_contacts(detail, callers).collect()}
+    assert got == {True: (4, 3, 1, 1 / 3), False: (3, 2, 0, 0.0), None: (2, 0, 0, None)}

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.metadata import is_json_object, parse_metadata
+from tidemark.functions.timefmt import epoch_micros
 from tidemark.plans.voice import (AUDIT_SINCE, filter_queued_segments, first_queued_segments,
-                                  nearest_call, routing_audit, routing_audit_detail)
+                                  nearest_call, routing_audit, routing_audit_detail, routing_audit_detail_job,
+                                  voice_conversations)
 from tidemark.sources.tables import read_table
 
 # Rank accuracy of percentile sketches: rank error at most size / accuracy.
@@ -26,6 +28,8 @@ HEAVY_SHARE = 0.001
 # Text between queues in a transfer path, and the label of a leg without a queue name.
 PATH_SEPARATOR = " > "
 UNNAMED_QUEUE = "(none)"
+# What stands in place of a caller number that was withheld.
+WITHHELD_NUMBER = "Anonymous"
 
 
 def queue_abandonment(fqs: DataFrame) -> DataFrame:
@@ -109,6 +113,28 @@ def unpaired_conversation_reasons(paired: DataFrame, fqs: DataFrame) -> DataFram
                     .otherwise(F.lit(0)).cast("long").alias("other_day_calls"))
 
 
+def repeat_voice_contacts(detail: DataFrame, callers: DataFrame, days: int = 7) -> DataFrame:
+    """Per expected skill and misrouted or not: conversations, and how many were followed by another.
+
+    ``detail`` is the audit's working layout; ``callers`` holds the ``from_number`` of
+    each ``conversation_id``.  A follower comes from the same number, later, within
+    ``days``.  Withheld and missing numbers name nobody: they are left out before
+    the window, so each of its groups is one caller's conversations.
+    """
+    created = epoch_micros(F.col("chat_created_ts"))
+    named = callers.where((F.trim("from_number") != "") & (F.col("from_number") != WITHHELD_NUMBER))
+    later = Window.partitionBy("from_number").orderBy("created").rangeBetween(1, days * 86_400_000_000)
+    followed = (detail.select("conversation_id", created.alias("created")).distinct()
+                .join(named.dropDuplicates(["conversation_id"]), "conversation_id")
+                .select("conversation_id", (F.count("created").over(later) > 0).alias("followed")))
+    misrouted = F.when(F.col("call_id").isNotNull(), F.col("is_match") == 0)
+    return (detail.select("conversation_id", "expected_skill", misrouted.alias("misrouted")).distinct()
+            .join(followed, "conversation_id", "left").groupBy("expected_skill", "misrouted")
+            .agg(F.count(F.lit(1)).alias("conversations"), F.count("followed").alias("identified"),
+                 F.count_if("followed").alias("repeated"))
+            .withColumn("repeat_rate", F.try_divide("repeated", "identified")))
+
+
 def daily_pairing_coverage(paired: DataFrame, fqs: DataFrame) -> DataFrame:
     """Per day: transferred calls, voice conversations, how many paired, and call coverage.
 
@@ -295,3 +321,8 @@ def queue_transfer_paths_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                   _t(spark, source_dir, "call_log"), seg,
                                   _t(spark, source_dir, "skill_map"))
     return queue_transfer_paths(detail, call_queue_paths(seg))
+
+
+def repeat_voice_contacts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    callers = voice_conversations(_t(spark, source_dir, "support_conversation")).select("conversation_id", "from_number")
+    return repeat_voice_contacts(routing_audit_detail_job(spark, source_dir), callers)

@@ -353,18 +353,19 @@ def notice_extraction_job(spark: SparkSession, source_dir: str,
 
 
 def run_best_capture_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_best_capture(parsed_captures_job(spark, source_dir)).drop("scraped_at")
+    return run_best_capture(_parsed_once(spark, source_dir, run_folder(spark, "run_best_capture"))).drop("scraped_at")
 
 
 def fetch_method_outcomes_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fetch_method_outcomes(parsed_captures_job(spark, source_dir))
+    return fetch_method_outcomes(_parsed_once(spark, source_dir, run_folder(spark, "fetch_method_outcomes")))
 
 
 def capture_envelopes_job(spark: SparkSession, source_dir: str,
                           output_dir: str | None = None) -> DataFrame:
     """Write one envelope per capture as JSON lines and return the envelopes read back."""
-    envelopes = capture_envelopes(parsed_captures_job(spark, source_dir))
-    folder = write_envelopes(envelopes, output_dir or run_folder(spark, "capture_envelopes"))
+    work = run_folder(spark, "capture_envelopes")
+    envelopes = capture_envelopes(_parsed_once(spark, source_dir, work))
+    folder = write_envelopes(envelopes, output_dir or f"{work}/envelopes")
     metadata = T.StructType([f for f in envelopes.schema if f.name not in _ENVELOPE_KEYS])
     schema = T.StructType([*[envelopes.schema[c] for c in _ENVELOPE_KEYS], T.StructField("metadata", metadata)])
     return (spark.read.schema(schema).options(**_JSON_OPTIONS).json(folder)
@@ -372,8 +373,8 @@ def capture_envelopes_job(spark: SparkSession, source_dir: str,
 
 
 def page_profiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return page_profiles(parsed_captures_job(spark, source_dir))
+    return page_profiles(_parsed_once(spark, source_dir, run_folder(spark, "page_profiles")))
 
 
 def new_main_page_notices_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return new_main_page_notices(parsed_captures_job(spark, source_dir))
+    return new_main_page_notices(_parsed_once(spark, source_dir, run_folder(spark, "new_main_page_notices")))
