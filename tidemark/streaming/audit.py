@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.plans.sync import sync_to_sheet
@@ -39,7 +39,8 @@ def run_streaming_audit_sync(spark: SparkSession, conversations_path: str, call_
         hi = (days["hi"] + _dt.timedelta(days=1)).isoformat() + " 00:00:00"
         calls = call_log.where((F.col("call_ts") >= F.lit(lo).cast("timestamp_ntz"))
                                & (F.col("call_ts") < F.lit(hi).cast("timestamp_ntz")))
-        audit = routing_audit(batch, calls, call_segment, skill_map, since)
+        segments = call_segment.join(calls.select("call_id").distinct(), "call_id", "left_semi")
+        audit = routing_audit(batch, calls, segments, skill_map, since)
         run_dir = f"{work_dir}/batches/batch={batch_id:08d}-{uuid.uuid4().hex[:8]}"
         sync_to_sheet(batch.sparkSession, audit, destination, run_dir)
 
@@ -49,6 +50,12 @@ def run_streaming_audit_sync(spark: SparkSession, conversations_path: str, call_
 
 
 def appended_rows(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Rows appended by every batch of the stream so far."""
-    staged = spark.read.parquet(f"{work_dir}/batches/*/batch")
-    return staged.where(F.col("__new")).select(*SHEET_COLUMNS)
+    """Rows appended by every batch of the stream so far.
+
+    A batch that failed is staged again when it is repeated; of each key, only the
+    rows of one attempt count.
+    """
+    staged = (spark.read.parquet(f"{work_dir}/batches/*/batch").where(F.col("__new"))
+              .withColumn("__attempt", F.regexp_extract(F.col("_metadata.file_path"), r"/(batch=[^/]+)/", 1)))
+    first = F.min("__attempt").over(Window.partitionBy("conversation_id"))
+    return staged.withColumn("__first", first).where("__attempt = __first").select(*SHEET_COLUMNS)
