@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.metadata import is_json_object, parse_metadata
+from tidemark.functions.text import strip_whitespace
 from tidemark.functions.timefmt import epoch_micros
 from tidemark.plans.voice import (AUDIT_SINCE, filter_queued_segments, first_queued_segments,
                                   nearest_call, routing_audit, routing_audit_detail, routing_audit_detail_job,
@@ -118,15 +119,24 @@ def repeat_voice_contacts(detail: DataFrame, callers: DataFrame, days: int = 7)
 
     ``detail`` is the audit's working layout; ``callers`` holds the ``from_number`` of
     each ``conversation_id``.  A follower comes from the same number, later, within
-    ``days``.  Withheld and missing numbers name nobody: they are left out before
-    the window, so each of its groups is one caller's conversations.
+    ``days``.  Withheld and missing numbers name nobody and have no followers.
+
+    Time is cut into spans of ``days``.  A later conversation of the same span always
+    follows, one of the next span follows if that span's earliest does, and none
+    further on can.  So the first and last time of each number and span are enough,
+    and a number shared by many callers never has to be sorted in one task.
     """
+    span = days * 86_400_000_000
     created = epoch_micros(F.col("chat_created_ts"))
-    named = callers.where((F.trim("from_number") != "") & (F.col("from_number") != WITHHELD_NUMBER))
-    later = Window.partitionBy("from_number").orderBy("created").rangeBetween(1, days * 86_400_000_000)
-    followed = (detail.select("conversation_id", created.alias("created")).distinct()
+    named = callers.where((strip_whitespace(F.col("from_number")) != "") & (F.col("from_number") != WITHHELD_NUMBER))
+    contacts = (detail.select("conversation_id", created.alias("created")).distinct()
                 .join(named.dropDuplicates(["conversation_id"]), "conversation_id")
-                .select("conversation_id", (F.count("created").over(later) > 0).alias("followed")))
+                .withColumn("span", F.col("created") - F.pmod("created", F.lit(span))))
+    ends = contacts.groupBy("from_number", "span").agg(F.min("created").alias("first"), F.max("created").alias("last"))
+    following = ends.select("from_number", (F.col("span") - span).alias("span"), F.col("first").alias("next_first"))
+    ends = ends.join(following, ["from_number", "span"], "left")
+    follows = (F.col("created") < F.col("last")) | F.coalesce(F.col("next_first") - F.col("created") <= span, F.lit(False))
+    followed = contacts.join(ends, ["from_number", "span"]).select("conversation_id", follows.alias("followed"))
     misrouted = F.when(F.col("call_id").isNotNull(), F.col("is_match") == 0)
     return (detail.select("conversation_id", "expected_skill", misrouted.alias("misrouted")).distinct()
             .join(followed, "conversation_id", "left").groupBy("expected_skill", "misrouted")
@@ -236,20 +246,25 @@ def voice_source_checks(conv: DataFrame, call_log: DataFrame, call_segment: Data
             .select("table_name", "check_name", F.col("issues").cast("long")))
 
 
-def enforce_checks(checks: DataFrame, fail_on: dict | None = None, warn_on: dict | None = None) -> None:
-    """Fail or warn when a check's issues exceed its configured limit.
+def enforce_checks(checks: DataFrame, fail_on: dict | None = None, warn_on: dict | None = None) -> DataFrame:
+    """Fail or warn when a check's issues exceed its configured limit; else return the counts.
 
     ``fail_on`` and ``warn_on`` map ``(table_name, check_name)`` to the largest
-    tolerated count.  The eight rows are tiny, so they are read to the driver.
+    tolerated count; a limit for an unknown check is an error.  The eight rows are
+    tiny, so they are read to the driver, and the returned ones are not counted again.
     """
-    found = {(r["table_name"], r["check_name"]): r["issues"] for r in checks.collect()}
+    rows = checks.collect()
+    found = {(r["table_name"], r["check_name"]): r["issues"] for r in rows}
+    unknown = sorted({*(fail_on or {}), *(warn_on or {})} - set(found))
+    if unknown:
+        raise ValueError(f"limits for unknown source checks: {unknown}")
     for key, limit in (warn_on or {}).items():
-        if found.get(key, 0) > limit:
+        if found[key] > limit:
             warnings.warn(f"{key[0]}.{key[1]}: {found[key]} issues (limit {limit})")
-    failed = [f"{k[0]}.{k[1]}: {found.get(k, 0)} > {limit}"
-              for k, limit in (fail_on or {}).items() if found.get(k, 0) > limit]
+    failed = [f"{k[0]}.{k[1]}: {found[k]} > {limit}" for k, limit in (fail_on or {}).items() if found[k] > limit]
     if failed:
         raise ValueError("source checks failed: " + "; ".join(failed))
+    return checks.sparkSession.createDataFrame(rows, checks.schema)
 
 
 # ---------------------------------------------------------------------------
@@ -308,11 +323,14 @@ def daily_pairing_coverage_job(spark: SparkSession, source_dir: str) -> DataFram
     return daily_pairing_coverage(paired, first_queued_segments(log, seg))
 
 
-def voice_source_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return voice_source_checks(_t(spark, source_dir, "support_conversation"),
-                               _t(spark, source_dir, "call_log"),
-                               _t(spark, source_dir, "call_segment"),
-                               _t(spark, source_dir, "skill_map"))
+def voice_source_checks_job(spark: SparkSession, source_dir: str, fail_on: dict | None = None,
+                            warn_on: dict | None = None) -> DataFrame:
+    """Problem counts of the voice sources; limits as in :func:`enforce_checks` stop the run or warn."""
+    checks = voice_source_checks(_t(spark, source_dir, "support_conversation"),
+                                 _t(spark, source_dir, "call_log"),
+                                 _t(spark, source_dir, "call_segment"),
+                                 _t(spark, source_dir, "skill_map"))
+    return enforce_checks(checks, fail_on, warn_on) if fail_on or warn_on else checks
 
 
 def queue_transfer_paths_job(spark: SparkSession, source_dir: str) -> DataFrame:
