@@ -24,10 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.components import connected_components
-from tidemark.plans.envelopes import envelope_notices, parse_envelopes
-from tidemark.schemas import NOTICE_FIELDS
+from tidemark.plans.envelopes import envelope_notices, envelope_quarantine, parse_envelopes
+from tidemark.plans.pages import capture_outcomes, parsed_once, run_envelopes, write_envelopes
+from tidemark.schemas import NOTICE_FIELDS, NOTICE_STRUCT
 from tidemark.session import run_folder
+from tidemark.sources.files import read_envelope_files
 from tidemark.sources.tables import read_table
+from tidemark.sources.versioned import version_path, write_next
 
 IDENTITY = NOTICE_FIELDS
 _HISTORY_DDL = ", ".join(f"{f} string" for f in IDENTITY) + \
@@ -76,13 +79,19 @@ def _read_sightings(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.schema(_SIGHTING_DDL).parquet(*[f"{_vdir(root, v)}/sightings" for v in done])
 
 
-def envelope_sightings(envelopes: DataFrame) -> DataFrame:
-    """(notice identity, envelope id, seen_at) of valid envelopes with a readable scrape time."""
-    seen = parse_envelopes(envelopes).select(
-        "envelope_id", F.col("env.metadata.scraped_at").try_cast("timestamp_ntz").alias("seen_at"))
-    notices = envelope_notices(envelopes).select("envelope_id", *IDENTITY)
-    return (notices.join(seen.where(F.col("seen_at").isNotNull()), "envelope_id")
-            .dropDuplicates([*IDENTITY, "envelope_id"]))
+def envelope_sightings(envelopes: DataFrame, mark: list[str] | None = None) -> DataFrame:
+    """(notice identity, envelope id, seen_at) of valid envelopes with a readable scrape time.
+
+    ``mark`` names further columns to carry; envelopes that differ in them are different ones.
+    """
+    ids = ["envelope_id", *(mark or [])]
+    seen_at = F.col("env.metadata.scraped_at").try_cast("timestamp_ntz").alias("seen_at")
+    elements = (parse_envelopes(envelopes).where(F.col("valid"))
+                .select(*ids, seen_at, F.explode("env.corporate_actions").alias("element"))
+                .where(F.col("seen_at").isNotNull())
+                .withColumn("n", F.from_json("element", NOTICE_STRUCT)))
+    return (elements.select(*ids, *[F.col("n")[f].alias(f) for f in IDENTITY], "seen_at")
+            .dropDuplicates([*IDENTITY, *ids]))
 
 
 def _same_identity(a: DataFrame, b: DataFrame):
@@ -127,6 +136,38 @@ def notice_history_merge_job(spark: SparkSession, source_dir: str,
     return merge_batch(spark, read_table(spark, source_dir, "envelopes"), root)
 
 
+# ---------------------------------------------------------------------------
+# Refresh from captured pages
+
+
+def refreshed_history(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Distinct notices of two sets of envelopes: when first and last seen, and in how many of each."""
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    return (envelope_sightings(both, ["is_new"]).groupBy(*IDENTITY)
+            .agg(F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"),
+                 F.count_if(~F.col("is_new")).alias("stored_files"), F.count_if("is_new").alias("new_files")))
+
+
+def scrape_history_refresh_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save each run's kept pages as result files and rebuild the history from them and the stored files.
+
+    ``output_dir`` holds ``results`` and ``history``; each refresh adds a version of
+    both that replaces the one before it, so a repeated refresh counts no file twice.
+    Stored files that are not valid JSON are listed in the run folder's ``quarantine``.
+    """
+    work = run_folder(spark, "scrape_history_refresh")
+    out = output_dir or work
+    capture_outcomes(parsed_once(spark, source_dir, work), with_arrays=True) \
+        .write.mode("errorifexists").parquet(f"{work}/outcomes")
+    envelopes = run_envelopes(spark.read.parquet(f"{work}/outcomes"))
+    results = write_envelopes(envelopes, f"{out}/results", per_file=1)
+    stored = read_table(spark, source_dir, "envelopes")
+    envelope_quarantine(stored).write.mode("errorifexists").parquet(f"{work}/quarantine")
+    history = refreshed_history(stored, read_envelope_files(spark, results))
+    version = write_next(spark, f"{out}/history", history)
+    return spark.read.parquet(version_path(f"{out}/history", version))
+
+
 # ---------------------------------------------------------------------------
 # Company groups
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tidemark.functions.html_lists import extract_page
 from tidemark.functions.text import (action_type, collapse_whitespace, heading_date,
                                      heading_date_found, issuer_company, issuer_ticker, ratio)
-from tidemark.schemas import NOTICE_FIELDS
+from tidemark.schemas import NOTICE_FIELDS, NOTICE_STRUCT
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
 from tidemark.sources.versioned import version_path, write_next
@@ -174,14 +174,17 @@ def capture_outcomes(parsed: DataFrame, with_arrays: bool = False) -> DataFrame:
 
 
 def run_best_capture(parsed: DataFrame) -> DataFrame:
-    """The capture kept for each run and URL, and the run's outcome for it.
+    return best_captures(capture_outcomes(parsed))
+
+
+def best_captures(c: DataFrame) -> DataFrame:
+    """The capture kept for each run and URL among ``capture_outcomes``, and the run's outcome for it.
 
     Usable captures rank first by lowest attempt then lowest page id; without a
     usable one, the highest attempt (then page id) is kept.  A ``min`` over a
     struct that encodes this order is a partial aggregate: each task keeps one
     candidate per group before the shuffle.
     """
-    c = capture_outcomes(parsed)
     rank = F.when(F.col("usable"), F.struct(F.lit(0).alias("u"), F.col("attempt").alias("a"),
                                             F.col("page_id").alias("p"))) \
         .otherwise(F.struct(F.lit(1).alias("u"), (-F.col("attempt")).alias("a"),
@@ -212,6 +215,27 @@ def fetch_method_outcomes(parsed: DataFrame) -> DataFrame:
                     F.coalesce("chosen", F.lit(0)).cast("long").alias("chosen"), "empty_html"))
 
 
+def _stored_notices() -> Column:
+    """A page's notices as envelopes store them: their six fields, an empty list when it has none."""
+    fields = F.transform("notices", lambda n: F.struct(*[n[f].alias(f) for f in NOTICE_FIELDS]))
+    return F.coalesce(fields, _no_notices())
+
+
+def _no_notices() -> Column:
+    return F.array().cast(T.ArrayType(NOTICE_STRUCT))
+
+
+def run_envelopes(outcomes: DataFrame) -> DataFrame:
+    """One result envelope per run and URL: the kept capture's notices in document order.
+
+    ``outcomes`` are ``capture_outcomes`` with arrays; runs without success list no notices.
+    """
+    best = best_captures(outcomes.drop("notices")).drop("notices").join(outcomes.select("page_id", "notices"), "page_id")
+    actions = F.when(F.col("status") == "success", _stored_notices()).otherwise(_no_notices())
+    return best.select(actions.alias("corporate_actions"), F.size(actions).cast("long").alias("total_actions"),
+                       "scraped_at", F.col("url").alias("source_url"), "status", F.col("method").alias("method_used"))
+
+
 _ERROR_TEXT = "page not fetched"
 
 
@@ -219,12 +243,6 @@ def capture_envelopes(parsed: DataFrame) -> DataFrame:
     """One result envelope per capture: notices in document order, count, provenance, status."""
     c = capture_outcomes(parsed, with_arrays=True)
     failed = F.col("html_empty") | ~_fetched_ok(F.col("http_status"))
-    actions = F.coalesce(
-        F.transform("notices", lambda n: F.struct(*[n[f].alias(f) for f in NOTICE_FIELDS])),
-        F.array().cast(T.ArrayType(T.StructType(
-            [T.StructField(f, T.StringType()) for f in NOTICE_FIELDS]))))
-    empty = F.array().cast(T.ArrayType(T.StructType(
-        [T.StructField(f, T.StringType()) for f in NOTICE_FIELDS])))
     status = (F.when(failed, F.lit("error"))
               .when(F.col("notice_count") > 0, F.lit("success"))
               .otherwise(F.lit("no_data_found")))
@@ -234,7 +252,7 @@ def capture_envelopes(parsed: DataFrame) -> DataFrame:
         .otherwise(F.concat(F.lit("HTTP status "), F.col("http_status").cast("string")))))
     return c.select(
         "page_id",
-        F.when(failed, empty).otherwise(actions).alias("corporate_actions"),
+        F.when(failed, _no_notices()).otherwise(_stored_notices()).alias("corporate_actions"),
         F.when(failed, F.lit(0).cast("long")).otherwise(F.col("notice_count")).alias("total_actions"),
         status.alias("status"),
         F.col("url").alias("source_url"), F.col("method").alias("method_used"),
@@ -251,20 +269,21 @@ _ENVELOPE_KEYS = ["page_id", "corporate_actions"]
 ENVELOPES_PER_FILE = 1000
 
 
-def write_envelopes(envelopes: DataFrame, root: str) -> str:
+def write_envelopes(envelopes: DataFrame, root: str, per_file: int = ENVELOPES_PER_FILE) -> str:
     """Envelopes as UTF-8 JSON, one per line, as the next version under ``root``.
 
     Each holds ``corporate_actions`` and ``metadata``, as saved envelope files do
-    (see ``tidemark.sources.files.read_envelope_files``), besides its ``page_id``.
+    (see ``tidemark.sources.files.read_envelope_files``), besides its ``page_id`` if
+    ``envelopes`` have one.  A file holds at most ``per_file`` envelopes.
 
     The new version replaces earlier output for readers once its write has
     committed (see ``tidemark.sources.versioned``); nothing is deleted.
     Returns the folder written.
     """
-    saved = envelopes.select(*_ENVELOPE_KEYS, F.struct(
+    saved = envelopes.select(*[c for c in _ENVELOPE_KEYS if c in envelopes.columns], F.struct(
         *[c for c in envelopes.columns if c not in _ENVELOPE_KEYS]).alias("metadata"))
     version = write_next(envelopes.sparkSession, root, saved, "json",
-                         {**_JSON_OPTIONS, "maxRecordsPerFile": ENVELOPES_PER_FILE})
+                         {**_JSON_OPTIONS, "maxRecordsPerFile": per_file})
     return version_path(root, version)
 
 
@@ -324,7 +343,7 @@ def parsed_captures_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_captures(spread_pages(read_table(spark, source_dir, "captures")))
 
 
-def _parsed_once(spark: SparkSession, source_dir: str, out: str) -> DataFrame:
+def parsed_once(spark: SparkSession, source_dir: str, out: str) -> DataFrame:
     """Parse every capture once; the parsed pages (HTML dropped) are written and read back."""
     path = f"{out}/parsed_pages"
     parsed_captures_job(spark, source_dir).write.mode("errorifexists").parquet(path)
@@ -335,7 +354,7 @@ def _parsed_once(spark: SparkSession, source_dir: str, out: str) -> DataFrame:
 
 def list_items_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """List items of every capture; pages that fail to parse are reported in a side table."""
-    parsed = _parsed_once(spark, source_dir, output_dir or run_folder(spark, "list_items"))
+    parsed = parsed_once(spark, source_dir, output_dir or run_folder(spark, "list_items"))
     return list_items(parsed)
 
 
@@ -347,24 +366,26 @@ def notice_extraction_job(spark: SparkSession, source_dir: str,
                           output_dir: str | None = None) -> DataFrame:
     """Notices of every capture; rejected items and unparsable pages go to side tables."""
     out = output_dir or run_folder(spark, "notice_extraction")
-    parsed = _parsed_once(spark, source_dir, out)
-    notice_rejects(parsed).write.mode("errorifexists").parquet(f"{out}/rejects")
-    return notice_extraction(parsed)
+    # The sentence patterns run once: both outputs read the candidates written here.
+    notice_candidates(parsed_once(spark, source_dir, out)).write.mode("errorifexists").parquet(f"{out}/candidates")
+    candidates = spark.read.parquet(f"{out}/candidates")
+    candidates.where("not has_company").select(*_NOTICE_COLS).write.mode("errorifexists").parquet(f"{out}/rejects")
+    return candidates.where("has_company").select(*_NOTICE_COLS)
 
 
 def run_best_capture_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_best_capture(_parsed_once(spark, source_dir, run_folder(spark, "run_best_capture"))).drop("scraped_at")
+    return run_best_capture(parsed_once(spark, source_dir, run_folder(spark, "run_best_capture"))).drop("scraped_at")
 
 
 def fetch_method_outcomes_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fetch_method_outcomes(_parsed_once(spark, source_dir, run_folder(spark, "fetch_method_outcomes")))
+    return fetch_method_outcomes(parsed_once(spark, source_dir, run_folder(spark, "fetch_method_outcomes")))
 
 
 def capture_envelopes_job(spark: SparkSession, source_dir: str,
                           output_dir: str | None = None) -> DataFrame:
     """Write one envelope per capture as JSON lines and return the envelopes read back."""
     work = run_folder(spark, "capture_envelopes")
-    envelopes = capture_envelopes(_parsed_once(spark, source_dir, work))
+    envelopes = capture_envelopes(parsed_once(spark, source_dir, work))
     folder = write_envelopes(envelopes, output_dir or f"{work}/envelopes")
     metadata = T.StructType([f for f in envelopes.schema if f.name not in _ENVELOPE_KEYS])
     schema = T.StructType([*[envelopes.schema[c] for c in _ENVELOPE_KEYS], T.StructField("metadata", metadata)])
@@ -373,8 +394,8 @@ def capture_envelopes_job(spark: SparkSession, source_dir: str,
 
 
 def page_profiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return page_profiles(_parsed_once(spark, source_dir, run_folder(spark, "page_profiles")))
+    return page_profiles(parsed_once(spark, source_dir, run_folder(spark, "page_profiles")))
 
 
 def new_main_page_notices_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return new_main_page_notices(_parsed_once(spark, source_dir, run_folder(spark, "new_main_page_notices")))
+    return new_main_page_notices(parsed_once(spark, source_dir, run_folder(spark, "new_main_page_notices")))

@@ -44,6 +44,18 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:08d}"
 
 
+def current_folder(spark: SparkSession, root: str) -> str:
+    """Where rows are appended to: the newest version, or ``root`` itself before the first one."""
+    versions = committed_versions(spark, root)
+    return version_path(root, versions[-1]) if versions else root
+
+
+def current_files(spark: SparkSession, root: str) -> str:
+    """What to read: as ``current_folder``, leaving out a first version that was never finished."""
+    folder = current_folder(spark, root)
+    return f"{root.rstrip('/')}/*.parquet" if folder == root and _all_versions(spark, root) else folder
+
+
 def read_current(spark: SparkSession, root: str, schema) -> DataFrame | None:
     versions = committed_versions(spark, root)
     if not versions:
