@@ -25,6 +25,8 @@ H2 = "<h3>July 11, 2025</h3>"
     (H1 + "<ol><li>a</li></ul><li>b</li></ol>", [(0, "a"), (0, "b")]),
     # comments, scripts and styles add no text
     (H1 + "<ul><li><!-- x -->a<script>var s='<li>z</li>';</script><style>p{}</style></li></ul>", [(0, "a")]),
+    # all other text stays as written
+    (H1 + "<ul><li><template>a<b>b</b></template><i>c</i>  <i>d</i></li></ul>", [(0, "abc  d")]),
     # void elements hold no children
     (H1 + "<ul><li>a<br>b</li><li>c<img src=x>d</li></ul>", [(0, "ab"), (0, "cd")]),
     # a heading without any list emits nothing

@@ -6,10 +6,8 @@ the standard library's tokenizer.  The tree is built with lenient rules:
 * no end tag is implied: an unclosed element runs until an enclosing element
   closes, and an end tag with no matching open element is ignored;
 * void elements (``br``, ``img``, ...) never hold children;
-* text inside ``script``, ``style`` and ``template``, comments and declarations
-  add no text;
-* adjacent text chunks form one text node, and a text node made only of ASCII
-  whitespace reads as one newline (if it holds one) or one space.
+* text inside ``script`` and ``style``, comments and declarations add no text;
+* adjacent text chunks form one text node, kept as written.
 
 For every ``h3`` in document order, its list is the first later sibling ``ul``
 or ``ol``; only when there is none, the first ``ul``/``ol`` inside the next
@@ -22,14 +20,11 @@ from __future__ import annotations
 
 from html.parser import HTMLParser
 
-VOID_ELEMENTS = frozenset({
-    "area", "base", "br", "col", "embed", "hr", "img", "input", "keygen", "link", "menuitem",
-    "meta", "param", "source", "track", "wbr", "basefont", "bgsound", "command", "frame",
-    "image", "isindex", "nextid", "spacer"})
-HIDDEN_TEXT_ELEMENTS = frozenset({"script", "style", "template"})
-PRESERVE_WHITESPACE = frozenset({"pre", "textarea"})
+# The void elements of the HTML standard.
+VOID_ELEMENTS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
+                           "track", "wbr"})
+HIDDEN_TEXT_ELEMENTS = frozenset({"script", "style"})
 LIST_TAGS = ("ul", "ol")
-_ASCII_SPACES = {ord(c): None for c in "\x20\x0a\x09\x0c\x0d"}
 
 
 class Element:
@@ -65,12 +60,8 @@ class _Builder(HTMLParser):
     def _flush(self):
         if not self.pending:
             return
-        data = "".join(self.pending)
+        self._append(Text("".join(self.pending), not self.pending_hidden, self.stack[-1]))
         self.pending = []
-        if data.translate(_ASCII_SPACES) == "" and not any(
-                e.name in PRESERVE_WHITESPACE for e in self.stack):
-            data = "\n" if "\n" in data else " "
-        self._append(Text(data, not self.pending_hidden, self.stack[-1]))
 
     def _append(self, node):
         parent = self.stack[-1]

@@ -12,6 +12,7 @@ dropped right after parsing, so no shuffle ever moves it.
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,11 +63,10 @@ def parse_captures(captures: DataFrame, html_col: str = "html",
 
     def parse(batches):
         for batch in batches:
-            pages = [extract_page(h, lookahead=lookahead)
-                     for h in batch.column(html_col).to_pylist()]
-            html = batch.column(html_col).to_pylist()
+            html = batch.column(html_col)
+            pages = [extract_page(h.as_py(), lookahead=lookahead) for h in html]
             cols = [batch.column(n) for n in keep_names] + [
-                pa.array([not h for h in html], pa.bool_()),
+                pc.equal(pc.fill_null(pc.binary_length(html), 0), 0),
                 pa.array([p["error"] for p in pages], pa.string()),
                 pa.array([p["title"] for p in pages], pa.string()),
                 pa.array([p["h3_count"] for p in pages], pa.int32()),
