@@ -57,10 +57,6 @@ def nearest_join(left: DataFrame, right: DataFrame, keys: list[str], left_time:
     for k in keys:
         has_keys = has_keys & F.col(k).isNotNull()
 
-    lt = left.withColumn("__has", has_keys)
-    unmatched = lt.where(~F.col("__has")).drop("__has")
-    lk = lt.where(F.col("__has")).drop("__has")
-
     pay = F.struct(*[F.col(c) for c in payload])
     us_r = epoch_micros(F.col(right_time))
     r = (right.where(has_keys & F.col(right_time).isNotNull())
@@ -76,11 +72,12 @@ def nearest_join(left: DataFrame, right: DataFrame, keys: list[str], left_time:
                           F.col(right_id).alias("id"), pay.alias("p")).alias("__next")))
 
     lrow = F.struct(*[F.col(c) for c in left_cols])
-    l_side = lk.select(*[F.col(k) for k in keys],
-                       _bucket(left_time).alias("__bucket"),
-                       _ms(left_time).alias("__ms"),
-                       F.lit(KIND_LEFT).alias("__kind"),
-                       lrow.alias("__l"))
+    # Rows without a key meet no right row in any bucket, so theirs only spread them.
+    l_side = left.select(*[F.col(k) for k in keys],
+                         F.when(has_keys, _bucket(left_time)).otherwise(F.xxhash64(left_time)).alias("__bucket"),
+                         _ms(left_time).alias("__ms"),
+                         F.lit(KIND_LEFT).alias("__kind"),
+                         lrow.alias("__l"))
 
     prev_t = r.schema["__prev"].dataType
     next_t = r.schema["__next"].dataType
@@ -92,7 +89,7 @@ def nearest_join(left: DataFrame, right: DataFrame, keys: list[str], left_time:
         r.groupBy(*keys, "__bucket")
         .agg(F.max("__prev").alias("__prev"), F.min("__next").alias("__next"),
              F.lit(False).alias("__has_left"))
-        .unionByName(l_side.groupBy(*keys, "__bucket")
+        .unionByName(l_side.where(has_keys).groupBy(*keys, "__bucket")
                      .agg(F.lit(None).cast(prev_t).alias("__prev"),
                           F.lit(None).cast(next_t).alias("__next"),
                           F.lit(True).alias("__has_left")))
@@ -133,13 +130,7 @@ def nearest_join(left: DataFrame, right: DataFrame, keys: list[str], left_time:
     take_prev = F.col("__bp").isNotNull() & (F.col("__bn").isNull() | (d_prev <= d_next))
     chosen = F.when(take_prev, F.col("__bp.p")).otherwise(F.col("__bn.p"))
     dist = F.when(take_prev, d_prev).otherwise(d_next)
-    matched = ranked.select(
+    return ranked.select(
         *[F.col("__l").getField(c).alias(c) for c in left_cols],
         *[chosen.getField(c).alias(c) for c in payload],
         dist.cast("long").alias(distance_col))
-
-    pay_types = {f.name: f.dataType for f in right.schema.fields}
-    rest = unmatched.select(*[F.col(c) for c in left_cols],
-                            *[F.lit(None).cast(pay_types[c]).alias(c) for c in payload],
-                            F.lit(None).cast("long").alias(distance_col))
-    return matched.unionByName(rest)
