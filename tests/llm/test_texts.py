@@ -152,6 +152,17 @@ def test_mixing_meets_targets(spark, docs, no_docs):
     assert mixing.mixed_documents(docs, weights).columns == docs.columns
 
 
+@pytest.mark.parametrize("shard_tokens", [1_000_000, 500])
+def test_small_sources_meet_their_targets_in_any_number_of_shards(spark, shard_tokens):
+    rows = [(i, "a b c d e", "short") for i in range(100)] + [(i, "word " * 100, "long") for i in range(100, 500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("short", 1.0), ("long", 1.0)], "source string, weight double")
+    mix = mixing.mix_sources(docs, weights, shard_tokens=shard_tokens).toPandas()
+    totals = mix.groupby("target")["taken"].sum()
+    assert totals.index.tolist() == [1500, 39_000]
+    assert (abs(totals - totals.index) <= mixing.BLOCK_TOKENS).all() and (mix["taken"] <= 3 * mix["size"]).all()
+
+
 def test_targets_share_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 10, 1.0), ("b", 1000, 1.0), ("c", 50, 5.0), (None, 0, 2.0)],
                                   "source string, source_size long, weight double")

@@ -2,15 +2,17 @@
 
 1. Every source gets a target: its share of the total by weight, at most
    ``max_repeats`` times its size; what that leaves over is shared again.
-2. Documents are dealt to shards by hash.  Within a shard, each source has a
-   claim in proportion to its target, and blocks of equally many tokens go to
-   the sources by highest quotients (claim over 1, 3, 5, ...: Sainte-Lague).
-   That gives an integer quota of blocks per shard and source.
-3. The documents of a shard and source lie end to end in a seeded order.  A
-   quota takes whole passes over them and, for the rest, one run of blocks from
-   a seeded start, so hardly any document is cut.
-
-A source of any size is spread over shards of bounded size, and quotas need
+2. Blocks of equally many tokens go to the sources by highest quotients (target
+   over 1, 3, 5, ...: Sainte-Lague).  That gives an integer quota of blocks per
+   source.
+3. Documents are dealt to shards by hash.  A source's quota is spread over its
+   shards in proportion to the words they hold.  Rounding is carried on from
+   shard to shard, so the parts add up to the quota at any number of shards.
+4. The documents of a shard and source lie end to end in a seeded order.  Their
+   part of the quota takes whole passes over them and, for the rest, one run of
+   words from a seeded start, so hardly any document is cut.
+
+A source of any size is spread over shards of bounded size, and their parts need
 only one row for each shard and source.
 """
 
@@ -54,26 +56,29 @@ def source_targets(sizes: DataFrame, max_repeats: float = 3.0) -> DataFrame:
 
 
 def _quotas(claims: DataFrame, max_repeats: float) -> DataFrame:
-    """Add the ``quota`` of blocks to ``claims`` (``shard``, ``source``, ``blocks`` held, ``claim`` in blocks).
+    """The ``quota`` of blocks for each row of ``claims`` (``source``, ``blocks`` held, ``claim`` in blocks).
 
     Rounding each claim gives the seats at which the highest quotients stop when
     their number happens to fit.  The few seats too many or too few are the next
-    ones in the order of quotients.
+    ones in the order of quotients.  They are at most half as many as sources, so
+    a source's part in them is at most its share of that number, and two.
     """
-    shard = Window.partitionBy("shard")
+    everything = Window.partitionBy()
     rows = (claims.withColumn("seats", F.floor(F.col("claim") + 0.5))
-            .withColumn("missing", (F.round(F.sum("claim").over(shard)) - F.sum("seats").over(shard)).cast("int")))
+            .withColumn("missing", (F.round(F.sum("claim").over(everything)) - F.sum("seats").over(everything)).cast("int"))
+            .withColumn("share", F.try_divide("claim", F.sum("claim").over(everything)))
+            .withColumn("turns", F.least(F.abs("missing"), F.ceil(F.col("share") * F.count("*").over(everything)) + 2)))
     step = F.signum("missing").cast("int")
     seat = F.col("seats") + F.when(F.col("missing") > 0, F.col("turn")).otherwise(1 - F.col("turn"))
     quotient = F.col("claim") / (2 * F.col("seat") - 1)
     changes = (rows.where("missing != 0")
-               .select("*", F.explode(F.sequence(F.lit(1), F.abs("missing"))).alias("turn"))
+               .select("*", F.explode(F.sequence(F.lit(1), F.col("turns").cast("int"))).alias("turn"))
                .withColumn("seat", seat).where((F.col("seat") >= 1) & (F.col("seat") <= F.col("blocks") * max_repeats))
-               .withColumn("place", F.row_number().over(shard.orderBy(-F.signum("missing") * quotient, "source")))
+               .withColumn("place", F.row_number().over(Window.orderBy(-F.signum("missing") * quotient, "source")))
                .where(F.col("place") <= F.abs("missing"))
-               .groupBy("shard", F.struct("source").alias("key")).agg(F.sum(step).alias("change")))
-    return (rows.withColumn("key", F.struct("source")).join(changes, ["shard", "key"], "left")
-            .select("shard", "source", "blocks", (F.col("seats") + F.coalesce("change", F.lit(0))).alias("quota")))
+               .groupBy(F.struct("source").alias("key")).agg(F.sum(step).alias("change")))
+    return (rows.withColumn("key", F.struct("source")).join(changes, "key", "left")
+            .select("source", (F.col("seats") + F.coalesce("change", F.lit(0))).alias("quota")))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.0, seed: int = 0,
@@ -99,34 +104,40 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.0, s
                              F.col("weight").cast("double").alias("weight"))
     sizes = sources.join(weighed, "key").select(F.col("key").alias("source"), "source_size", "weight")
     targets = source_targets(sizes, max_repeats).withColumnRenamed("source", "key")
-    sources = written(sources.join(targets, "key", "left")
-                      .withColumn("target", F.coalesce("target", F.lit(0.0))), "mixing_targets")
+    claims = (sources.join(targets, "key").where("source_size > 0")
+              .select(F.col("key").alias("source"), F.ceil(F.col("source_size") / block_tokens).alias("blocks"),
+                      (F.col("target") / block_tokens).alias("claim")))
+    quotas = _quotas(claims, max_repeats).withColumnRenamed("source", "key")
+    most = F.floor(F.col("source_size") * F.lit(float(max_repeats)))
+    sources = written(sources.join(targets, "key", "left").join(quotas, "key", "left")
+                      .select("key", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"),
+                              F.least(F.coalesce("quota", F.lit(0)) * block_tokens, most).alias("quota")), "mixing_targets")
 
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     shards = max(1, round(total / shard_tokens))
     dealt = sized.withColumn("shard", F.pmod(F.xxhash64("order"), F.lit(shards)).cast("int"))
-    held = F.ceil(F.sum("size") / block_tokens)
-    claim = F.col("words") * F.col("target") / F.col("source_size") / block_tokens
-    claims = (dealt.groupBy("shard", "key").agg(held.alias("blocks"), F.sum("size").alias("words"))
-              .where("words > 0").join(broadcast_if_small(sources), "key")
-              .select("shard", F.col("key").alias("source"), "blocks", claim.alias("claim"),
-                      "source_size", "target"))
-    quotas = _quotas(claims, max_repeats)
+    sources = broadcast_if_small(sources)
+
+    def due(words):
+        return F.floor(words * (F.col("quota") / F.col("source_size")) + 0.5)
+
+    parts = (dealt.groupBy("shard", "key").agg(F.sum("size").alias("words")).where("words > 0")
+             .withColumn("reached", F.sum("words").over(Window.partitionBy("key").orderBy("shard")))
+             .join(sources, "key")
+             .select("shard", "key", "words", (due(F.col("reached")) - due(F.col("reached") - F.col("words"))).alias("part")))
 
     lane = Window.partitionBy("shard", "key").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = (dealt.withColumn("start", F.coalesce(F.sum("size").over(lane), F.lit(0)))
-              .join(quotas.withColumnRenamed("source", "key"), ["shard", "key"], "left")
-              .join(broadcast_if_small(sources), "key"))
-    length = F.col("blocks") * block_tokens
-    first = F.pmod(F.xxhash64(F.lit(seed), "shard", "key"), F.col("blocks")) * block_tokens
-    last = first + F.pmod(F.col("quota"), F.col("blocks")) * block_tokens
+              .join(parts, ["shard", "key"], "left").join(sources, "key"))
+    first = F.pmod(F.xxhash64(F.lit(seed), "shard", "key"), F.col("words"))
+    last = first + F.pmod(F.col("part"), F.col("words"))
     end = F.col("start") + F.col("size")
 
     def overlap(a, b):
         return F.greatest(F.least(end, b) - F.greatest(F.col("start"), a), F.lit(0))
 
-    part = overlap(first, F.least(last, length)) + overlap(F.lit(0), last - length)
-    taken = F.floor(F.col("quota") / F.col("blocks")) * F.col("size") + part
+    run = overlap(first, F.least(last, F.col("words"))) + overlap(F.lit(0), last - F.col("words"))
+    taken = F.floor(F.col("part") / F.col("words")) * F.col("size") + run
     return placed.select("doc_id", "size", "source_size", "target", F.coalesce(taken, F.lit(0)).cast("long").alias("taken"))
 
 
