@@ -163,6 +163,15 @@ def test_small_sources_meet_their_targets_in_any_number_of_shards(spark, shard_t
     assert (abs(totals - totals.index) <= mixing.BLOCK_TOKENS).all() and (mix["taken"] <= 3 * mix["size"]).all()
 
 
+def test_documents_longer_than_their_sources_run_enter_by_their_share(spark):
+    rows = [(i, "word " * 160, f"long{i}") for i in range(60)] + [(i, "word " * 96, "rest") for i in range(100, 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = spark.createDataFrame([*((f"long{i}", 64.0) for i in range(60)), ("rest", 15_360.0)],
+                                    "source string, weight double")
+    mix = mixing.mixed_documents(docs, weights).toPandas()
+    assert 12 <= mix["source"].str.startswith("long").sum() <= 36  # two fifths of 60
+
+
 def test_targets_share_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 10, 1.0), ("b", 1000, 1.0), ("c", 50, 5.0), (None, 0, 2.0)],
                                   "source string, source_size long, weight double")

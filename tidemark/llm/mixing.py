@@ -144,10 +144,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.0, s
 def mixed_documents(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.0, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them.
 
-    Documents stay whole: one at the edge of its source's run of blocks is taken
-    once more if at least half of it lies inside.
+    Documents stay whole: one at the edge of its source's run of words is taken
+    once more with a seeded chance, the part of it that lies inside.  So a document
+    longer than the run enters as often as its share says.
     """
-    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size", F.lit("edge")), F.lit(1 << 30)) / (1 << 30)
+    times = F.floor(F.col("taken") / F.col("size") + chance).cast("int")
     mix = (mix_sources(docs, weights, max_repeats, seed).where("taken > 0")
            .groupBy("doc_id", F.col("size").alias("__size")).agg(F.max(times).alias("__times")).where("__times > 0"))
     return (docs.withColumn("__size", word_count("text")).join(mix.hint("shuffle_hash"), ["doc_id", "__size"])
