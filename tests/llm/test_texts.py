@@ -172,6 +172,16 @@ def test_documents_longer_than_their_sources_run_enter_by_their_share(spark):
     assert 12 <= mix["source"].str.startswith("long").sum() <= 36  # two fifths of 60
 
 
+def test_mixed_documents_hold_rows_without_an_id(spark):
+    rows = [(None if i % 2 else i // 4, f"text{i} " * 32, "a" if i < 40 else "b") for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("a", 3.0), ("b", 1.0)], "source string, weight double")
+    mix = Counter(r.text for r in mixing.mixed_documents(docs, weights).collect())
+    taken = {s: [mix[t] for _, t, source in rows if source == s] for s in "ab"}
+    assert set(taken["a"]) <= {1, 2} and set(taken["b"]) <= {0, 1}
+    assert abs(sum(taken["a"]) - 60) <= 1 and abs(sum(taken["b"]) - 20) <= 1
+
+
 def test_targets_share_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 10, 1.0), ("b", 1000, 1.0), ("c", 50, 5.0), (None, 0, 2.0)],
                                   "source string, source_size long, weight double")

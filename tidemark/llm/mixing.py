@@ -96,9 +96,17 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.0, s
     Repeated rows each take part, a null ``doc_id`` is an id like others, other
     columns are ignored, and an empty table gives no rows.
     """
+    return (_taken(docs, weights, max_repeats, seed, block_tokens, shard_tokens)
+            .select("doc_id", "size", "source_size", "target", "taken"))
+
+
+def _taken(docs: DataFrame, weights: DataFrame, max_repeats: float, seed: int, block_tokens: int = BLOCK_TOKENS,
+           shard_tokens: int = SHARD_TOKENS, carried: tuple[str, ...] = ()) -> DataFrame:
+    """The columns of ``mix_sources``, the seeded ``order`` of the rows and the ``carried`` columns of ``docs``."""
     sized = written(docs.select("doc_id", F.struct(F.col("source").cast("string").alias("source")).alias("key"),
-                                word_count("text").alias("size"))
-                    .withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "size")), "mixing_sizes")
+                                word_count("text").alias("size"),
+                                F.xxhash64(F.lit(seed), "doc_id", F.col("text").cast("string")).alias("order"), *carried),
+                    "mixing_sizes")
     sources = sized.groupBy("key").agg(F.sum("size").alias("source_size"))
     weighed = weights.select(F.struct(F.col("source").cast("string").alias("source")).alias("key"),
                              F.col("weight").cast("double").alias("weight"))
@@ -138,7 +146,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.0, s
 
     run = overlap(first, F.least(last, F.col("words"))) + overlap(F.lit(0), last - F.col("words"))
     taken = F.floor(F.col("part") / F.col("words")) * F.col("size") + run
-    return placed.select("doc_id", "size", "source_size", "target", F.coalesce(taken, F.lit(0)).cast("long").alias("taken"))
+    return placed.withColumn("taken", F.coalesce(taken, F.lit(0)).cast("long"))
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.0, seed: int = 0) -> DataFrame:
@@ -146,13 +154,15 @@ def mixed_documents(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.
 
     Documents stay whole: one at the edge of its source's run of words is taken
     once more with a seeded chance, the part of it that lies inside.  So a document
-    longer than the run enters as often as its share says.
+    longer than the run enters as often as its share says.  Each row counts for
+    itself, also among rows that share a ``doc_id`` or have none.
     """
-    chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size", F.lit("edge")), F.lit(1 << 30)) / (1 << 30)
+    rows = written(docs.withColumn("__row", F.monotonically_increasing_id()), "mixing_rows")
+    chance = F.pmod(F.xxhash64("order", F.lit("edge")), F.lit(1 << 30)) / (1 << 30)
     times = F.floor(F.col("taken") / F.col("size") + chance).cast("int")
-    mix = (mix_sources(docs, weights, max_repeats, seed).where("taken > 0")
-           .groupBy("doc_id", F.col("size").alias("__size")).agg(F.max(times).alias("__times")).where("__times > 0"))
-    return (docs.withColumn("__size", word_count("text")).join(mix.hint("shuffle_hash"), ["doc_id", "__size"])
+    mix = (_taken(rows, weights, max_repeats, seed, carried=("__row",)).where("taken > 0")
+           .select("__row", times.alias("__times")).where("__times > 0"))
+    return (rows.join(mix.hint("shuffle_hash"), "__row")
             .withColumn("__turn", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(*docs.columns))
 
 
