@@ -7,14 +7,21 @@ Parquet below ``spark.checkpoint.dir`` before the next one reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm import exact_duplicates, languages, mixing, near_duplicates, packing
 from tidemark.llm.tables import read_corpus_table, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without text or letters."""
-    found = languages.identify_languages(docs, languages.learn_languages(docs))
+    """Drop documents whose language can't be told: those without text or letters.
+
+    The same documents stay if none names its ``lang`` and no language can be learned.
+    """
+    model = languages.learn_languages(docs)
+    if not model.names:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    found = languages.identify_languages(docs, model)
     return found.where(found.lang_pred != languages.UNDETERMINED).select(*docs.columns)
 
 

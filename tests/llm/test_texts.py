@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidemark.llm import exact_duplicates, languages, mixing, near_duplicates, packing, quality, sharding
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, target string"
@@ -240,6 +241,14 @@ def test_languages(spark):
     assert languages.language_mixture("some text", nothing) == {}
 
 
+@pytest.mark.parametrize("lang", ["en", None])
+def test_language_stage_drops_only_texts_without_letters(spark, lang):
+    rows = [(1, "some words", lang), (2, "12 ?!", lang), (3, None, lang), (4, "", lang), (5, "7 été", lang), (6, "語", lang)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 5, 6]
+
+
 def test_quality(spark):
     draw = random.Random(3)
     good = [(i, _text(draw, 40).capitalize() + ".") for i in range(0, 200, 2)]
