@@ -116,6 +116,16 @@ def test_near_duplicates_equal_all_comparisons(docs, rows, monkeypatch, block_si
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_duplicates_of_texts_without_an_id(spark):
+    words = _text(random.Random(5), 100)
+    other = _text(random.Random(6), 100)
+    rows = [(None, words), (1, words + " end"), (2, "start " + words), (None, other), (None, other), (None, other + " end")]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in got) == {(None, 1): 1, (1, 1): 1, (2, 1): 1, (None, None): 3}
+    assert [r.doc_id for r in got if r.kept and r.component_id == 1] == [1]
+    assert len({r.n_shingles for r in got if r.kept and r.component_id is None}) == 1
+
+
 def test_near_duplicates_of_nothing(no_docs, docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
     assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns

@@ -1,7 +1,8 @@
 """Near-duplicate groups: fast similarity sketches, banding and exact verification.
 
 1. Every text becomes the set of its word shingles.  Texts with equal sets form
-   a class, represented by its least ``doc_id``; only representatives go on.
+   a class, represented by the text of its least ``doc_id``, or by any if it has
+   none; only representatives go on.
 2. A fast similarity sketch of each set is cut into bands.  Sets that agree in
    a whole band share a bucket.  The representative with the least hash leads
    the bucket, and everyone in it joins the leader's circle.  Most of a
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -49,9 +50,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[p
             for i in range(BAND_WIDTH):
                 bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, i])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), _set_keys(sets),
+                [batch["doc_id"], batch["row_key"], pa.array([len(s) for s in sets], pa.int64()), _set_keys(sets),
                  pa.array(list(bands.view(np.int64)), pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "node", "bands"])
+                names=["doc_id", "row_key", "n_shingles", "node", "bands"])
 
 
 def _set_keys(sets: list[np.ndarray]) -> pa.Array:
@@ -151,28 +152,39 @@ def _between_blocks(circles: DataFrame, groups: DataFrame) -> DataFrame:
     return inner.unionByName(outer).distinct()
 
 
+def _row_key() -> Column:
+    """A key of ``doc_id`` and ``text`` that is never null; only repeated rows share it."""
+    return F.xxhash64("doc_id", F.col("text").cast("string"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) whose shingle sets overlap by ``percent`` or more.
 
     One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the least
     ``doc_id`` reachable over links, the row's own included) and ``kept`` (the
-    row is that document).  Words lie between ASCII white space; A-Z count as
-    a-z.  A text with fewer than ``shingle_words`` words is one shingle.  A null
-    text and one without words have an empty set and no links.  Repeated rows
-    are all returned, and kept together.  A null ``doc_id`` never names a group,
-    unless all its rows lack one.  Other columns are ignored, and an empty table
-    gives no rows.
+    row is that document; where several texts of the group have that id, one of
+    them).  Words lie between ASCII white space; A-Z count as a-z.  A text with
+    fewer than ``shingle_words`` words is one shingle.  A null text and one
+    without words have an empty set and no links.  Repeated rows are all returned,
+    and kept together.  A null ``doc_id`` never names a group, unless all its rows
+    lack one; then one of their texts is kept.  Other columns are ignored, and an
+    empty table gives no rows.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    texts = docs.select("doc_id", _row_key().alias("row_key"), F.col("text").cast("string").alias("text"))
     sketched = written(texts.mapInArrow(
         functools.partial(_sketch, shingle_words=shingle_words),
-        f"doc_id {id_type}, n_shingles long, node long, bands array<long>"), "near_duplicate_sketches")
-    classes = sketched.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    circles = written(_circles(sketched.join(classes, ["node", "doc_id"], "left_semi")), "near_duplicate_circles")
-
-    members = circles.select("node").distinct().join(classes, "node").select("doc_id")
-    sets = written(texts.join(members.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(
+        f"doc_id {id_type}, row_key long, n_shingles long, node long, bands array<long>"), "near_duplicate_sketches")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("first")
+    classes = (sketched.where("n_shingles > 0").groupBy("node").agg(first)
+               .select("node", "first", F.col("first.row_key").alias("row_key")))
+    representatives = (sketched.join(classes.select("node", "row_key"), ["node", "row_key"], "left_semi")
+                       .dropDuplicates(["node", "row_key"]))
+    circles = written(_circles(representatives), "near_duplicate_circles")
+
+    members = circles.select("node").distinct().join(classes, "node").select("row_key")
+    chosen = texts.join(members.hint("shuffle_hash"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    sets = written(chosen.mapInArrow(
         functools.partial(_sets, shingle_words=shingle_words), "node long, shingles binary"), "near_duplicate_sets")
 
     def link(block: pa.Table) -> pa.Table:
@@ -188,12 +200,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         groups = connected_components(links.unionByName(more), "a", "b")
 
     named = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    found = named.join(least, "component").select("node", "component_id")
-    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return (sketched.select("doc_id", "n_shingles", "node").join(found, "node", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    least = named.groupBy("component").agg(F.min("first").alias("least"))
+    found = named.join(least, "component").select("node", "least")
+    empty = F.col("n_shingles") == 0
+    return (sketched.select("doc_id", "row_key", "n_shingles", "node").join(found, "node", "left")
+            .select("doc_id", "n_shingles", F.when(empty, F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("component_id"),
+                    (empty | (F.col("row_key") == F.col("least.row_key"))).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
