@@ -126,6 +126,13 @@ def test_near_duplicates_of_texts_without_an_id(spark):
     assert len({r.n_shingles for r in got if r.kept and r.component_id is None}) == 1
 
 
+def test_dropping_near_duplicates_spares_other_texts_of_the_same_id(spark):
+    words, other = _text(random.Random(5), 100), _text(random.Random(6), 100)
+    rows = [(1, words), (2, words + " end"), (2, other), (None, "start " + words)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, words), (2, other)]
+
+
 def test_near_duplicates_of_nothing(no_docs, docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
     assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns

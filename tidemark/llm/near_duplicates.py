@@ -170,6 +170,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     lack one; then one of their texts is kept.  Other columns are ignored, and an
     empty table gives no rows.
     """
+    return _grouped(docs, shingle_words, percent).drop("row_key")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The columns of ``near_duplicate_groups`` and each row's ``row_key``."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", _row_key().alias("row_key"), F.col("text").cast("string").alias("text"))
     sketched = written(texts.mapInArrow(
@@ -204,14 +209,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     found = named.join(least, "component").select("node", "least")
     empty = F.col("n_shingles") == 0
     return (sketched.select("doc_id", "row_key", "n_shingles", "node").join(found, "node", "left")
-            .select("doc_id", "n_shingles", F.when(empty, F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("component_id"),
+            .select("doc_id", "row_key", "n_shingles", F.when(empty, F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("component_id"),
                     (empty | (F.col("row_key") == F.col("least.row_key"))).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the least of its group, and those without one."""
-    dropped = near_duplicate_groups(docs, shingle_words, percent).where("not kept").select("doc_id")
-    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that stay: one text of each group, and texts without words.
+
+    Rows go by ``doc_id`` and text together, so another text under the same id stays.
+    """
+    dropped = _grouped(docs, shingle_words, percent).where("not kept").select(F.col("row_key").alias("__row_key"))
+    return (docs.withColumn("__row_key", _row_key())
+            .join(dropped.hint("shuffle_hash"), "__row_key", "left_anti").select(*docs.columns))
 
 
 def near_duplicates_job(spark, source_dir: str) -> DataFrame:
