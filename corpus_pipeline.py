@@ -21,8 +21,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
     model = languages.learn_languages(docs)
     if not model.names:
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
-    found = languages.identify_languages(docs, model)
-    return found.where(found.lang_pred != languages.UNDETERMINED).select(*docs.columns)
+    # names of its own keep the documents' columns apart from those added here
+    own = docs.toDF(*[c if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)])
+    found = languages.identify_languages(own, model)
+    return found.where(found.lang_pred != languages.UNDETERMINED).select(*own.columns).toDF(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -266,6 +266,13 @@ def test_language_stage_drops_only_texts_without_letters(spark, lang):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 5, 6]
 
 
+def test_language_stage_returns_the_documents_own_columns(spark):
+    rows = [(7, "some words", "en", "own", ["x"], "mine")]
+    docs = spark.createDataFrame(rows, "score long, text string, lang string, source string, languages array<string>, lang_pred string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == rows
+
+
 def test_quality(spark):
     draw = random.Random(3)
     good = [(i, _text(draw, 40).capitalize() + ".") for i in range(0, 200, 2)]
