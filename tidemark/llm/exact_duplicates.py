@@ -1,4 +1,6 @@
-"""Groups of identical texts, found with an extendible-hash index on shared files.
+"""Groups of identical texts, found by grouping on hash and text.
+
+An extendible-hash directory lays the groups out in files; it does not decide them.
 
 1. Each distinct text becomes one index entry under a 64-bit key of its bytes.
    Entries form while rows are still where they were read, so a group of copies
