@@ -8,7 +8,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.fingerprints import PARAGRAPH, edited_span, likeness, text_tree
+from tidemark.llm.fingerprints import edited_span, likeness, text_tree
+
+PARAGRAPH = r"(?s)[^\n.!?;:,|、。！-？]{1,60}.?[ \n]?|."
 
 
 def _compare(spark, pairs):
