@@ -7,11 +7,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans.sync import (compact_ledger, ledger_sync, record_in_ledger, replace_with_compacted,
+from tidemark.plans.sync import (compact_ledger, compact_ledger_parts, ledger_sync, record_in_ledger, replace_with_compacted,
                                  sync_dumps_to_sheet, sync_to_sheet)
 from tidemark.schemas import AUDIT_SHEET, KEY_LEDGER, SHEET_COLUMNS
+from tidemark.sources.commits import current_folders
 from tidemark.sources.dumps import dump_rows, rejected_lines
-from tidemark.sources.sheet import read_sheet, sheet_keys
+from tidemark.sources.sheet import append_rows, commits_folder, read_sheet, sheet_keys
 from tidemark.sources.versioned import read_current, write_next
 
 
@@ -74,7 +75,7 @@ def test_ledger_sync_and_restart(spark, tmp_path):
     got, _ = ledger_sync(spark, _batch(spark, ["a", "b", "c", "d", "d"]), dest, ledger,
                          str(tmp_path / "run1"), "r1")
     assert _keys(got) == ["b", "d", "d"]
-    recorded = spark.read.parquet(ledger).where("run_id = 'r1'")
+    recorded = read_sheet(spark, ledger, KEY_LEDGER).where("run_id = 'r1'")
     assert sorted(r[0] for r in recorded.select("processed_key").collect()) == ["a", "b", "d"]  # a was in the sheet only
     again, _ = ledger_sync(spark, _batch(spark, ["a", "b", "c", "d"]), dest, ledger,
                            str(tmp_path / "run2"), "r2")
@@ -99,10 +100,44 @@ def test_ledger_compaction_replaces_atomically(spark, tmp_path):
     again = replace_with_compacted(spark, read_current(spark, root, KEY_LEDGER), root)
     assert {tuple(r) for r in again.collect()} == {tuple(r) for r in out.values()}
     record_in_ledger(spark, spark.createDataFrame([("k9",)], "sheet_key string"), root, "r3")
-    last = replace_with_compacted(spark, read_current(spark, root, KEY_LEDGER), root)
+    last = replace_with_compacted(spark, read_sheet(spark, root, KEY_LEDGER), root)
     assert {r["processed_key"]: r["runs"] for r in last.collect()} == {"k1": 2, "K1": 1, "k9": 1}
 
 
+def test_ledger_parts_change_only_where_rows_repeat(spark, tmp_path):
+    root = str(tmp_path / "ledger")
+    rows = [(f"k{i}" + " \t" * (i % 2), f"2025-09-0{1 + i % 3} 00:00:00", f"r{i % 2}") for i in range(300)] * 2 + [(" ", "2025-09-01 00:00:00", "r")]
+    (spark.createDataFrame(rows, "processed_key string, at string, run_id string")
+     .select("processed_key", F.col("at").cast("timestamp_ntz").alias("processed_at"), "run_id").write.parquet(root))
+    want = sorted(map(tuple, compact_ledger(read_sheet(spark, root, KEY_LEDGER)).collect()))
+
+    def parts():
+        return current_folders(spark, commits_folder(spark, root))
+
+    assert sorted(map(tuple, compact_ledger_parts(spark, root).collect())) == want and len(want) == 300
+    first = parts()
+    assert read_sheet(spark, root, KEY_LEDGER).count() == 300
+    record_in_ledger(spark, spark.createDataFrame([("new",)], "sheet_key string"), root, "r9")
+    assert compact_ledger_parts(spark, root).count() == 301
+    assert {p for p, folders in parts().items() if folders != first[p]} == {p for p, f in parts().items() if len(f) == 2}
+    for _ in range(2):  # the same key of one run, recorded at three times
+        record_in_ledger(spark, spark.createDataFrame([("new",)], "sheet_key string"), root, "r9")
+    assert compact_ledger_parts(spark, root).where("processed_key = 'new' and runs = 1").count() == 1
+    changed = [p for p, folders in parts().items() if folders != first[p]]
+    assert len(changed) == 1 and len(parts()[changed[0]]) == 1
+
+
+def test_readers_never_see_part_of_an_append(spark, tmp_path):
+    dest = str(tmp_path / "dest")
+    _sheet(spark, dest, ["a"])
+    append_rows(_batch(spark, ["b"]), dest)
+    # A write that broke off before its commit leaves files behind.
+    _batch(spark, ["half"]).write.parquet(f"{commits_folder(spark, dest)}/batches/broken")
+    assert _keys(read_sheet(spark, dest)) == ["a", "b"]
+    append_rows(_batch(spark, ["half", "c"]), dest)
+    assert _keys(read_sheet(spark, dest)) == ["a", "b", "c", "half"]
+
+
 DUMP = [
     " call_id | actual_skill | conversation_id",
     "---------+--------------+-----------------",

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import strip_whitespace
 from tidemark.plans.call_stats import enforce_checks, voice_source_checks_job
-from tidemark.plans.sync import KEY, ledger_sync, replace_with_compacted
+from tidemark.plans.sync import KEY, ledger_sync, compact_ledger_parts
 from tidemark.plans.voice import routing_audit_job
-from tidemark.schemas import KEY_LEDGER
-from tidemark.sources.sheet import read_sheet
 
 
 def nightly_audit_run(spark: SparkSession, source_dir: str, destination: str, ledger: str, run_dir: str,
@@ -28,7 +26,7 @@ def nightly_audit_run(spark: SparkSession, source_dir: str, destination: str, le
     checks = enforce_checks(voice_source_checks_job(spark, source_dir), fail_on=limits)
     checks.write.mode("errorifexists").parquet(f"{run_dir.rstrip('/')}/source_checks")
     appended, _ = ledger_sync(spark, routing_audit_job(spark, source_dir), destination, ledger, run_dir, run_id, run_time)
-    keys = replace_with_compacted(spark, read_sheet(spark, ledger, KEY_LEDGER), ledger)
+    keys = compact_ledger_parts(spark, ledger)
     per_key = (appended.groupBy(strip_whitespace(F.col(KEY)).alias("processed_key"))
                .agg(F.count(F.lit(1)).alias("appended_rows")))
     return (keys.join(per_key, "processed_key", "left")

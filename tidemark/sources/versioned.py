@@ -12,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, root: str):
+def file_system(spark: SparkSession, root: str):
+    """The file system of ``root``, its path there, and the JVM."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, path, jvm = _fs(spark, root)
+    fs, path, jvm = file_system(spark, root)
     if not fs.exists(path):
         return []
     found = []
@@ -33,7 +34,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def _all_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, path, _ = _fs(spark, root)
+    fs, path, _ = file_system(spark, root)
     if not fs.exists(path):
         return []
     return sorted(int(s.getPath().getName()[2:]) for s in fs.listStatus(path)

@@ -1,12 +1,10 @@
 """Incremental feed: summarised voice conversations streamed once each to an outbox.
 
-Files of the conversation table are read as a stream.  Each micro-batch goes to
-a folder of its own in the outbox, without the conversations that earlier ones
-hold.  Only rows created in the batch's own span of time are looked up for that,
-so the check stays small while files may land in any order, however late.
-
-A batch counts once Spark has marked its folder complete.  After a restart the
-last batch may come again; if its folder is complete, it is left as it is.
+Files of the conversation table are read as a stream.  The outbox is split by day
+of creation.  A micro-batch opens only the days of its own rows, leaves out the
+conversations they hold already, and adds the rest in one commit.  So files may land
+in any order, however late, and a batch that broke off or comes again after a
+restart repeats nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.plans.voice import feed_layout, summarised_voice
 from tidemark.schemas import SUPPORT_CONVERSATION
 from tidemark.session import run_folder
-from tidemark.sources.versioned import committed_versions, version_path
+from tidemark.sources.commits import commit_rows, read_committed
 
 FEED_DDL = ("conversation_id string, conversation_url string, csat string, deflected string, summary string, "
             "created_at_utc timestamp_ntz, created_at_est string, tags string, metadata string")
@@ -29,25 +27,18 @@ def table_glob(source_dir: str, name: str) -> str:
 
 
 def read_outbox(spark: SparkSession, outbox: str) -> DataFrame | None:
-    """The feed so far, from all complete batches; None before the first."""
-    folders = [version_path(outbox, v) for v in committed_versions(spark, outbox)]
-    return spark.read.schema(FEED_DDL).parquet(*folders) if folders else None
+    """The feed so far; None before the first batch."""
+    return read_committed(spark, outbox, FEED_DDL)
 
 
-def _write_batch(batch: DataFrame, number: int, outbox: str) -> None:
-    spark, version = batch.sparkSession, number + 1
-    done = committed_versions(spark, outbox)
-    if version in done:
-        return
-    rows = feed_layout(summarised_voice(batch).dropDuplicates(["conversation_id"]))
-    earlier = read_outbox(spark, outbox)
+def _add_batch(batch: DataFrame, outbox: str) -> None:
+    day = F.coalesce(F.to_date("created_at_utc").cast("string"), F.lit("undated"))
+    rows = feed_layout(summarised_voice(batch).dropDuplicates(["conversation_id"])).withColumn("day", day)
+    days = [r["day"] for r in rows.select("day").distinct().collect()]
+    earlier = read_committed(batch.sparkSession, outbox, FEED_DDL, days)
     if earlier is not None:
-        span = rows.agg(F.min("created_at_utc"), F.max("created_at_utc"), F.count_if(F.col("created_at_utc").isNull())).first()
-        created = F.col("created_at_utc")
-        same_time = created.isNull() if span[0] is None else created.between(F.lit(span[0]), F.lit(span[1])) | (
-            created.isNull() & F.lit(span[2] > 0))
-        rows = rows.join(earlier.where(same_time).select("conversation_id"), "conversation_id", "left_anti").select(*rows.columns)
-    rows.write.mode("append").parquet(version_path(outbox, version))
+        rows = rows.join(earlier.select("conversation_id"), "conversation_id", "left_anti").select(*rows.columns)
+    commit_rows(rows, outbox, part="day")
 
 
 def run_incremental_feed(spark: SparkSession, source_path: str, outbox: str, checkpoint: str,
@@ -57,7 +48,7 @@ def run_incremental_feed(spark: SparkSession, source_path: str, outbox: str, che
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (reader.parquet(source_path).writeStream
-             .foreachBatch(lambda batch, number: _write_batch(batch, number, outbox))
+             .foreachBatch(lambda batch, number: _add_batch(batch, outbox))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -66,4 +57,5 @@ def incremental_feed_job(spark: SparkSession, source_dir: str, work_dir: str | N
     work = work_dir or run_folder(spark, "incremental_feed")
     run_incremental_feed(spark, table_glob(source_dir, "support_conversation"),
                          f"{work}/outbox", f"{work}/checkpoint")
-    return read_outbox(spark, f"{work}/outbox")
+    rows = read_outbox(spark, f"{work}/outbox")
+    return spark.createDataFrame([], FEED_DDL) if rows is None else rows
