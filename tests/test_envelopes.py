@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans.envelopes import (envelope_field_check, envelope_notices, envelope_quarantine,
@@ -144,6 +145,30 @@ def test_history_merge_is_idempotent(spark, tmp_path):
     assert strip(read_history(spark, other).collect()) == strip(read_history(spark, root).collect())
 
 
+def test_history_merge_rewrites_only_its_months(spark, tmp_path, monkeypatch):
+    from tidemark.sources import commits
+
+    root = str(tmp_path / "history")
+    first = spark.createDataFrame([(1, "a.json", _body([N1, {**N2, "date": "2025-08-01"}, {**N3, "date": "July"}]))], ENVELOPES)
+    second = spark.createDataFrame([(2, "b.json", _body([N1], scraped="2025-10-09T10:00:00"))], ENVELOPES)
+    merge_batch(spark, first, root)
+    before, rows = commits.current_folders(spark, root), sorted(map(str, read_history(spark, root).collect()))
+    assert sorted(before) == ["2025-07", "2025-08", "undated"]
+
+    def fail(*args):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(commits, "_put", fail)
+        with pytest.raises(OSError):
+            merge_batch(spark, second, root)
+    assert sorted(map(str, read_history(spark, root).collect())) == rows
+    merge_batch(spark, second, root)
+    after = commits.current_folders(spark, root)
+    assert [month for month in after if after[month] != before[month]] == ["2025-07"]
+    assert {r["company"]: r["files"] for r in read_history(spark, root).collect()} == {"Birch Inc": 2, "Cedar Ltd": 1, "Delta": 1}
+
+
 def test_company_groups_follow_chains(spark):
     rows = [("A", "T1"), ("B", "T1"), ("B", "T2"), ("C", "T2"), ("D", "T3"), ("E", ""), ("F", None),
             ("", "T3"), ("C", "T4"), ("G", "T4")]

@@ -2,13 +2,11 @@
 
 History store
 -------------
-A versioned folder (see ``tidemark.sources.versioned``).  Version ``v=<n>``
-holds ``sightings`` (the (notice, envelope) pairs first merged in that
-version) and ``history`` (the full table after it).  ``history`` is written
-last, and its ``_SUCCESS`` marker commits the version: a failed merge leaves
-an uncommitted folder that readers skip, so a restart never sees a partial
-merge.  Sightings make re-merging idempotent: an envelope already merged adds
-no new pairs, so counts never double.
+A row for each distinct notice: when it was first and last seen, and the saved
+files that hold it, by ``envelope_id``.  Rows are split by the month of the notice's date, and a
+merge reads and rewrites only the months that its files speak of, in one commit (see
+``tidemark.sources.commits``).  A failed merge leaves the old rows in place.  The ids
+make merging idempotent: a file that comes again changes nothing.
 
 Company groups
 --------------
@@ -28,55 +26,27 @@ from tidemark.plans.envelopes import envelope_notices, envelope_quarantine, pars
 from tidemark.plans.pages import capture_outcomes, parsed_once, run_envelopes, write_envelopes
 from tidemark.schemas import NOTICE_FIELDS, NOTICE_STRUCT
 from tidemark.session import run_folder
+from tidemark.sources.commits import commit_rows, read_committed
 from tidemark.sources.files import read_envelope_files
 from tidemark.sources.tables import read_table
 from tidemark.sources.versioned import version_path, write_next
 
 IDENTITY = NOTICE_FIELDS
-_HISTORY_DDL = ", ".join(f"{f} string" for f in IDENTITY) + \
-    ", first_seen timestamp_ntz, last_seen timestamp_ntz, files bigint"
-_SIGHTING_DDL = ", ".join(f"{f} string" for f in IDENTITY) + \
-    ", envelope_id bigint, seen_at timestamp_ntz"
+_STORED_DDL = ", ".join(f"{f} string" for f in IDENTITY) + \
+    ", first_seen timestamp_ntz, last_seen timestamp_ntz, envelope_ids array<bigint>"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def _versions(spark: SparkSession, root: str) -> tuple[list[int], list[int]]:
-    """(all version numbers, committed version numbers) under ``root``."""
-    fs, p, jvm = _fs(spark, root)
-    if not fs.exists(p):
-        return [], []
-    every, done = [], []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            v = int(name[2:])
-            every.append(v)
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "history/_SUCCESS")):
-                done.append(v)
-    return sorted(every), sorted(done)
-
-
-def _vdir(root: str, v: int) -> str:
-    return f"{root.rstrip('/')}/v={v:08d}"
+def _month():
+    """The part that a notice belongs to; dates that aren't ``yyyy-MM-dd`` share one."""
+    return F.when(F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.substring("date", 1, 7)).otherwise("undated")
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame | None:
-    _, done = _versions(spark, root)
-    if not done:
+    """The history at ``root``, one row per notice; None before the first merge."""
+    stored = read_committed(spark, root, _STORED_DDL)
+    if stored is None:
         return None
-    return spark.read.schema(_HISTORY_DDL).parquet(f"{_vdir(root, done[-1])}/history")
-
-
-def _read_sightings(spark: SparkSession, root: str) -> DataFrame | None:
-    _, done = _versions(spark, root)
-    if not done:
-        return None
-    return spark.read.schema(_SIGHTING_DDL).parquet(*[f"{_vdir(root, v)}/sightings" for v in done])
+    return stored.select(*IDENTITY, "first_seen", "last_seen", F.size("envelope_ids").cast("long").alias("files"))
 
 
 def envelope_sightings(envelopes: DataFrame, mark: list[str] | None = None) -> DataFrame:
@@ -94,40 +64,23 @@ def envelope_sightings(envelopes: DataFrame, mark: list[str] | None = None) -> D
             .dropDuplicates([*IDENTITY, *ids]))
 
 
-def _same_identity(a: DataFrame, b: DataFrame):
-    return [a[f].eqNullSafe(b[f]) for f in IDENTITY]
-
-
 def merge_batch(spark: SparkSession, envelopes: DataFrame, root: str) -> DataFrame:
-    """Upsert one batch of envelopes into the history store; returns the committed history."""
-    old_sightings = _read_sightings(spark, root)
-    batch = envelope_sightings(envelopes)
-    new = batch if old_sightings is None else batch.join(
-        old_sightings, _same_identity(batch, old_sightings)
-        + [batch["envelope_id"] == old_sightings["envelope_id"]], "left_anti")
-    every, _ = _versions(spark, root)
-    v = (every[-1] + 1) if every else 1
-    vdir = _vdir(root, v)
-    new.write.mode("errorifexists").parquet(f"{vdir}/sightings")
-    new = spark.read.schema(_SIGHTING_DDL).parquet(f"{vdir}/sightings")
-
-    delta = new.groupBy(*IDENTITY).agg(F.min("seen_at").alias("d_first"),
-                                       F.max("seen_at").alias("d_last"),
-                                       F.count_distinct("envelope_id").alias("d_files"))
-    old = read_history(spark, root)
-    if old is None:
-        merged = delta.select(*IDENTITY, F.col("d_first").alias("first_seen"),
-                              F.col("d_last").alias("last_seen"), F.col("d_files").alias("files"))
-    else:
-        j = old.join(delta, _same_identity(old, delta), "full_outer")
-        merged = j.select(
-            *[F.coalesce(old[f], delta[f]).alias(f) for f in IDENTITY],
-            F.least(old["first_seen"], delta["d_first"]).alias("first_seen"),
-            F.greatest(old["last_seen"], delta["d_last"]).alias("last_seen"),
-            (F.coalesce(old["files"], F.lit(0)) + F.coalesce(delta["d_files"], F.lit(0)))
-            .cast("long").alias("files"))
-    merged.write.mode("errorifexists").parquet(f"{vdir}/history")
-    return spark.read.schema(_HISTORY_DDL).parquet(f"{vdir}/history")
+    """Upsert one batch of envelopes into the history at ``root``; returns the whole history."""
+    batch = (envelope_sightings(envelopes).groupBy(*IDENTITY)
+             .agg(F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"),
+                  F.collect_set("envelope_id").alias("envelope_ids"))
+             .withColumn("month", _month()))
+    months = [r["month"] for r in batch.select("month").distinct().collect()]
+    stored = read_committed(spark, root, _STORED_DDL, months)
+    rows = batch if stored is None else batch.unionByName(stored.withColumn("month", _month()))
+    merged = (rows.groupBy(*IDENTITY, "month")
+              .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+                   F.array_distinct(F.flatten(F.collect_list("envelope_ids"))).alias("envelope_ids")))
+    commit_rows(merged, root, part="month", replace=months)
+    history = read_history(spark, root)
+    if history is None:
+        return spark.createDataFrame([], _STORED_DDL).withColumn("files", F.size("envelope_ids").cast("long")).drop("envelope_ids")
+    return history
 
 
 def notice_history_merge_job(spark: SparkSession, source_dir: str,
