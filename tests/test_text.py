@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.functions.metadata import metadata_columns
 from tidemark.functions.text import (action_type, collapse_whitespace, heading_date, issuer_company,
                                      issuer_ticker, ratio, strip_whitespace, valid_iso_date)
 
@@ -83,3 +84,18 @@ def test_valid_iso_date(spark):
     df = spark.createDataFrame([("2025-02-28",), ("2025-02-30",), ("JULY 4TH, 2025",), ("2025-2-3",)], "d string")
     got = [r[0] for r in df.select(valid_iso_date(F.col("d")).cast("string")).collect()]
     assert got == ["2025-02-28", None, None, None]
+
+
+@pytest.mark.parametrize("text,number,session", [
+    ('{"From": 1.50, "session_id": "1.50 is 1e3"}', "1.50", "1.50 is 1e3"),
+    ('{"From":1e3,"session_id":-0.10E+2}', "1e3", "-0.10E+2"),
+    ('{"From": 12345678901234567890123, "session_id": "a\\"2.0"}', "12345678901234567890123", 'a"2.0'),
+    ('{"From": "first", "session_id": null, "From": 2.0}', "2.0", None),
+    ('{"From": {"a": 1.5, "a": "2"}, "session_id": [1, 2.5]}', '{"a":1.5,"a":"2"}', "[1,2.5]"),
+    ('{"From": 1.50', None, None), ("", None, None), (None, None, None),
+    ('{"session_id": "' + "x 1.0 " * 5000 + '"}', None, "x 1.0 " * 5000),
+    ("{" + ", ".join(f'"k{i}": {i}.0' for i in range(5000)) + ', "From": 7.10}', "7.10", None),
+])
+def test_metadata_values_as_written(spark, text, number, session):
+    row = metadata_columns(spark.createDataFrame([(text,)], "metadata string")).first()
+    assert (row["from_number"], row["session_id"]) == (number, session)

@@ -14,28 +14,36 @@ METADATA_KEYS = [("From", "from_number"), ("session_id", "session_id"),
 _SCHEMA = T.StructType([T.StructField(k, T.StringType(), True) for k, _ in METADATA_KEYS])
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: The next number outside strings, after all that comes before it.
+_NUMBER = r"""\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)"""
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one valid JSON object and nothing else; False for NULL.
 
-    The reader behind the other JSON functions also takes single quotes, raw line
-    breaks in strings and text after the object.  As the only element of an array,
-    checked by the strict parser, such text fails.  An object that repeats a key
-    is not valid either.
+    The lenient readers also take single quotes, raw line breaks in strings and text
+    after the object.  As the only element of an array, read strictly, such text
+    fails.  An object may repeat a key; the last value counts.
     """
-    alone = F.concat(F.lit("["), text, F.lit("]"))
-    return (F.json_object_keys(text).isNotNull() & F.try_parse_json(alone).isNotNull()
-            & F.coalesce(F.json_array_length(alone) == 1, F.lit(False)))
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _STRICT)
+    return F.json_object_keys(text).isNotNull() & F.coalesce(F.size(alone) == 1, F.lit(False))
 
 
 def parse_metadata(text: Column, keys=METADATA_KEYS) -> Column:
     """Struct of the wanted keys as text.
 
-    String values are kept as they are, numbers and nested values come back as
-    their JSON text, and a missing key, JSON null or text that is not a valid
-    JSON object gives NULL fields.
+    String values are kept as they are, numbers come back as written (``1.50``,
+    ``1e3``), nested values as JSON text, and a missing key, JSON null or text that
+    is not a valid JSON object gives NULL fields.  Of a repeated key the last value
+    counts.
     """
     schema = T.StructType([T.StructField(k, T.StringType(), True) for k, _ in keys])
-    return F.when(is_json_object(text), F.from_json(text, schema))
+    parsed = F.from_json(text, schema)
+    # The parser rewrites fractions and exponents, but not once they are strings.
+    quoted = F.from_json(F.regexp_replace(text, F.lit(_NUMBER), F.lit('$1"$2"')), schema)
+    as_written = F.struct(*[F.when(parsed[k].rlike(r"^[\[{]"), parsed[k]).otherwise(quoted[k]).alias(k) for k, _ in keys])
+    return F.when(is_json_object(text), F.when(text.rlike(r"[0-9][.eE]"), as_written).otherwise(parsed))
 
 
 def metadata_columns(df, text_col: str = "metadata", keys=METADATA_KEYS):

@@ -79,9 +79,9 @@ def issuer_company(t: Column) -> Column:
 # Action type: (pattern on the lower-cased sentence, label); first match wins.
 ACTION_TYPE_RULES = [
     (r"consolidation", "Consolidation"),
-    (r"(?:stock\s+split|forward\s+split)", "Stock Split"),
+    (r"(?:stock|forward)\s+split", "Stock Split"),
     (r"merger", "Merger"),
-    (r"(?:spin-?off|spinoff)", "Spinoff"),
+    (r"spin-?off", "Spinoff"),
     (r"dividend", "Dividend"),
     (r"acquisition", "Acquisition"),
     (r"liquidation", "Liquidation"),
