@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from tidemark.functions.html_lists import extract_page
@@ -55,6 +57,17 @@ def test_page_facts():
     assert out["error"] is None
 
 
+def test_long_pages_take_time_in_proportion():
+    def seconds(count):
+        page = "<div>" + (H1 + "<p>x</p>") * count + "<ul>" * count + "<li>a</li>" + "</ul>" * count + "</div>"
+        start = time.process_time()
+        assert len(extract_page(page)["items"]) == count
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 40 * max(seconds(4_000), 0.01)
+
+
 def test_empty_and_deep_pages():
     assert extract_page(None)["items"] == [] and extract_page("")["h3_count"] == 0
     deep = H1 + "<ul><li>x" + "<div>" * 20000 + "deep" + "</div>" * 20000 + "</li></ul>"

@@ -13,11 +13,17 @@ For every ``h3`` in document order, its list is the first later sibling ``ul``
 or ``ol``; only when there is none, the first ``ul``/``ol`` inside the next
 ``lookahead`` sibling nodes (text nodes count but are skipped).  Every ``li``
 below that list is one item; its text is the concatenated descendant text,
-stripped.  All walks are iterative, so deep pages cannot overflow the stack.
+stripped.
+
+One pass numbers the elements and notes where the text of each begins and ends in
+the text of the page, so an element's text is a slice, and what lies below it is a
+range of numbers.  Deep pages and pages with thousands of headings take no longer
+than others of their length.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from html.parser import HTMLParser
 
 # The void elements of the HTML standard.
@@ -28,148 +34,104 @@ LIST_TAGS = ("ul", "ol")
 
 
 class Element:
-    __slots__ = ("name", "parent", "children", "index")
-
-    def __init__(self, name, parent):
-        self.name = name
-        self.parent = parent
-        self.children = []
-        self.index = 0
+    """``number`` to ``last`` are the numbers of the element and all below it, ``start`` to ``end`` its text.
 
+    ``children`` has None for each text node; ``lists`` are the places of lists in it.
+    """
+    __slots__ = ("name", "parent", "place", "number", "last", "start", "end", "children", "lists")
 
-class Text:
-    __slots__ = ("value", "visible", "parent", "index")
+    def __init__(self, name, parent, number, start):
+        self.name, self.parent, self.number, self.start = name, parent, number, start
+        self.last, self.end = number, start
+        self.place = len(parent.children) if parent else 0
+        self.children, self.lists = [], []
 
-    def __init__(self, value, visible, parent):
-        self.value = value
-        self.visible = visible
-        self.parent = parent
-        self.index = 0
 
+class Page(HTMLParser):
+    """The elements of a page in document order, and its visible text."""
 
-class _Builder(HTMLParser):
-    def __init__(self):
+    def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = Element("[document]", None)
-        self.stack = [self.root]
+        self.elements, self.parts, self.length = [], [], 0
         self.open_counts = {}
-        self.pending = []
-        self.pending_hidden = False
-
-    # -- text buffering -------------------------------------------------------
-    def _flush(self):
-        if not self.pending:
-            return
-        self._append(Text("".join(self.pending), not self.pending_hidden, self.stack[-1]))
-        self.pending = []
-
-    def _append(self, node):
+        self.in_text = self.hidden = False
+        self.stack = [Element("[document]", None, -1, 0)]
+        self.feed(html)
+        self.close()
+        while self.stack:
+            self._leave()
+        self.text = "".join(self.parts)
+
+    def _enter(self, tag) -> Element:
         parent = self.stack[-1]
-        node.index = len(parent.children)
-        parent.children.append(node)
+        element = Element(tag, parent, len(self.elements), self.length)
+        if tag in LIST_TAGS:
+            parent.lists.append(element.place)
+        parent.children.append(element)
+        self.elements.append(element)
+        self.in_text = False
+        return element
+
+    def _leave(self) -> Element:
+        element = self.stack.pop()
+        element.last, element.end = len(self.elements) - 1, self.length
+        return element
 
     # -- tokenizer callbacks --------------------------------------------------
     def handle_starttag(self, tag, attrs):
-        self._flush()
-        el = Element(tag, self.stack[-1])
-        self._append(el)
+        element = self._enter(tag)
         if tag not in VOID_ELEMENTS:
-            self.stack.append(el)
+            self.stack.append(element)
             self.open_counts[tag] = self.open_counts.get(tag, 0) + 1
 
     def handle_startendtag(self, tag, attrs):
-        self._flush()
-        self._append(Element(tag, self.stack[-1]))
+        self._enter(tag)
 
     def handle_endtag(self, tag):
-        self._flush()
+        self.in_text = False
         if not self.open_counts.get(tag):
             return
         while len(self.stack) > 1:
-            el = self.stack.pop()
-            self.open_counts[el.name] -= 1
-            if el.name == tag:
+            element = self._leave()
+            self.open_counts[element.name] -= 1
+            if element.name == tag:
                 break
 
     def handle_data(self, data):
         hidden = self.stack[-1].name in HIDDEN_TEXT_ELEMENTS
-        if self.pending and hidden != self.pending_hidden:
-            self._flush()
-        self.pending_hidden = hidden
-        self.pending.append(data)
+        if not self.in_text or hidden != self.hidden:
+            self.stack[-1].children.append(None)
+        self.in_text, self.hidden = True, hidden
+        if not hidden:
+            self.parts.append(data)
+            self.length += len(data)
 
     def _hidden_node(self, data):
-        self._flush()
-        self._append(Text(data, False, self.stack[-1]))
-
-    def handle_comment(self, data):
-        self._hidden_node(data)
-
-    def handle_decl(self, decl):
-        self._hidden_node(decl)
-
-    def handle_pi(self, data):
-        self._hidden_node(data)
-
-    def unknown_decl(self, data):
-        self._hidden_node(data)
-
-    def close(self):
-        super().close()
-        self._flush()
+        self.stack[-1].children.append(None)
+        self.in_text = False
 
+    handle_comment = handle_decl = handle_pi = unknown_decl = _hidden_node
 
-def build_tree(html: str) -> Element:
-    builder = _Builder()
-    builder.feed(html)
-    builder.close()
-    return builder.root
+    def text_of(self, element: Element) -> str:
+        return self.text[element.start:element.end].strip()
 
 
-# -- walks ----------------------------------------------------------------
+def below(element: Element, found: list[Element], numbers: list[int]) -> list[Element]:
+    """Those of ``found``, elements in document order with their ``numbers``, that lie below ``element``."""
+    return found[bisect_right(numbers, element.number):bisect_right(numbers, element.last)]
 
 
-def iter_descendants(node: Element):
-    """Descendants in document order (pre-order), without recursion."""
-    stack = list(reversed(node.children))
-    while stack:
-        cur = stack.pop()
-        yield cur
-        if isinstance(cur, Element) and cur.children:
-            stack.extend(reversed(cur.children))
-
-
-def text_of(node: Element, limit: int | None = None) -> str:
-    """Visible descendant text joined with no separator (first ``limit`` characters)."""
-    parts, size = [], 0
-    for d in iter_descendants(node):
-        if isinstance(d, Text) and d.visible:
-            parts.append(d.value)
-            size += len(d.value)
-            if limit is not None and size >= limit:
-                break
-    text = "".join(parts)
-    return text[:limit] if limit is not None else text
-
-
-def find_first(node: Element, names) -> Element | None:
-    for d in iter_descendants(node):
-        if isinstance(d, Element) and d.name in names:
-            return d
-    return None
-
-
-def list_after(heading: Element, lookahead: int = 10) -> Element | None:
+def list_after(heading: Element, lists: list[Element], numbers: list[int], lookahead: int = 10) -> Element | None:
     """The list a heading introduces, by the sibling rule and then the look-ahead rule."""
-    siblings = heading.parent.children
-    for sib in siblings[heading.index + 1:]:
-        if isinstance(sib, Element) and sib.name in LIST_TAGS:
-            return sib
-    for sib in siblings[heading.index + 1: heading.index + 1 + lookahead]:
-        if isinstance(sib, Element):
-            found = find_first(sib, LIST_TAGS)
-            if found is not None:
-                return found
+    parent, after = heading.parent, heading.place + 1
+    at = bisect_right(parent.lists, heading.place)
+    if at < len(parent.lists):
+        return parent.children[parent.lists[at]]
+    for sibling in parent.children[after:after + lookahead]:
+        if sibling is not None and sibling.last > sibling.number:
+            first = bisect_right(numbers, sibling.number)
+            if first < len(numbers) and numbers[first] <= sibling.last:
+                return lists[first]
     return None
 
 
@@ -190,36 +152,20 @@ def extract_page(html: str | None, heading_tag: str = "h3", lookahead: int = 10)
     if not html:
         return out
     try:
-        root = build_tree(html)
-        headings, lists, title = [], 0, None
-        for d in iter_descendants(root):
-            if isinstance(d, Element):
-                if d.name == heading_tag:
-                    headings.append(d)
-                elif d.name in LIST_TAGS:
-                    lists += 1
-                elif d.name == "title" and title is None:
-                    title = d
-        out["h3_count"] = len(headings)
-        out["list_count"] = lists
-        if title is not None:
-            out["title"] = text_of(title).strip() or None
-        items = []
-        texts = []
-        for pos, h in enumerate(headings):
-            heading_text = text_of(h).strip()
-            texts.append(heading_text)
-            found = list_after(h, lookahead)
-            if found is None:
-                continue
-            item_pos = 0
-            for d in iter_descendants(found):
-                if isinstance(d, Element) and d.name == "li":
-                    items.append((pos, item_pos, heading_text, text_of(d).strip()))
-                    item_pos += 1
-        out["headings"] = texts
-        out["items"] = items
-        out["preview"] = text_of(root, PREVIEW_CHARS)
+        page = Page(html)
+        lists = [e for e in page.elements if e.name in LIST_TAGS]
+        items = [e for e in page.elements if e.name == "li"]
+        list_numbers, item_numbers = [e.number for e in lists], [e.number for e in items]
+        headings = [e for e in page.elements if e.name == heading_tag]
+        title = next((e for e in page.elements if e.name == "title"), None)
+        out["h3_count"], out["list_count"] = len(headings), len(lists)
+        out["title"] = (page.text_of(title) or None) if title else None
+        out["headings"] = [page.text_of(h) for h in headings]
+        for pos, (heading, text) in enumerate(zip(headings, out["headings"])):
+            found = list_after(heading, lists, list_numbers, lookahead)
+            if found is not None:
+                out["items"] += [(pos, i, text, page.text_of(item)) for i, item in enumerate(below(found, items, item_numbers))]
+        out["preview"] = page.text[:PREVIEW_CHARS]
     except Exception as err:  # a broken page must not fail the job
         return {"title": None, "headings": [], "items": [], "h3_count": 0, "list_count": 0,
                 "preview": "", "error": f"{type(err).__name__}: {err}"}
