@@ -145,6 +145,24 @@ def test_history_merge_is_idempotent(spark, tmp_path):
     assert strip(read_history(spark, other).collect()) == strip(read_history(spark, root).collect())
 
 
+def test_counts_of_batches_add_up(spark, sf0001, tmp_path):
+    from tidemark.plans.notice_counts import count_batch, notice_leaders_job, stored_counts
+    from tidemark.plans.notice_stats import shares, top_values
+    from tidemark.sources.commits import current_folders
+    from tidemark.sources.tables import read_table
+
+    envelopes, root = read_table(spark, sf0001, "envelopes"), str(tmp_path / "counts")
+    for batch in range(4):  # each batch brings the files of the one before it again
+        count_batch(spark, envelopes.where(F.col("envelope_id") % 4 <= batch), root, most_folders=1)
+    notices = envelope_notices(envelopes)
+    assert shares(stored_counts(spark, root, "action_type")).collect() == action_type_share(notices).collect()
+    for field, want in (("company", top_companies(notices)), ("ratio", top_ratios(notices))):
+        assert top_values(stored_counts(spark, root, field), field, 10).collect() == want.collect()
+    assert all(len(folders) <= 2 for folders in current_folders(spark, root).values())
+    leaders = notice_leaders_job(spark, sf0001, root).collect()  # nothing is new
+    assert [(r["place"], r["value"], r["notices"]) for r in leaders if r["field"] == "company"] == list(map(tuple, top_companies(notices).collect()))
+
+
 def test_history_merge_rewrites_only_its_months(spark, tmp_path, monkeypatch):
     from tidemark.sources import commits
 

@@ -28,28 +28,36 @@ def _pct(part, whole):
     return F.round(exact, 1).cast("double")
 
 
-def action_type_share(notices: DataFrame) -> DataFrame:
-    counts = notices.groupBy("action_type").agg(F.count(F.lit(1)).alias("notices"))
+def _counts(notices: DataFrame, column: str) -> DataFrame:
+    return notices.groupBy(column).agg(F.count(F.lit(1)).alias("notices"))
+
+
+def shares(counts: DataFrame) -> DataFrame:
+    """Add ``pct``, the share of all notices, to counts per ``action_type``; commonest first."""
     # At most one row per distinct stored type: the total over that small result is cheap.
     total = F.sum("notices").over(Window.partitionBy())
     return (counts.withColumn("pct", _pct(F.col("notices"), total))
             .orderBy(F.col("notices").desc(), F.col("action_type").asc_nulls_first()))
 
 
-def _top(notices: DataFrame, column: str, k: int) -> DataFrame:
-    counts = (notices.where(F.col(column).isNotNull() & (F.col(column) != ""))
-              .groupBy(column).agg(F.count(F.lit(1)).alias("notices")))
-    top = counts.orderBy(F.col("notices").desc(), F.col(column).asc()).limit(k)
+def top_values(counts: DataFrame, column: str, k: int) -> DataFrame:
+    """The ``k`` commonest values of ``column`` with their ``place``; NULL and '' don't count."""
+    present = counts.where(F.col(column).isNotNull() & (F.col(column) != ""))
+    top = present.orderBy(F.col("notices").desc(), F.col(column).asc()).limit(k)
     place = F.row_number().over(Window.orderBy(F.col("notices").desc(), F.col(column).asc()))
     return top.select(place.cast("int").alias("place"), column, "notices")
 
 
+def action_type_share(notices: DataFrame) -> DataFrame:
+    return shares(_counts(notices, "action_type"))
+
+
 def top_companies(notices: DataFrame, k: int = TOP_K) -> DataFrame:
-    return _top(notices, "company", k)
+    return top_values(_counts(notices, "company"), "company", k)
 
 
 def top_ratios(notices: DataFrame, k: int = TOP_K) -> DataFrame:
-    return _top(notices, "ratio", k)
+    return top_values(_counts(notices, "ratio"), "ratio", k)
 
 
 def monthly_action_counts(notices: DataFrame) -> DataFrame:
