@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -229,6 +230,15 @@ def test_sharding(docs, no_docs, rows):
     assert sharding.shard_documents(no_docs, 5).count() == 0
 
 
+def test_shards_stay_even_over_several_levels(spark):
+    draw = random.Random(11)
+    texts = ["x" * draw.randint(1, 2000) + str(i) for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    got = sharding.shard_documents(docs, 5, groups_at_once=20)
+    loads = [r["bytes"] for r in got.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()]
+    assert len(loads) == 5 and sum(loads) == sum(map(len, texts)) and max(loads) - min(loads) < 50
+
+
 def test_differencing_beats_filling_the_emptiest():
     assert sorted(np.bincount(sharding.difference(np.array([8, 7, 6, 5, 4]), 2), [8, 7, 6, 5, 4])) == [14, 16]
     sizes = np.random.default_rng(1).integers(1, 10_000, 2000)

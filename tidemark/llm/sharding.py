@@ -5,9 +5,10 @@ itself in one shard and nothing in the others.  The two partial partitions with
 the largest spread are combined again and again, the fullest shard of one with
 the emptiest of the other, until one is left.
 
-It runs on two levels.  Each task differences the groups it holds into as many
-bundles as there are shards.  The bundles of all tasks, a few numbers per task,
-are then differenced in the same way.  A group too large to balance stays alone
+It runs on several levels.  Each task differences the groups it holds into as many
+bundles as there are shards.  The bundles of all tasks are differenced by tasks in the
+same way, until so few are left that the last differencing fits in one place, however
+large the table is.  A group too large to balance stays alone
 in its bundle, and then meets only what its shard has room for.
 """
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import read_corpus_table, written
 from tidemark.operators.sizing import broadcast_if_small
 
-#: Groups differenced at once in a task; more form further bundles.
+#: Groups differenced at once; more form further bundles.
 GROUPS_AT_ONCE = 100_000
 #: Rows of a shard numbered in one task.
 ROWS_AT_ONCE = 50_000
@@ -72,14 +73,34 @@ def difference(sizes: np.ndarray, shards: int) -> np.ndarray:
     return result
 
 
-def _bundle(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """Put the groups of a task into bundles; a bundle's number holds the task's."""
-    first = TaskContext.get().partitionId() << 32
-    for batch in _regrouped(batches, GROUPS_AT_ONCE):
-        bundles = first + difference(batch["bytes"].to_numpy(), shards)
-        first += shards
-        yield pa.RecordBatch.from_arrays([batch["text_key"], pa.array(bundles), batch["bytes"]],
-                                         names=["text_key", "bundle", "bytes"])
+def _bundle(batches: Iterator[pa.RecordBatch], shards: int, at_once: int) -> Iterator[pa.RecordBatch]:
+    """Put the groups of a task into sets of ``shards`` bundles; a bundle's number over ``shards`` is its set's."""
+    number = TaskContext.get().partitionId() << 24
+    for batch in _regrouped(batches, at_once):
+        bundles = number * shards + difference(batch["bytes"].to_numpy(), shards)
+        number += 1
+        yield pa.RecordBatch.from_arrays([batch["part"], pa.array(bundles), batch["bytes"]], names=["part", "bundle", "bytes"])
+
+
+def _shards_of_groups(groups: DataFrame, shards: int, at_once: int) -> DataFrame:
+    """``part`` and ``shard`` for each of ``groups`` (``part``, ``bytes``)."""
+    at_once = max(at_once, 4 * shards)  # so that every level has fewer bundles than the one before
+    bundle = functools.partial(_bundle, shards=shards, at_once=at_once)
+    levels = []
+    while True:
+        levels.append(written(groups.mapInArrow(bundle, "part long, bundle long, bytes long"), "sharding_bundles"))
+        groups = levels[-1].groupBy(F.col("bundle").alias("part")).agg(F.sum("bytes").alias("bytes"))
+        count = groups.count()
+        if count <= at_once:
+            break
+        # A set's bundles are equally large, so they balance best together.
+        groups = groups.repartition(math.ceil(count / at_once), F.floor(F.col("part") / shards)).sortWithinPartitions("part")
+    last = groups.orderBy("part").toPandas()
+    last["shard"] = difference(last.pop("bytes").to_numpy(), shards)
+    placed = groups.sparkSession.createDataFrame(last.astype("int64"), "part long, shard int")
+    for level in reversed(levels):
+        placed = level.join(broadcast_if_small(placed.withColumnRenamed("part", "bundle")), "bundle").select("part", "shard")
+    return placed
 
 
 def _regrouped(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -94,7 +115,7 @@ def _regrouped(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Reco
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
-def shard_documents(docs: DataFrame, shards: int, row_bytes: int = 0) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int, row_bytes: int = 0, groups_at_once: int = GROUPS_AT_ONCE) -> DataFrame:
     """Assign ``docs`` (``doc_id``, ``text``) to ``shards`` of nearly equal bytes, equal texts together.
 
     One row per input row: ``doc_id``, ``size`` (UTF-8 bytes of the text plus
@@ -110,13 +131,8 @@ def shard_documents(docs: DataFrame, shards: int, row_bytes: int = 0) -> DataFra
     rows = written(docs.select("doc_id", (F.octet_length(text) + row_bytes).cast("long").alias("size"),
                                F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_key")),
                    "sharding_rows")
-    groups = rows.groupBy("text_key").agg(F.sum("size").alias("bytes")).sortWithinPartitions("text_key")
-    bundled = written(groups.mapInArrow(functools.partial(_bundle, shards=shards),
-                                        "text_key long, bundle long, bytes long"), "sharding_bundles")
-    bundles = bundled.groupBy("bundle").agg(F.sum("bytes").alias("bytes")).orderBy("bundle").toPandas()
-    bundles["shard"] = difference(bundles.pop("bytes").to_numpy(), shards)
-    places = rows.sparkSession.createDataFrame(bundles.astype("int64"), "bundle long, shard int")
-    assigned = written(bundled.join(broadcast_if_small(places), "bundle").select("text_key", "shard"), "sharding_groups")
+    groups = rows.groupBy(F.col("text_key").alias("part")).agg(F.sum("size").alias("bytes")).sortWithinPartitions("part")
+    assigned = written(_shards_of_groups(groups, shards, groups_at_once).withColumnRenamed("part", "text_key"), "sharding_groups")
 
     parts = max(1, math.ceil(rows.count() / shards / ROWS_AT_ONCE))
     placed = rows.join(assigned, "text_key").withColumn(
