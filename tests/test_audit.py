@@ -10,7 +10,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tidemark.operators.asof import nearest_join
+from tidemark.operators.asof import busy_time_cuts, nearest_join
 from tidemark.plans.voice import (eastern_time_labels, first_queued_segments, nearest_call,
                                   recent_voice_feed, routing_audit, routing_audit_detail)
 from tidemark.schemas import CALL_LOG, CALL_SEGMENT, SKILL_MAP, SUPPORT_CONVERSATION
@@ -166,8 +166,8 @@ def _ms(t):
 
 @settings(max_examples=8, deadline=None)
 @given(seed=st.integers(0, 10_000), n_left=st.integers(1, 30), n_right=st.integers(0, 40),
-       bucket=st.sampled_from([1, 7, 60, 1440]))
-def test_nearest_join_matches_brute_force(spark, seed, n_left, n_right, bucket):
+       bucket=st.sampled_from([1, 7, 60, 1440]), busy=st.sampled_from([0, 3, None]))
+def test_nearest_join_matches_brute_force(spark, seed, n_left, n_right, bucket, busy):
     rnd = random.Random(seed)
     base = T(2025, 9, 12)
 
@@ -183,7 +183,9 @@ def test_nearest_join_matches_brute_force(spark, seed, n_left, n_right, bucket):
         .withColumn("day", F.to_date("lt"))
     rdf = spark.createDataFrame([Row(rid=i, k=k, rt=t) for i, k, t in rights], "rid int, k string, rt timestamp_ntz") \
         .withColumn("day", F.to_date("rt"))
-    got = nearest_join(ldf, rdf, ["k", "day"], "lt", "rt", "rid", ["rid"], bucket_minutes=bucket).collect()
+    times = ldf.select("k", "day", "lt").union(rdf.select("k", "day", "rt"))
+    cuts = None if busy is None else busy_time_cuts(times, ["k", "day"], "lt", busy, bucket)
+    got = nearest_join(ldf, rdf, ["k", "day"], "lt", "rt", "rid", ["rid"], bucket_minutes=bucket, cuts=cuts).collect()
     want = _brute_force(lefts, rights)
     assert len(got) == len(lefts)
     for r in got:
@@ -191,6 +193,22 @@ def test_nearest_join_matches_brute_force(spark, seed, n_left, n_right, bucket):
         assert (None if r["rid"] is None else (r["rid"], r["distance_ms"])) == w
 
 
+def test_busy_hours_are_cut_at_observed_times(spark, sf001):
+    from tidemark.plans.voice import pair_nearest_calls, pairing_cuts, voice_conversations
+    from tidemark.sources.tables import read_table
+
+    conv, log, seg = (read_table(spark, sf001, name) for name in ("support_conversation", "call_log", "call_segment"))
+    assert pairing_cuts(conv, log) is None  # no hour can be that busy
+    cuts = pairing_cuts(conv, log, busy_rows=2, share=1.0)
+    pieces = cuts.select("__number", F.size("__cuts").alias("cuts")).collect()
+    assert "Anonymous" in {r["__number"] for r in pieces} and max(r["cuts"] for r in pieces) >= 3
+    convs = voice_conversations(conv).select("conversation_id", "from_number", "created_at")
+    calls = first_queued_segments(log, seg)
+    whole, cut = (sorted(map(tuple, pair_nearest_calls(convs, calls, cuts=c).select("conversation_id", "call_id", "distance_ms").distinct()
+                             .collect())) for c in (None, cuts))
+    assert whole == cut
+
+
 def test_pairing_does_not_depend_on_partitioning(spark, sf001):
     from tidemark.plans.voice import pair_nearest_calls, voice_conversations
     from tidemark.sources.tables import read_table

@@ -16,24 +16,62 @@ number), both sides are unioned and ordered by time:
 
 Work is two sorts inside one shuffle plus a small summary; nothing grows with
 the square of a key's size.
+
+A bucket can still be busier than a task should be.  ``busy_time_cuts`` finds such buckets and
+cuts them at quantiles of the times observed there; the carries between buckets also
+connect the pieces.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timefmt import epoch_micros
+from tidemark.operators.sizing import broadcast_if_small
+from tidemark.session import run_folder
 
 _MIN_LONG = -(2 ** 63)
 _MAX_LONG = 2 ** 63 - 1
 
 KIND_CARRY, KIND_RIGHT, KIND_LEFT = -1, 0, 1
 
+#: Pieces that a busy time bucket is cut into, at most.
+PIECES = 256
+
+
+def _bucket(time: str, bucket_minutes: int) -> Column:
+    return F.floor(epoch_micros(F.col(time)) / F.lit(bucket_minutes * 60 * 1_000_000)).cast("long")
+
+
+def _ms(time: str) -> Column:
+    us = epoch_micros(F.col(time))
+    return ((us - F.pmod(us, F.lit(1000))) / F.lit(1000)).cast("long")
+
+
+def busy_time_cuts(times: DataFrame, keys: list[str], time: str, most_rows: float,
+                   bucket_minutes: int = 60) -> DataFrame | None:
+    """Where to cut the buckets that hold more than ``most_rows`` of ``times``: ``keys``, ``__whole`` and ``__cuts``.
+
+    ``times`` may be a sample of both sides of a join, as cuts only decide which task does what.
+    None stands for no busy bucket.  The cuts are written, for every use must see the same ones.
+    """
+    placed = times.select(*keys, _bucket(time, bucket_minutes).alias("__whole"), _ms(time).alias("__ms")).dropna()
+    busy = placed.groupBy(*keys, "__whole").count().where(F.col("count") > most_rows).drop("count")
+    if busy.isEmpty():
+        return None
+    quantiles = [i / PIECES for i in range(1, PIECES)]
+    cuts = (placed.join(broadcast_if_small(busy), [*keys, "__whole"]).groupBy(*keys, "__whole")
+            .agg(F.array_distinct(F.percentile_approx("__ms", quantiles)).alias("__cuts")))
+    path = run_folder(times.sparkSession, "time_cuts")
+    cuts.write.parquet(path)
+    return times.sparkSession.read.schema(cuts.schema).parquet(path)
+
 
 def nearest_join(left: DataFrame, right: DataFrame, keys: list[str], left_time: str,
                  right_time: str, right_id: str, payload: list[str],
-                 bucket_minutes: int = 60, distance_col: str = "distance_ms") -> DataFrame:
+                 bucket_minutes: int = 60, distance_col: str = "distance_ms",
+                 cuts: DataFrame | None = None) -> DataFrame:
     """Attach to each ``left`` row the nearest ``right`` row with equal ``keys``.
 
     Distance is the absolute difference of the two times in whole milliseconds
@@ -41,17 +79,20 @@ def nearest_join(left: DataFrame, right: DataFrame, keys: list[str], left_time:
     (full precision), then to the lower ``right_id``.  Left rows with a NULL key
     or no candidate keep NULL payload and distance.  ``payload`` names right
     columns to carry (``right_time`` and ``right_id`` may be among them); they
-    must not clash with left column names.
+    must not clash with left column names.  ``cuts`` come from ``busy_time_cuts`` with the same
+    ``keys`` and ``bucket_minutes``.
     """
-    bucket_us = bucket_minutes * 60 * 1_000_000
     left_cols = left.columns
+    if cuts is not None:
+        cuts = broadcast_if_small(cuts)
 
-    def _bucket(ts):
-        return F.floor(epoch_micros(F.col(ts)) / F.lit(bucket_us)).cast("long")
-
-    def _ms(ts):
-        us = epoch_micros(F.col(ts))
-        return ((us - F.pmod(us, F.lit(1000))) / F.lit(1000)).cast("long")
+    def _placed(df, ts):
+        whole = _bucket(ts, bucket_minutes)
+        if cuts is None:
+            return df.withColumn("__bucket", whole)
+        piece = F.size(F.filter(F.coalesce("__cuts", F.array().cast("array<long>")), lambda cut: cut <= F.col("__at")))
+        return (df.withColumn("__whole", whole).withColumn("__at", _ms(ts)).join(cuts, [*keys, "__whole"], "left")
+                .withColumn("__bucket", F.col("__whole") * PIECES + piece))
 
     has_keys = F.lit(True)
     for k in keys:
@@ -59,9 +100,9 @@ def nearest_join(left: DataFrame, right: DataFrame, keys: list[str], left_time:
 
     pay = F.struct(*[F.col(c) for c in payload])
     us_r = epoch_micros(F.col(right_time))
-    r = (right.where(has_keys & F.col(right_time).isNotNull())
+    r = (_placed(right.where(has_keys & F.col(right_time).isNotNull()), right_time)
          .select(*[F.col(k) for k in keys],
-                 _bucket(right_time).alias("__bucket"),
+                 "__bucket",
                  _ms(right_time).alias("__ms"),
                  F.lit(KIND_RIGHT).alias("__kind"),
                  # Latest-at-or-before order: larger ms wins, then smaller micros and id.
@@ -73,8 +114,9 @@ def nearest_join(left: DataFrame, right: DataFrame, keys: list[str], left_time:
 
     lrow = F.struct(*[F.col(c) for c in left_cols])
     # Rows without a key meet no right row in any bucket, so theirs only spread them.
-    l_side = left.select(*[F.col(k) for k in keys],
-                         F.when(has_keys, _bucket(left_time)).otherwise(F.xxhash64(left_time)).alias("__bucket"),
+    l_side = _placed(left, left_time).select(
+                         *[F.col(k) for k in keys],
+                         F.when(has_keys, F.col("__bucket")).otherwise(F.xxhash64(left_time)).alias("__bucket"),
                          _ms(left_time).alias("__ms"),
                          F.lit(KIND_LEFT).alias("__kind"),
                          lrow.alias("__l"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.metadata import metadata_columns
 from tidemark.functions.timefmt import audit_style, feed_style
-from tidemark.operators.asof import nearest_join
+from tidemark.operators.asof import busy_time_cuts, nearest_join
 from tidemark.operators.sizing import broadcast_if_small
 from tidemark.sources.tables import read_table
 
@@ -38,6 +38,8 @@ FEED_WINDOW_MINUTES = 2880
 FEED_LIMIT = 1000
 # Time bucket that spreads one caller number's day over several tasks in the pairing.
 PAIRING_BUCKET_MINUTES = 60
+#: Conversations and calls of one number in an hour that a task takes at once.
+BUSY_HOUR_ROWS = 500_000
 
 
 def _ts(value: str):
@@ -178,7 +180,7 @@ def pairing_calls(call_log: DataFrame, call_segment: DataFrame, since: str = AUD
 
 
 def pair_nearest_calls(conversations: DataFrame, calls: DataFrame,
-                       bucket_minutes: int = PAIRING_BUCKET_MINUTES) -> DataFrame:
+                       bucket_minutes: int = PAIRING_BUCKET_MINUTES, cuts: DataFrame | None = None) -> DataFrame:
     """Attach to each conversation the nearest same-day call from its caller number.
 
     ``conversations`` needs ``from_number`` and ``created_at``; ``calls`` is the
@@ -186,6 +188,7 @@ def pair_nearest_calls(conversations: DataFrame, calls: DataFrame,
     days are calendar dates of the stored times (no zone shift), and ties go to
     the earlier call, then the lower call id.  Adds ``call_id``, ``call_ts``,
     ``actual_skill``, ``abandoned`` and ``distance_ms`` (NULL without a call).
+    ``cuts`` (see :func:`pairing_cuts`) spread a number's busiest hours over tasks.
     """
     left = (conversations
             .withColumn("__number", F.col("from_number"))
@@ -196,15 +199,32 @@ def pair_nearest_calls(conversations: DataFrame, calls: DataFrame,
     paired = nearest_join(left, right, keys=["__number", "__day"], left_time="created_at",
                           right_time="call_ts", right_id="call_id",
                           payload=["call_id", "call_ts", "actual_skill", "abandoned"],
-                          bucket_minutes=bucket_minutes)
+                          bucket_minutes=bucket_minutes, cuts=cuts)
     return paired.drop("__number", "__day")
 
 
+def pairing_cuts(conv: DataFrame, call_log: DataFrame, since: str = AUDIT_SINCE,
+                 busy_rows: int = BUSY_HOUR_ROWS, share: float = 0.01) -> DataFrame | None:
+    """Where to cut the hours in which one caller number has more than ``busy_rows`` conversations and calls.
+
+    A ``share`` of both tables tells; which rows pair with which doesn't depend on it.  Tables that
+    are too small for such an hour are not read.
+    """
+    if sum(t.limit(busy_rows + 1).count() for t in (conv, call_log)) <= busy_rows:
+        return None
+    conversations = filter_since(filter_channel(conv), "created_at", since).sample(share, seed=0)
+    times = (voice_conversations(conversations, since, ["created_at", "metadata"])
+             .select(F.col("from_number").alias("__number"), F.col("created_at").alias("at"))
+             .union(filter_transfers(filter_since(call_log, "call_ts", since)).sample(share, seed=0).select("caller_number", "call_ts")))
+    return busy_time_cuts(times.withColumn("__day", F.to_date("at")), ["__number", "__day"], "at",
+                          busy_rows * share, PAIRING_BUCKET_MINUTES)
+
+
 def nearest_call(conv: DataFrame, call_log: DataFrame, call_segment: DataFrame,
                  since: str = AUDIT_SINCE) -> DataFrame:
     convs = voice_conversations(conv, since, ["conversation_id", "created_at", "metadata"]) \
         .select("conversation_id", "from_number", "created_at")
-    paired = pair_nearest_calls(convs, pairing_calls(call_log, call_segment, since))
+    paired = pair_nearest_calls(convs, pairing_calls(call_log, call_segment, since), cuts=pairing_cuts(conv, call_log, since))
     return (paired.dropDuplicates(["conversation_id"])
             .select("conversation_id", "from_number", "created_at", "call_id", "call_ts",
                     "distance_ms"))
@@ -224,7 +244,7 @@ def routing_audit_detail(conv: DataFrame, call_log: DataFrame, call_segment: Dat
                          skill_map: DataFrame, since: str = AUDIT_SINCE) -> DataFrame:
     """Fifteen-column working layout: one row per voice conversation and expected skill."""
     convs = voice_conversations(conv, since).drop("metadata", "session_id")
-    paired = pair_nearest_calls(convs, pairing_calls(call_log, call_segment, since)) \
+    paired = pair_nearest_calls(convs, pairing_calls(call_log, call_segment, since), cuts=pairing_cuts(conv, call_log, since)) \
         .dropDuplicates(["conversation_id"])
     # The skill map holds no row twice; a department listed with two skills gives two rows.
     skills = broadcast_if_small(skill_map.select("department", "expected_skill"))
