@@ -156,6 +156,14 @@ def test_exact_duplicates(docs, no_docs, rows):
     assert exact_duplicates.exact_duplicate_groups(no_docs).count() == 0
 
 
+def test_exact_duplicates_with_ids_of_text_and_clashing_names(docs):
+    named = docs.select(F.concat(F.lit("id "), "doc_id").alias("doc_id"), "text", F.lit("own").alias("copy"), F.lit("own").alias("row"))
+    kept = exact_duplicates.drop_exact_duplicates(named)
+    assert kept.columns == named.columns and kept.where("copy = 'own' and row = 'own'").count() == kept.count()
+    texts = [r.text or "" for r in kept.collect()]
+    assert sorted(texts) == sorted({r.text or "" for r in named.collect()})
+
+
 def test_mixing_meets_targets(spark, docs, no_docs):
     weights = mixing.cycled_weights(docs, (5, 2, 1))
     assert {r.source: r.weight for r in weights.collect()} == {"s1": 5, "s2": 2, "s3": 1, "s4": 5, None: 2}
