@@ -117,6 +117,61 @@ def test_near_duplicates_equal_all_comparisons(docs, rows, monkeypatch, block_si
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def _family(count: int, changed: int, seed: int) -> list[tuple[int, str]]:
+    """Invented texts of 200 words that differ from one original in ``changed`` words each."""
+    draw = random.Random(seed)
+    base = _text(draw, 200).split()
+    texts = []
+    for i in range(count):
+        words = list(base)
+        for at in draw.sample(range(200), changed):
+            words[at] = f"own{i}at{at}"
+        texts.append((i, " ".join(words)))
+    return texts
+
+
+def test_near_duplicates_in_a_family_around_the_limit(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIZE", 6)
+    rows = _family(60, 9, 1)
+    # A few texts have a close relative, most likely in another block.
+    rows += [(100 + i, text + " end") for i, text in rows[:20]]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=4)
+    want = _components(rows, 4, 80)
+    assert 2 < len({w[2] for w in want}) < 75
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()) == Counter(want)
+
+
+def test_work_below_the_limit_grows_with_the_family(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIZE", 20)
+    compared = []
+    unconnected = near_duplicates._unconnected
+
+    def counted(*args):
+        found = unconnected(*args)
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_duplicates, "_unconnected", counted)
+    for count in (200, 400):
+        docs = spark.createDataFrame(_family(count, 9, 2), "doc_id long, text string")
+        assert near_duplicates.near_duplicate_groups(docs, shingle_words=4).where("kept").count() > count * 0.9
+    assert compared[1] <= 3 * max(compared[0], 100), compared
+
+
+@pytest.mark.parametrize("percent", [50, 80, 95])
+def test_linked_sets_share_a_rare_shingle(percent):
+    draw = np.random.default_rng(percent)
+    common = np.arange(0, 60, dtype=np.uint64)
+    times = draw.integers(2, 50, 60)
+    for _ in range(2000):
+        base = draw.permutation(100)[:draw.integers(1, 60)]
+        a, b = (np.unique(np.concatenate([base, draw.integers(100, 200, draw.integers(0, 12))])).astype(np.uint64) for _ in "ab")
+        if 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)):
+            small, large = sorted((a, b), key=len)
+            first, short = near_duplicates.rare_shingles(small, common, times, percent)
+            assert np.intersect1d(first[:short], near_duplicates.rare_shingles(large, common, times, percent)[0]).size
+
+
 def test_near_duplicates_of_texts_without_an_id(spark):
     words = _text(random.Random(5), 100)
     other = _text(random.Random(6), 100)

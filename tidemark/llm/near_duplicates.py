@@ -10,9 +10,12 @@
 3. Circles are dealt out in blocks of bounded size, the leader to each.  A task
    holds the full shingle sets of its block and finds the links that connect
    it; sets already connected are not compared again.
-4. Where a circle had several blocks that did not end up connected, every block
-   is also compared with the documents outside the circle's largest part, so
-   no link between blocks is lost.
+4. Where a circle had several blocks that did not end up connected, the documents
+   outside its largest part are also compared with every block, so no link between
+   blocks is lost.  If they are many, as among pages made from one template, the
+   circle is first cut into smaller ones that share a rare shingle (see
+   ``_by_rare_shingles``).  Texts that only share what all have in common then meet
+   nowhere, and the work grows with their number, not its square.
 5. The components of the links are the groups.
 
 No step compares or emits all pairs of a group of copies, and every link is
@@ -29,15 +32,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_128_digest
 
 from tidemark.llm.sketches import fast_similarity_sketches, mix, shingle_set
 from tidemark.llm.tables import read_corpus_table, written
 from tidemark.operators.components import connected_components
 
 BANDS, BAND_WIDTH = 40, 6
-#: Documents of a circle compared within one task.
+#: Sets of a circle compared within one task; a long one counts once for each ``SET_SHINGLES``.
 BLOCK_SIZE = 1000
+SET_SHINGLES = 4000
+#: A shingle is common in a circle if one set in so many of a block holds it.
+COMMON_IN = 50
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
@@ -56,7 +62,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[p
 
 
 def _set_keys(sets: list[np.ndarray]) -> pa.Array:
-    return pa.array(np.array([xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64))
+    """128 bits for each set, so that different sets don't share a key in a corpus of any size."""
+    return pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
 
 
 def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
@@ -109,47 +116,148 @@ def linked_sets(sets: list[np.ndarray], percent: int, parts: np.ndarray | None =
     return links
 
 
+def _block_sets(block: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(s.as_buffer(), np.uint64) for s in block["shingles"]]
+
+
 def _link_block(block: pa.Table, percent: int) -> pa.Table:
-    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in block["shingles"]]
-    parts = block["part"].to_numpy() if "part" in block.column_names else None
-    links = np.array(linked_sets(sets, percent, parts), np.int64).reshape(-1, 2)
-    nodes = block["node"].to_numpy()
-    return pa.table({"a": nodes[links[:, 0]], "b": nodes[links[:, 1]]})
+    parts = None
+    if "part" in block.column_names:
+        parts = block["part"].combine_chunks().dictionary_encode().indices.to_numpy()
+    links = np.array(linked_sets(_block_sets(block), percent, parts), np.int64).reshape(-1, 2)
+    return pa.table({"a": block["node"].take(pa.array(links[:, 0])), "b": block["node"].take(pa.array(links[:, 1]))})
 
 
 def _circles(representatives: DataFrame) -> DataFrame:
     """``leader`` and ``node`` for everyone who shares a bucket with others, in numbered blocks.
 
     A leader has a row for each of its circle's ``blocks``, any other node one row.
+    ``load`` is what a node counts in a block.
     """
-    banded = representatives.select("node", F.explode("bands").alias("bucket"))
+    banded = representatives.select("node", F.ceil(F.col("n_shingles") / SET_SHINGLES).alias("load"),
+                                    F.explode("bands").alias("bucket"))
     leaders = (banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                .where("leader < last").drop("last"))
-    circles = written(banded.join(leaders, "bucket").select("leader", "node").distinct(), "near_duplicate_circles")
-    large = (circles.groupBy("leader").count().where(F.col("count") > BLOCK_SIZE)
-             .select("leader", F.ceil(F.col("count") / BLOCK_SIZE).cast("int").alias("blocks")))
+    circles = written(banded.join(leaders, "bucket").select("leader", "node", "load").distinct(), "near_duplicate_circles")
+    large = circles.groupBy("leader").agg(_blocks(F.col("load")).alias("blocks")).where("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1))
     block = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
+        F.array(_dealt("blocks")))
     return (circles.join(large, "leader", "left").withColumn("blocks", blocks)
-            .select("leader", "node", "blocks", F.explode(block).alias("block")))
+            .select("leader", "node", "load", "blocks", F.explode(block).alias("block")))
 
 
-def _between_blocks(circles: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each block of a circle beside each block of those outside the circle's largest connected part."""
-    placed = (circles.join(groups.withColumnRenamed("component", "part"), "node", "left")
-              .withColumn("part", F.coalesce("part", "node")))
-    main = (placed.groupBy("leader", "part").count().groupBy("leader")
+def _blocks(load: Column) -> Column:
+    return F.ceil(F.sum(load) / BLOCK_SIZE).cast("int")
+
+
+def _dealt(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+
+
+def _with_outer(circles: DataFrame) -> DataFrame:
+    """Add ``outer``: whether a node lies outside the largest connected ``part`` of its circle."""
+    main = (circles.groupBy("leader", "part").count().groupBy("leader")
             .agg(F.max_by("part", F.struct("count", "part")).alias("main")))
-    placed = placed.join(main, "leader")
-    outer = placed.where("part != main").select("leader", "node", "part", "blocks").distinct()
-    sizes = outer.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_SIZE).cast("int").alias("others"))
-    inner = (placed.join(sizes, "leader")
-             .select("leader", "node", "part", "block", F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("other")))
-    outer = (outer.join(sizes, "leader")
-             .select("leader", "node", "part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-                     F.pmod(F.xxhash64("node"), F.col("others")).cast("int").alias("other")))
-    return inner.unionByName(outer).distinct()
+    return circles.join(main, "leader").withColumn("outer", F.col("part") != F.col("main")).drop("main")
+
+
+def _between_blocks(circles: DataFrame) -> DataFrame:
+    """Blocks of each circle beside blocks of those nodes of it that every missing link touches.
+
+    A missing link has an end that is ``outer`` and one that is ``short``; whichever are fewer do.
+    """
+    outer, short = F.when(F.col("outer"), F.col("load")), F.when(F.col("short"), F.col("load"))
+    sizes = (circles.groupBy("leader")
+             .agg(_blocks(F.col("load")).alias("blocks"), F.least(_blocks(outer), _blocks(short)).alias("others"),
+                  (F.sum(short) < F.sum(outer)).alias("by_short"), F.count(outer).alias("outers"), F.count(short).alias("shorts"))
+             .where("outers > 0 and shorts > 0").drop("outers", "shorts"))
+    sized = circles.join(sizes, "leader")
+    every = [F.explode(F.sequence(F.lit(0), F.col(n) - 1)) for n in ("blocks", "others")]
+    members = sized.select("leader", "node", "part", _dealt("blocks").alias("block"), every[1].alias("other"))
+    centres = (sized.where(F.when(F.col("by_short"), F.col("short")).otherwise(F.col("outer")))
+               .select("leader", "node", "part", every[0].alias("block"), _dealt("others").alias("other")))
+    return members.unionByName(centres).distinct()
+
+
+def _common_shingles(block: pa.Table) -> pa.Table:
+    """The shingles that many sets of a block hold, and in how many they are."""
+    shingles, times = np.unique(np.concatenate(_block_sets(block)), return_counts=True)
+    common = times * COMMON_IN >= max(block.num_rows, 2 * COMMON_IN)
+    return pa.table({"leader": block["leader"][:1], "shingles": pa.array([shingles[common].tobytes()], pa.binary()),
+                     "times": pa.array([times[common].tobytes()], pa.binary())})
+
+
+def rare_shingles(shingles: np.ndarray, common: np.ndarray, times: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The rarest shingles of a set, and how many of them come first.
+
+    Two sets with a similarity of ``percent`` or more share a shingle that is among
+    the first ones of the smaller set and anywhere in those of the larger.  That holds for any
+    order that all sets keep to: ``times`` of the sorted ``common`` shingles, others before them.
+    """
+    seen = np.zeros(len(shingles), np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        seen = np.where(common[at] == shingles, times[at], 0)
+    size = len(shingles)
+    long = size + percent * size // -100 + 1
+    short = size + 2 * percent * size // -(100 + percent) + 1
+    return shingles[np.lexsort((shingles, seen))[:long]], short
+
+
+def _rare(block: pa.Table, known: pa.Table, percent: int) -> pa.Table:
+    common = times = np.zeros(0, np.uint64)
+    if known.num_rows:
+        common = np.frombuffer(known["shingles"][0].as_buffer(), np.uint64)
+        times = np.frombuffer(known["times"][0].as_buffer(), np.int64)
+    found = [rare_shingles(s, common, times, percent) for s in _block_sets(block)]
+    rows = pa.array(np.repeat(np.arange(len(found)), [len(s) for s, _ in found]))
+    return pa.table({
+        "leader": block["leader"].take(rows), "node": block["node"].take(rows), "part": block["part"].take(rows),
+        "load": block["load"].take(rows),
+        "shingle": np.concatenate([s for s, _ in found] or [np.zeros(0, np.uint64)]).view(np.int64),
+        "short": np.concatenate([np.arange(len(s)) < short for s, short in found] or [np.zeros(0, bool)])})
+
+
+def _by_rare_shingles(circles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Cut circles into smaller ones, whose nodes share one of their rarest shingles; no link is lost.
+
+    One block of a circle tells which shingles are common in it.  ``short`` marks
+    nodes that may be the smaller end of a link.
+    """
+    sizes = circles.groupBy("leader").agg(_blocks(F.col("load")).alias("blocks"))
+    dealt = (circles.join(sizes, "leader").join(sets, "node")
+             .select("leader", "node", "part", "load", "shingles", _dealt("blocks").alias("block")))
+    common = written(dealt.where("block = 0").groupBy("leader")
+                     .applyInArrow(_common_shingles, "leader binary, shingles binary, times binary"), "near_duplicate_common")
+    known = common.join(sizes, "leader").select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+
+    def rare(block: pa.Table, known: pa.Table) -> pa.Table:
+        return _rare(block, known, percent)
+
+    rows = written(dealt.groupBy("leader", "block").cogroup(known.groupBy("leader", "block")).applyInArrow(
+        rare, "leader binary, node binary, part binary, load long, shingle long, short boolean"), "near_duplicate_rare")
+    shared = (rows.groupBy("leader", "shingle")
+              .agg(F.min("node").alias("first"), F.min("part").alias("part"), F.max("part").alias("last"), F.max("short").alias("short"))
+              .where("short and part < last").select("leader", "shingle", "first"))
+    return (rows.join(shared, ["leader", "shingle"]).groupBy(F.col("first").alias("leader"), "node", "part", "load")
+            .agg(F.max("short").alias("short")))
+
+
+def _unconnected(circles: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """What is left to compare of circles with several blocks, given the connected ``groups`` so far."""
+    parts = groups.withColumnRenamed("component", "part")
+    placed = (circles.where("blocks > 1").select("leader", "node", "load").distinct().join(parts, "node", "left")
+              .withColumn("part", F.coalesce("part", "node")))
+    placed = written(_with_outer(placed).withColumn("short", F.lit(True)), "near_duplicate_parts")
+    many = (placed.where("outer").groupBy("leader").agg(_blocks(F.col("load")).alias("blocks")).where("blocks > 1")
+            .select("leader"))
+    few = _between_blocks(placed.join(many, "leader", "left_anti"))
+    if many.isEmpty():
+        return few
+    smaller = written(_by_rare_shingles(placed.join(many, "leader", "left_semi").drop("outer", "short"), sets, percent),
+                      "near_duplicate_circles")
+    return few.unionByName(_between_blocks(_with_outer(smaller)))
 
 
 def _row_key() -> Column:
@@ -179,7 +287,7 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     texts = docs.select("doc_id", _row_key().alias("row_key"), F.col("text").cast("string").alias("text"))
     sketched = written(texts.mapInArrow(
         functools.partial(_sketch, shingle_words=shingle_words),
-        f"doc_id {id_type}, row_key long, n_shingles long, node long, bands array<long>"), "near_duplicate_sketches")
+        f"doc_id {id_type}, row_key long, n_shingles long, node binary, bands array<long>"), "near_duplicate_sketches")
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("first")
     classes = (sketched.where("n_shingles > 0").groupBy("node").agg(first)
                .select("node", "first", F.col("first.row_key").alias("row_key")))
@@ -190,16 +298,16 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     members = circles.select("node").distinct().join(classes, "node").select("row_key")
     chosen = texts.join(members.hint("shuffle_hash"), "row_key", "left_semi").dropDuplicates(["row_key"])
     sets = written(chosen.mapInArrow(
-        functools.partial(_sets, shingle_words=shingle_words), "node long, shingles binary"), "near_duplicate_sets")
+        functools.partial(_sets, shingle_words=shingle_words), "node binary, shingles binary"), "near_duplicate_sets")
 
     def link(block: pa.Table) -> pa.Table:
         return _link_block(block, percent)
 
-    links = written(circles.join(sets, "node").groupBy("leader", "block").applyInArrow(link, "a long, b long"),
+    links = written(circles.select("leader", "block", "node").join(sets, "node").groupBy("leader", "block").applyInArrow(link, "a binary, b binary"),
                     "near_duplicate_links")
     groups = connected_components(links, "a", "b")
-    crossing = _between_blocks(circles.where("blocks > 1"), groups)
-    more = written(crossing.join(sets, "node").groupBy("leader", "block", "other").applyInArrow(link, "a long, b long"),
+    crossing = _unconnected(circles, groups, sets, percent)
+    more = written(crossing.join(sets, "node").groupBy("leader", "block", "other").applyInArrow(link, "a binary, b binary"),
                    "near_duplicate_links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), "a", "b")
