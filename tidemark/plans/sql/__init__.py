@@ -7,12 +7,14 @@ two over the same tables registered as views under their own names.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def load_sql(name: str) -> str:
-    """Text of ``<name>.sql`` in this package."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """Text of ``<name>.sql`` in this package; ``{{other}}`` in it stands for the result of another statement."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda found: f"(\n{load_sql(found[1])}\n)", text)
 
 
 def available() -> list[str]:
