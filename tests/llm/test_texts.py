@@ -245,6 +245,19 @@ def test_small_sources_meet_their_targets_in_any_number_of_shards(spark, shard_t
     assert (abs(totals - totals.index) <= mixing.BLOCK_TOKENS).all() and (mix["taken"] <= 3 * mix["size"]).all()
 
 
+def test_block_quotas_of_shards_add_up(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARDS_TOGETHER", 3)
+    draw = random.Random(3)
+    shards = [(key, shard, draw.randint(1, 400)) for key in "ab" for shard in range(20) if shard % 7]
+    words = {key: sum(w for k, _, w in shards if k == key) for key in "ab"}
+    quota = {"a": 101, "b": 3}
+    got = mixing._shard_quotas(spark.createDataFrame(shards, "key string, shard long, words long"),
+                               spark.createDataFrame([(k, words[k], quota[k]) for k in "ab"], "key string, source_size long, quota long"))
+    rows = got.collect()
+    assert Counter({k: sum(r.blocks for r in rows if r.key == k) for k in "ab"}) == quota
+    assert all(abs(r.blocks - r.words * quota[r.key] / words[r.key]) <= 1 for r in rows) and len(rows) == len(shards)
+
+
 def test_documents_longer_than_their_sources_run_enter_by_their_share(spark):
     rows = [(i, "word " * 160, f"long{i}") for i in range(60)] + [(i, "word " * 96, "rest") for i in range(100, 200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

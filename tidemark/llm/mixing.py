@@ -5,15 +5,15 @@
 2. Blocks of equally many tokens go to the sources by highest quotients (target
    over 1, 3, 5, ...: Sainte-Lague).  That gives an integer quota of blocks per
    source.
-3. Documents are dealt to shards by hash.  A source's quota is spread over its
-   shards in proportion to the words they hold.  Rounding is carried on from
-   shard to shard, so the parts add up to the quota at any number of shards.
-4. The documents of a shard and source lie end to end in a seeded order.  Their
-   part of the quota takes whole passes over them and, for the rest, one run of
-   words from a seeded start, so hardly any document is cut.
-
-A source of any size is spread over shards of bounded size, and their parts need
-only one row for each shard and source.
+3. Each source's documents are dealt by hash to as many shards as its size needs.
+   Every shard gets an integer quota of blocks, in proportion to the words it holds.
+   Rounding is carried on from shard to shard, so these quotas add up to the source's.
+4. The documents of a shard lie end to end, in a ring and in a seeded order.  The
+   quota takes whole passes over its blocks and, for the rest, neighbouring blocks
+   from a seeded one on, so hardly any document is cut.
+
+A shard's size is bounded, also that of a hot source, and a small source has a single
+one, so rounding to blocks costs it no more than one block.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from tidemark.operators.sizing import broadcast_if_small
 
 BLOCK_TOKENS = 32
 SHARD_TOKENS = 200_000
+#: Shards whose words are added up in one task.
+SHARDS_TOGETHER = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -81,6 +83,26 @@ def _quotas(claims: DataFrame, max_repeats: float) -> DataFrame:
             .select("source", (F.col("seats") + F.coalesce("change", F.lit(0))).alias("quota")))
 
 
+def _shard_quotas(shards: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add ``blocks`` to ``shards`` (``key``, ``shard``, ``words``): each one's part of its source's ``quota``.
+
+    The words before a shard are added up within a bunch of shards and over the bunches, so
+    no task sees all shards of a source.
+    """
+    bunched = written(shards.withColumn("bunch", F.floor(F.col("shard") / SHARDS_TOGETHER)), "mixing_shards")
+    before = Window.partitionBy("key").orderBy("bunch").rowsBetween(Window.unboundedPreceding, -1)
+    bunches = (bunched.groupBy("key", "bunch").agg(F.sum("words").alias("held"))
+               .select("key", "bunch", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("before")))
+    so_far = Window.partitionBy("key", "bunch").orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = F.col("before") + F.sum("words").over(so_far)
+
+    def due(words):
+        return F.floor(words * (F.col("quota") / F.col("source_size")) + 0.5)
+
+    return (bunched.join(bunches, ["key", "bunch"]).withColumn("reached", reached).join(sources, "key")
+            .select("key", "shard", "words", (due(F.col("reached")) - due(F.col("reached") - F.col("words"))).alias("blocks")))
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.0, seed: int = 0,
                 block_tokens: int = BLOCK_TOKENS, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Say how much of each of ``docs`` (``doc_id``, ``text``, ``source``) a mix by ``weights`` takes.
@@ -116,28 +138,20 @@ def _taken(docs: DataFrame, weights: DataFrame, max_repeats: float, seed: int, b
               .select(F.col("key").alias("source"), F.ceil(F.col("source_size") / block_tokens).alias("blocks"),
                       (F.col("target") / block_tokens).alias("claim")))
     quotas = _quotas(claims, max_repeats).withColumnRenamed("source", "key")
-    most = F.floor(F.col("source_size") * F.lit(float(max_repeats)))
-    sources = written(sources.join(targets, "key", "left").join(quotas, "key", "left")
-                      .select("key", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"),
-                              F.least(F.coalesce("quota", F.lit(0)) * block_tokens, most).alias("quota")), "mixing_targets")
-
-    total = sources.agg(F.sum("source_size")).first()[0] or 0
-    shards = max(1, round(total / shard_tokens))
-    dealt = sized.withColumn("shard", F.pmod(F.xxhash64("order"), F.lit(shards)).cast("int"))
-    sources = broadcast_if_small(sources)
-
-    def due(words):
-        return F.floor(words * (F.col("quota") / F.col("source_size")) + 0.5)
-
-    parts = (dealt.groupBy("shard", "key").agg(F.sum("size").alias("words")).where("words > 0")
-             .withColumn("reached", F.sum("words").over(Window.partitionBy("key").orderBy("shard")))
-             .join(sources, "key")
-             .select("shard", "key", "words", (due(F.col("reached")) - due(F.col("reached") - F.col("words"))).alias("part")))
-
-    lane = Window.partitionBy("shard", "key").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    shards = F.greatest(F.lit(1), F.round(F.col("source_size") / shard_tokens)).cast("long")
+    sources = broadcast_if_small(written(
+        sources.join(targets, "key", "left").join(quotas, "key", "left")
+        .select("key", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"),
+                F.coalesce("quota", F.lit(0)).alias("quota"), shards.alias("shards")), "mixing_targets"))
+    dealt = sized.join(sources, "key").withColumn("shard", F.pmod(F.xxhash64("order"), F.col("shards")))
+    parts = _shard_quotas(dealt.groupBy("key", "shard").agg(F.sum("size").alias("words")).where("words > 0"), sources)
+    most = F.floor(F.col("words") * F.lit(float(max_repeats)))
+    parts = parts.select("key", "shard", "words", F.least(F.col("blocks") * block_tokens, most).alias("part"))
+
+    lane = Window.partitionBy("key", "shard").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = (dealt.withColumn("start", F.coalesce(F.sum("size").over(lane), F.lit(0)))
-              .join(parts, ["shard", "key"], "left").join(sources, "key"))
-    first = F.pmod(F.xxhash64(F.lit(seed), "shard", "key"), F.col("words"))
+              .join(parts, ["key", "shard"], "left"))
+    first = F.pmod(F.xxhash64(F.lit(seed), "shard", "key"), F.ceil(F.col("words") / block_tokens)) * block_tokens
     last = first + F.pmod(F.col("part"), F.col("words"))
     end = F.col("start") + F.col("size")
 
