@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 import zipfile
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -56,6 +58,32 @@ def test_longest_rule_decides(spark, rules_per_trie):
     assert {r.verdict for r in url_filters.filter_urls(pages, [], default="block").collect()} == {"block"}
 
 
+def test_url_rules_against_a_search_of_all_rules(spark):
+    draw = random.Random(11)
+
+    def host():
+        return ".".join(draw.choice(["a", "b", "ab"]) for _ in range(draw.randint(1, 3)))
+
+    def path():
+        return "".join(draw.choice(["/", "x", "xy", "/x/"]) for _ in range(draw.randint(0, 4)))
+
+    rules = [(f"{host()}/{path()}", draw.choice(["allow", "block"])) for _ in range(60)]
+    urls = [(f"http://{h}{p}?q=/x", h, p) for h, p in ((host(), "/" + path()) for _ in range(400))]
+
+    def best(h, p):
+        fitting = [(len(own), len(text), verdict, text) for text, verdict in rules
+                   for own in [text.partition("/")[0]] if f".{h}".endswith(f".{own}") and p.startswith(text[len(own):])]
+        return max(fitting, default=(0, 0, "allow", None))[:1:-1]
+
+    pages = spark.createDataFrame([(u,) for u, _, _ in urls * 2], "url string")  # every row twice
+    want = Counter((u, *best(h, p)) for u, h, p in urls * 2)
+    assert len({w[1] for w in want}) > 10
+    for rules_per_trie in (1000, 25):
+        got = url_filters.filter_urls(pages, rules, rules_per_trie=rules_per_trie).collect()
+        assert Counter((r.url, r.rule, r.verdict) for r in got) == want
+    assert url_filters.filter_urls(pages.limit(0), rules).count() == 0
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = {1: "<p>é</p>", 2: "<p>é</p>", 3: "same", 4: None, 5: "", 6: "long " * 50_000}
     pages = spark.createDataFrame([(i, None if i == 6 else f"http://x/{i}\r\nInjected: 1", h, "own") for i, h in html.items()]
