@@ -42,6 +42,34 @@ def test_odd_vectors_take_no_part(spark):
     assert nearest_vectors.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_levels_find_the_nearest_and_send_few_rows(spark, monkeypatch):
+    """Many small shards: results equal a full search, ties included, and most shards send nothing for a query."""
+    draw = np.random.default_rng(3)
+    vectors = np.round(draw.standard_normal((3000, 6)), 1)
+    vectors[2000:2100] = vectors[:100]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").cache()
+    sent = []
+    nearest = nearest_vectors._nearest
+
+    def counted(found, count):
+        sent.append(found.count())
+        return nearest(found, count)
+
+    monkeypatch.setattr(nearest_vectors, "_nearest", counted)
+    monkeypatch.setattr(nearest_vectors, "VECTORS_PER_TREE", 50)
+    monkeypatch.setattr(nearest_vectors, "LEVEL_GROWTH", 4)
+    got = nearest_vectors.nearest_vectors(table, F.col("vec_id") % 50 == 0, count=5).collect()
+    assert nearest_vectors.level_ends(60) == [1, 4, 16, 60] and len(sent) == 4
+    assert sum(sent) < 60 * 5 * 60 / 4  # 60 queries, 5 rows each, 60 shards
+    norms = np.sqrt((vectors * vectors).sum(axis=1))
+    want = []
+    for q in range(0, 3000, 50):
+        scores = (vectors[q] * vectors).sum(axis=1) / (norms[q] * norms)
+        order = [i for i in np.lexsort((np.arange(3000), -scores)) if i != q][:5]
+        want += [(q, rank, i) for rank, i in enumerate(order, 1)]
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in got) == want
+
+
 RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("example.org/en/12/", "allow"),
          ("org/", "block"), ("host.net", "block")]
 

@@ -1,21 +1,24 @@
 """Nearest vectors by cosine, with a vantage-point tree for each shard.
 
-Each task builds trees over the vectors it holds.  A node picks a vantage point
+Each task builds a tree over the vectors of its shard.  A node picks a vantage point
 and parts the others at their median distance from it.  A block of queries goes
 down the tree together: each query first enters the half it lies in, and the
 other half only if the triangle inequality leaves room there for something
 nearer than what it has found.  ``prune_factor`` scales that bound: 1 gives the
 exact neighbours, larger values skip more.
 
-The queries lie in shared files, which every task reads block by block; a task
-sends the few best of its shard for each query, and the best of those remain.
+Shards are searched in levels, each with many times as many as the one before.  A
+query takes the score of its last neighbour so far to the next level, where a shard
+sends only what is as near.  So few rows are shuffled for a query, however
+many shards there are, and the trees skip more.  The queries lie in shared files, which tasks
+read block by block; where a level has fewer shards than the cluster has cores, its tasks
+share the queries out.
 """
 
 from __future__ import annotations
 
-import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +27,12 @@ import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read_corpus_table
+from tidemark.llm.tables import read_corpus_table, written
 from tidemark.session import run_folder
 
 VECTORS_PER_TREE = 65_536
+#: Shards up to the end of a level, for each one up to the end of the level before.
+LEVEL_GROWTH = 16
 LEAF_SIZE = 256
 QUERY_BLOCK = 4096
 #: Rounding error of a cosine or distance that is not computed vector by vector.
@@ -59,11 +64,16 @@ class VantagePointTree:
         radius = (distances[order[half - 1]] + distances[order[half]]) / 2
         return vantage, radius, self._build(rows[order[:half]]), self._build(rows[order[half:]])
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, count: int, prune_factor: float = 1.0) -> list[np.ndarray]:
-        """Parallel arrays (query position, vector id, cosine) of the ``count`` nearest of each query."""
-        state = _Search(self, ids, queries, count, prune_factor)
+    def search(self, ids: np.ndarray, queries: np.ndarray, count: int, prune_factor: float = 1.0,
+               least: np.ndarray | None = None) -> list[np.ndarray]:
+        """Parallel arrays (query position, vector id, cosine) of the ``count`` nearest of each query.
+
+        ``least`` holds a cosine for each query; what lies below it is left out.
+        """
+        least = np.full(len(ids), -np.inf) if least is None else least
+        state = _Search(self, ids, queries, count, prune_factor, least)
         state.visit(self.root, np.arange(len(ids)))
-        found = state.ids_found >= 0
+        found = (state.ids_found >= 0) & (state.scores >= least[:, None])
         position = np.repeat(np.arange(len(ids)), found.sum(axis=1))
         return [position, self.ids[state.ids_found[found]], state.scores[found]]
 
@@ -73,13 +83,18 @@ def _distance(cosine: np.ndarray) -> np.ndarray:
 
 
 class _Search:
-    def __init__(self, tree: VantagePointTree, ids, queries, count, prune_factor):
+    def __init__(self, tree: VantagePointTree, ids, queries, count, prune_factor, least):
         self.tree, self.ids, self.queries, self.count, self.prune_factor = tree, ids, queries, count, prune_factor
+        self.least = least
         self.norms = np.sqrt((queries * queries).sum(axis=1))
         self.units = queries / self.norms[:, None]
         self.scores = np.full((len(ids), count), -np.inf)
         self.ids_found = np.full((len(ids), count), -1)
 
+    def _to_beat(self, active: np.ndarray) -> np.ndarray:
+        """The cosine that a vector needs to be among the nearest of each active query."""
+        return np.maximum(self.scores[active, -1], self.least[active])
+
     def visit(self, node: tuple, active: np.ndarray) -> None:
         if not len(active):
             return
@@ -91,8 +106,9 @@ class _Search:
         within = distance <= radius
         self.visit(inside, active[within])
         self.visit(outside, active[~within])
-        worst = _distance(np.maximum(self.scores[active, -1], -1.0)) + ROUNDING
-        worst[np.isneginf(self.scores[active, -1])] = np.inf
+        to_beat = self._to_beat(active)
+        worst = _distance(np.maximum(to_beat, -1.0)) + ROUNDING
+        worst[np.isneginf(to_beat)] = np.inf
         room = np.abs(distance - radius) * self.prune_factor <= worst + ROUNDING
         self.visit(outside, active[within & room])
         self.visit(inside, active[~within & room])
@@ -101,7 +117,7 @@ class _Search:
         """Take the rows of a leaf that beat what the active queries have."""
         near = self.units[active] @ self.tree.units[rows].T
         near[self.ids[active][:, None] == self.tree.ids[rows][None, :]] = -np.inf
-        least = self.scores[active, -1]
+        least = self._to_beat(active)
         if len(rows) > self.count:
             least = np.maximum(least, -np.partition(-near, self.count - 1, axis=1)[:, self.count - 1])
         at, column = np.nonzero((near >= least[:, None] - ROUNDING) & np.isfinite(near))
@@ -123,39 +139,48 @@ class _Search:
         self.ids_found[query[best], rank[best]] = row[best]
 
 
-def _by_dimension(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and vectors of a batch, for each length of vector."""
-    batch = pa.table(batch) if isinstance(batch, pa.RecordBatch) else batch
-    ids, vectors = batch["vec_id"].to_numpy(), batch["vector"].combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
+def _by_dimension(table: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The rows with vectors of each length, and these vectors as a matrix."""
+    lengths = table["vector"].combine_chunks().value_lengths().to_numpy()
     for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        values = vectors.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False)
-        yield ids[rows], values.reshape(len(rows), length).astype(np.float64)
-
-
-def _search_shard(batches: Iterator[pa.RecordBatch], queries: str, count: int, prune_factor: float) -> Iterator[pa.RecordBatch]:
-    filesystem, folder = pafs.FileSystem.from_uri(queries)
-    held: list[pa.RecordBatch] = []
-
-    def search() -> Iterator[pa.RecordBatch]:
-        trees = {v.shape[1]: VantagePointTree(i, v) for i, v in _by_dimension(pa.Table.from_batches(held))}
-        blocks = pads.dataset(folder, filesystem=filesystem, format="parquet").to_batches(batch_size=QUERY_BLOCK)
-        for ids, vectors in (part for block in blocks if block.num_rows for part in _by_dimension(block)):
-            if tree := trees.get(vectors.shape[1]):
-                query, found, scores = tree.search(ids, vectors, count, prune_factor)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[query]), pa.array(found), pa.array(scores)],
-                                                 names=["query_id", "vec_id", "score"])
-
-    for whole in batches:
-        for at in range(0, whole.num_rows, VECTORS_PER_TREE):
-            part = whole.slice(at, VECTORS_PER_TREE)
-            if held and sum(b.num_rows for b in held) + part.num_rows > VECTORS_PER_TREE:
-                yield from search()
-                held.clear()
-            held.append(part)
-    if held:
-        yield from search()
+        rows = table.take(pa.array(np.flatnonzero(lengths == length)))
+        values = rows["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        yield rows, values.reshape(rows.num_rows, length).astype(np.float64)
+
+
+def _shard_search(queries: str, shares: int, count: int, prune_factor: float
+                  ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a task does with the vectors of its shard: search them for its share of the files in ``queries``."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if b.num_rows]
+        if not held:
+            return
+        share = held[0]["task"][0].as_py() % shares
+        trees = {v.shape[1]: VantagePointTree(rows["vec_id"].to_numpy(), v) for rows, v in _by_dimension(pa.Table.from_batches(held))}
+        filesystem, folder = pafs.FileSystem.from_uri(queries)
+        files = sorted(pads.dataset(folder, filesystem=filesystem, format="parquet").files)
+        for file in files[share::shares]:
+            blocks = pads.dataset(file, filesystem=filesystem, format="parquet").to_batches(batch_size=QUERY_BLOCK)
+            for rows, vectors in (part for block in blocks if block.num_rows for part in _by_dimension(pa.table(block))):
+                if tree := trees.get(vectors.shape[1]):
+                    ids = rows["vec_id"].to_numpy()
+                    query, found, scores = tree.search(ids, vectors, count, prune_factor, rows["least"].to_numpy())
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[query]), pa.array(found), pa.array(scores)],
+                                                     names=["query_id", "vec_id", "score"])
+    return search
+
+
+def level_ends(shards: int) -> list[int]:
+    """How many of ``shards`` have been searched at the end of each level."""
+    ends = [1]
+    while ends[-1] < shards:
+        ends.append(min(shards, ends[-1] * LEVEL_GROWTH))
+    return ends
+
+
+def _nearest(found: DataFrame, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 5, prune_factor: float = 1.0) -> DataFrame:
@@ -176,17 +201,34 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 5, prune_
               .select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"),
                       is_query.alias("is_query")))
     once = usable.groupBy("vec_id").agg(F.min("vector").alias("vector"), F.max("is_query").alias("is_query"))
+    ends = level_ends(math.ceil(vectors.count() / VECTORS_PER_TREE))
+    shard = F.pmod(F.xxhash64("vec_id"), F.lit(ends[-1])).cast("int")
+    level = sum(((F.col("shard") >= end).cast("int") for end in ends[:-1]), F.lit(0))
+    placed = once.withColumn("shard", shard).withColumn("level", level)
     folder = run_folder(spark, "nearest_vectors")
-    once.write.parquet(f"{folder}/vectors")
-    once = spark.read.schema(once.schema).parquet(f"{folder}/vectors")
-    once.where("is_query").select("vec_id", "vector").write.parquet(f"{folder}/queries")
-
-    shards = max(spark.sparkContext.defaultParallelism, math.ceil(once.count() / VECTORS_PER_TREE))
-    found = (once.select("vec_id", "vector").repartition(shards, "vec_id")
-             .mapInArrow(functools.partial(_search_shard, queries=f"{folder}/queries", count=count, prune_factor=prune_factor),
-                         "query_id long, vec_id long, score double"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    placed.write.partitionBy("level").parquet(f"{folder}/vectors")
+    placed = spark.read.schema(placed.schema).parquet(f"{folder}/vectors")
+    queries = placed.where("is_query").select("vec_id", "vector")
+
+    cores = spark.sparkContext.defaultParallelism
+    nearest = None
+    for number, (start, end) in enumerate(zip([0, *ends], ends)):
+        if nearest is None:
+            asked = queries.withColumn("least", F.lit(float("-inf")))
+        else:
+            nearest = written(nearest, "nearest_vectors")
+            last = nearest.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+            asked = queries.join(last, "vec_id", "left").fillna(float("-inf"), "least")
+        asked.repartition(cores, "vec_id").write.parquet(f"{folder}/queries_{number}")
+        shares = math.ceil(cores / (end - start))
+        first = (F.col("shard") - start) * shares
+        tasks = F.explode(F.sequence(first, first + shares - 1))
+        found = (placed.where(F.col("level") == number).select("vec_id", "vector", tasks.alias("task"))
+                 .repartitionById((end - start) * shares, "task")
+                 .mapInArrow(_shard_search(f"{folder}/queries_{number}", shares, count, prune_factor),
+                             "query_id long, vec_id long, score double"))
+        nearest = _nearest(found if nearest is None else found.unionByName(nearest.drop("rank")), count)
+    return nearest
 
 
 def embedding_neighbours(spark, source_dir: str) -> DataFrame:
