@@ -344,6 +344,34 @@ def test_languages(spark):
     assert languages.language_mixture("some text", nothing) == {}
 
 
+def test_learned_counts_equal_counts_of_each_text(spark):
+    texts = [("en", _ENGLISH[0]), ("en", _ENGLISH[0]), ("de", _GERMAN[2] * 3), ("en", ""), ("de", "1 é? 2")]
+    model = languages.learn_languages(spark.createDataFrame(texts, "lang string, text string").repartition(3))
+    for row, (lang, share) in enumerate([("de", 0.4), ("en", 0.6)]):
+        total = Counter()
+        for text in (t for name, t in texts if name == lang):
+            letters = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in f" {text} ".lower().encode())
+            total.update(letters[i:i + 3] for i in range(len(letters) - 2))
+        del total[b"   "]
+        want = np.full(languages.BUCKETS, 0.5)
+        for sequence, count in total.items():
+            want[int.from_bytes(sequence, "big") * 2654435769 % 2**32 >> 19] += count
+        assert model.shares[row] == pytest.approx(share)
+        assert np.allclose(model.frequencies[row], want / want.sum())
+
+
+def test_language_shares_reach_the_greatest_likelihood():
+    """No share of two languages, tried in steps of a thousandth, explains the counts better."""
+    draw = np.random.default_rng(2)
+    for english in (0.1, 0.5, 0.8):
+        likelihoods = draw.dirichlet(np.full(200, 0.2), 2).T + 1e-6
+        counts = draw.multinomial(4000, likelihoods @ [english, 1 - english] / (likelihoods @ [english, 1 - english]).sum())
+        shares, reached = languages._shares(counts, likelihoods, np.ones(2))
+        tried = np.linspace(0.001, 0.999, 999)
+        every = counts @ np.log(likelihoods @ np.array([tried, 1 - tried]))
+        assert reached >= every.max() - 0.05 and abs(shares[0] - tried[every.argmax()]) < 0.01
+
+
 @pytest.mark.parametrize("lang", ["en", None])
 def test_language_stage_drops_only_texts_without_letters(spark, lang):
     rows = [(1, "some words", lang), (2, "12 ?!", lang), (3, None, lang), (4, "", lang), (5, "7 été", lang), (6, "語", lang)]
@@ -370,3 +398,20 @@ def test_quality(spark):
     assert all(r.predicted == 1 - r.doc_id % 2 for r in scored if r.doc_id is not None and 100 <= r.doc_id < 200)
     unlearned = quality.learn_quality(described, labels.where("quality = 1"))
     assert {r.score for r in quality.score_quality(described, unlearned).collect()} == {0.5}
+
+
+def test_preferences_have_the_least_loss_over_all_pairs():
+    """Among all directions and lengths of two weights, tried on a grid, none ranks the pairs better."""
+    draw = np.random.default_rng(4)
+    good, poor = draw.normal([1.0, 0.2], [1.0, 3.0], (80, 2)), draw.normal([0.0, 0.0], [1.0, 3.0], (60, 2))
+    differences = (good[:, None] - poor[None]).reshape(-1, 2)
+
+    def loss(weights):
+        return np.logaddexp(0, -differences @ weights).mean()
+
+    angles, lengths = np.linspace(0, 2 * np.pi, 120), np.linspace(0, 3, 60)
+    least = min(loss(length * np.array([np.cos(a), np.sin(a)])) for a in angles for length in lengths)
+    model = quality.learn_preferences(good, poor)
+    assert loss(model.weights) <= least + 0.01
+    every = np.concatenate([good, poor]) @ model.weights
+    assert (every > model.threshold).sum() == len(good)
