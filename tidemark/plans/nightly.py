@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import strip_whitespace
 from tidemark.plans.call_stats import enforce_checks, voice_source_checks_job
-from tidemark.plans.sync import KEY, ledger_sync, compact_ledger_parts
+from tidemark.plans.sync import KEY, LEDGER_KEY, compact_ledger_parts, ledger_sync
 from tidemark.plans.voice import routing_audit_job
 from tidemark.sources.key_filters import filter_files
 
@@ -18,7 +18,7 @@ def nightly_audit_run(spark: SparkSession, source_dir: str, destination: str, le
                       run_id: str, run_time: _dt.datetime, limits: dict | None = None) -> DataFrame:
     """Check the sources, append unseen audit rows, record their keys and compact the ledger.
 
-    New files of the destination get key filters, so the next night opens only those it needs.
+    New files of the destination and the ledger get key filters, so the next night opens only those it needs.
 
     ``limits`` maps ``(table_name, check_name)`` of the source checks to the largest
     tolerated count; a higher one raises before anything is written.  Returns the
@@ -31,6 +31,7 @@ def nightly_audit_run(spark: SparkSession, source_dir: str, destination: str, le
     appended, _ = ledger_sync(spark, routing_audit_job(spark, source_dir), destination, ledger, run_dir, run_id, run_time)
     filter_files(spark, destination)
     keys = compact_ledger_parts(spark, ledger)
+    filter_files(spark, ledger, LEDGER_KEY)
     per_key = (appended.groupBy(strip_whitespace(F.col(KEY)).alias("processed_key"))
                .agg(F.count(F.lit(1)).alias("appended_rows")))
     return (keys.join(per_key, "processed_key", "left")
