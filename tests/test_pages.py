@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
+
 from tidemark.plans.envelopes import envelope_notices, envelope_validation
 from tidemark.plans.notice_history import merge_batch
 from tidemark.plans.pages import (capture_envelopes, fetch_method_outcomes, heading_dates,
                                   list_items, new_main_page_notices, notice_extraction,
-                                  notice_rejects, page_profiles, parse_captures, run_best_capture,
+                                  notice_rejects, page_profiles, parse_batches, parse_captures, run_best_capture,
                                   write_envelopes)
 from tidemark.schemas import CAPTURES
 from tidemark.sources.files import read_envelope_files
@@ -105,3 +107,16 @@ def test_envelopes_and_profiles(spark, tmp_path):
 def test_new_main_page_notices(spark):
     got = sorted((r["run_id"], r["company"]) for r in new_main_page_notices(_captures(spark), MAIN).collect())
     assert got == [("r0", "Birch Inc"), ("r0", "Cedar Ltd"), ("r2", "Gum Trust")]
+
+
+def test_pages_with_long_items_are_handed_on_one_by_one():
+    """Headings that share a list repeat its items, so a few kilobytes of HTML give megabytes of text."""
+    long_page = "<h3>July 10, 2025</h3>" * 300 + "<ul>" + f"<li>{'x' * 100}</li>" * 200 + "</ul>"
+    pages = [long_page, None, PAGE_A, long_page, "", long_page, PAGE_B]
+    batch = pa.record_batch({"page_id": list(range(7)), "html": pages})
+    parsed = list(parse_batches(iter([batch])))
+    assert [b["page_id"].to_pylist() for b in parsed] == [[0], [1, 2, 3], [4, 5], [6]]
+    assert [len(items) for b in parsed for items in b["items"].to_pylist()] == [60_000, 0, 5, 60_000, 0, 60_000, 5]
+    assert parsed[1]["html_empty"].to_pylist() == [True, False, False]
+    assert parsed[1]["items"][1].as_py()[4] == {"heading_pos": 2, "item_pos": 0, "heading": "Week of march 3rd 2025",
+                                                "item_text": "Cedar Ltd. ( CDR ) announced a spin-off at 1 TO 2.5"}

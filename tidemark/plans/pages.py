@@ -11,6 +11,9 @@ dropped right after parsing, so no shuffle ever moves it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import accumulate
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -54,31 +57,63 @@ _ARROW_ITEM = pa.struct([("heading_pos", pa.int32()), ("item_pos", pa.int32()),
                          ("heading", pa.string()), ("item_text", pa.string())])
 
 
+# Pages are handed on once the texts read from them reach this many characters.
+PARSED_CHARS = 4 << 20
+
+
+def _nested(rows: list[list], build) -> pa.ListArray:
+    """One list a page, from the lists of all pages in one array."""
+    ends = list(accumulate((len(r) for r in rows), initial=0))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), build([x for r in rows for x in r]))
+
+
+def _item_array(items: list[tuple]) -> pa.StructArray:
+    columns = zip(*items) if items else [()] * len(_ARROW_ITEM)
+    return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ARROW_ITEM)], fields=list(_ARROW_ITEM))
+
+
+def _parsed_batch(captures: pa.RecordBatch, pages: list[dict], html_col: str) -> pa.RecordBatch:
+    keep_names = [n for n in captures.schema.names if n != html_col]
+    cols = [captures.column(n) for n in keep_names] + [
+        pc.equal(pc.fill_null(pc.binary_length(captures.column(html_col)), 0), 0),
+        pa.array([p["error"] for p in pages], pa.string()),
+        pa.array([p["title"] for p in pages], pa.string()),
+        pa.array([p["h3_count"] for p in pages], pa.int32()),
+        pa.array([p["list_count"] for p in pages], pa.int32()),
+        pa.array([p["preview"] for p in pages], pa.string()),
+        _nested([p["headings"] for p in pages], lambda texts: pa.array(texts, pa.string())),
+        _nested([p["items"] for p in pages], _item_array),
+    ]
+    return pa.RecordBatch.from_arrays(cols, names=keep_names + [f.name for f in _PARSED_FIELDS])
+
+
+def parse_batches(batches: Iterator[pa.RecordBatch], html_col: str = "html",
+                  lookahead: int = LIST_LOOKAHEAD) -> Iterator[pa.RecordBatch]:
+    """Parsed pages of each batch, a few at a time.
+
+    A page's items can be many times as long as its HTML, since nested lists and
+    headings that share a list repeat their text.  So a task holds the items of
+    one page beyond ``PARSED_CHARS``, however many pages a batch has.
+    """
+    for batch in batches:
+        start, pages, chars = 0, [], 0
+        for html in batch.column(html_col):
+            page = extract_page(html.as_py(), lookahead=lookahead)
+            pages.append(page)
+            chars += sum(map(len, page["headings"])) + sum(len(i[2]) + len(i[3]) for i in page["items"])
+            if chars >= PARSED_CHARS:
+                yield _parsed_batch(batch.slice(start, len(pages)), pages, html_col)
+                start, pages, chars = start + len(pages), [], 0
+        if pages:
+            yield _parsed_batch(batch.slice(start), pages, html_col)
+
+
 def parse_captures(captures: DataFrame, html_col: str = "html",
                    lookahead: int = LIST_LOOKAHEAD) -> DataFrame:
     """Replace the HTML column by the parsed page (one output row per input row)."""
     keep = [f for f in captures.schema.fields if f.name != html_col]
-    out_schema = T.StructType(keep + _PARSED_FIELDS)
-    keep_names = [f.name for f in keep]
-
-    def parse(batches):
-        for batch in batches:
-            html = batch.column(html_col)
-            pages = [extract_page(h.as_py(), lookahead=lookahead) for h in html]
-            cols = [batch.column(n) for n in keep_names] + [
-                pc.equal(pc.fill_null(pc.binary_length(html), 0), 0),
-                pa.array([p["error"] for p in pages], pa.string()),
-                pa.array([p["title"] for p in pages], pa.string()),
-                pa.array([p["h3_count"] for p in pages], pa.int32()),
-                pa.array([p["list_count"] for p in pages], pa.int32()),
-                pa.array([p["preview"] for p in pages], pa.string()),
-                pa.array([p["headings"] for p in pages], pa.list_(pa.string())),
-                pa.array([[{"heading_pos": a, "item_pos": b, "heading": c, "item_text": d}
-                           for a, b, c, d in p["items"]] for p in pages], pa.list_(_ARROW_ITEM)),
-            ]
-            yield pa.RecordBatch.from_arrays(cols, names=keep_names + [f.name for f in _PARSED_FIELDS])
-
-    return captures.mapInArrow(parse, out_schema)
+    return captures.mapInArrow(lambda batches: parse_batches(batches, html_col, lookahead),
+                               T.StructType(keep + _PARSED_FIELDS))
 
 
 # ---------------------------------------------------------------------------
