@@ -59,6 +59,8 @@ _ARROW_ITEM = pa.struct([("heading_pos", pa.int32()), ("item_pos", pa.int32()),
 
 # Pages are handed on once the texts read from them reach this many characters.
 PARSED_CHARS = 4 << 20
+# Readers decode a row group's pages, up to thousands, at once; so parsed pages are stored in small ones.
+PAGE_ROW_GROUPS = {"parquet.block.row.count.limit": "64"}
 
 
 def _nested(rows: list[list], build) -> pa.ListArray:
@@ -381,7 +383,7 @@ def parsed_captures_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def parsed_once(spark: SparkSession, source_dir: str, out: str) -> DataFrame:
     """Parse every capture once; the parsed pages (HTML dropped) are written and read back."""
     path = f"{out}/parsed_pages"
-    parsed_captures_job(spark, source_dir).write.mode("errorifexists").parquet(path)
+    parsed_captures_job(spark, source_dir).write.mode("errorifexists").options(**PAGE_ROW_GROUPS).parquet(path)
     parsed = spark.read.parquet(path)
     parse_failures(parsed).write.mode("errorifexists").parquet(f"{out}/parse_failures")
     return parsed
