@@ -400,6 +400,21 @@ def test_quality(spark):
     assert {r.score for r in quality.score_quality(described, unlearned).collect()} == {0.5}
 
 
+def test_quality_is_learned_from_every_label(spark):
+    """Copies of two texts outnumber all others; only the last few show that a mark, rare among them, is poor."""
+    width = len(quality.text_features(""))
+    plain, marked = [0.0] * width, [0.0] * (width - 1) + [1.0]
+    many = spark.range(30_000).select(F.col("id").alias("doc_id"), F.array(*map(F.lit, plain)).alias("features"))
+    few = spark.range(30_000, 30_006).select(F.col("id").alias("doc_id"), F.array(*map(F.lit, marked)).alias("features"))
+    described = many.union(few)
+    labels = described.select("doc_id", F.when(F.col("doc_id") < 30_000, F.col("doc_id") % 2).otherwise(0).alias("quality"))
+    model = quality.learn_quality(described, labels)
+    features = np.array([plain] * 30_000 + [marked] * 6)
+    good = np.append(np.arange(30_000) % 2, [0] * 6) == 1
+    assert model.weights[-1] < 0
+    assert np.allclose(model.weights, quality.learn_preferences(features[good], features[~good]).weights, rtol=1e-3)
+
+
 def test_preferences_have_the_least_loss_over_all_pairs():
     """Among all directions and lengths of two weights, tried on a grid, none ranks the pairs better."""
     draw = np.random.default_rng(4)

@@ -3,30 +3,28 @@
 Every text is described by a few dozen shares: kinds of characters, distinct
 words and lines, word and line lengths.  The Bradley-Terry model says that of
 two texts the one with the higher score is preferred, with a probability that
-is the logistic function of the difference.  Its weights are learned from pairs
-of a good and a poor text, by logistic loss on the differences of their
-features.  The threshold is the quantile of the scores below which the share of
-poor texts lies.
+is the logistic function of the difference.  Its weights are learned from all
+pairs of a good and a poor text, by logistic loss on the differences of their
+features.  Texts of nearly equal score meet the others as one group, so the work
+grows with the number of texts, not of pairs.  The threshold is the quantile of
+the scores below which the share of poor texts lies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.languages import held_out_rows
 from tidemark.llm.tables import read_corpus_table, written
 
-#: Labelled rows that the model learns from, at most: those with the least hash.
-LEARNED_ROWS = 20_000
-#: Partners that each of these texts is compared with.
-PARTNERS = 10
 RIDGE = 1e-3
+ROUNDS = 15
 
 _PUNCTUATION = np.array([c for c in range(33, 127) if not chr(c).isalnum()])
 
@@ -62,41 +60,110 @@ def describe_texts(docs: DataFrame) -> DataFrame:
             .mapInArrow(_describe, f"doc_id {id_type}, features array<double>"))
 
 
-def learn_preferences(good: np.ndarray, poor: np.ndarray, seed: int = 0) -> QualityModel:
-    """Weights under which good texts outrank poor ones, by Newton's method; zero without texts of both kinds."""
+def _grouped(features: np.ndarray, good: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Groups of texts of one kind and nearly equal score, and their number, sum of scores and sums of features.
+
+    Groups are a tenth of a point wide around 0 and wider far from it, where
+    preferences are certain.  Those of good texts have odd numbers.
+    """
+    scores = features @ weights
+    groups, members = np.unique(2 * np.rint(100 * np.arcsinh(scores / 10)).astype(np.int64) + good, return_inverse=True)
+    order = np.argsort(members, kind="stable")
+    rows = np.column_stack([np.ones(len(scores)), scores, features])[order]
+    return groups, np.add.reduceat(rows, np.searchsorted(members[order], np.arange(len(groups))))
+
+
+def _squares(features: np.ndarray, good: np.ndarray, weights: np.ndarray, curves: list) -> np.ndarray:
+    """Sum of the products of features, each text weighted by the curve of its kind at its score."""
+    scores = features @ weights
+    share = np.where(good == 1, np.interp(scores, *curves[1]), np.interp(scores, *curves[0]))
+    return (features * share[:, None]).T @ features
+
+
+def _fit(width: int, grouped: Callable, squares: Callable) -> np.ndarray:
+    """Weights of least loss over all pairs by Newton's method; ``grouped`` and ``squares`` add up over all texts."""
+    weights = np.zeros(width)
+    for _ in range(ROUNDS):
+        groups, sums = grouped(weights)
+        order = np.argsort(groups)
+        poor, good = (sums[order][groups[order] % 2 == kind] for kind in (0, 1))
+        pairs = good[:, 0].sum() * poor[:, 0].sum()
+        good_scores, poor_scores = good[:, 1] / good[:, 0], poor[:, 1] / poor[:, 0]
+        doubt = 1 / (1 + np.exp(np.clip(good_scores[:, None] - poor_scores, -30, 30)))
+        slope = (doubt @ poor[:, 0]) @ good[:, 2:] - (good[:, 0] @ doubt) @ poor[:, 2:]
+        bend = doubt * (1 - doubt)
+        shared = good[:, 2:].T @ bend @ poor[:, 2:]
+        own = squares(weights, [(poor_scores, good[:, 0] @ bend), (good_scores, bend @ poor[:, 0])])
+        step = np.linalg.solve((own - shared - shared.T) / pairs + RIDGE * np.eye(width), slope / pairs - RIDGE * weights)
+        weights = weights + step
+        if np.abs(step).max() < 1e-6:
+            break
+    return weights
+
+
+def learn_preferences(good: np.ndarray, poor: np.ndarray) -> QualityModel:
+    """Weights under which good texts outrank poor ones, from features in memory; zero without texts of both kinds."""
     every = np.concatenate([good, poor])
     if not len(good) or not len(poor):
         return QualityModel(np.zeros(every.shape[1] if every.ndim == 2 else 0), 0.0)
     scale = every.std(axis=0) + 1e-6
-    draw = np.random.default_rng(seed)
-    pairs = PARTNERS * max(len(good), len(poor))
-    differences = (good[draw.permutation(pairs) % len(good)] - poor[draw.permutation(pairs) % len(poor)]) / scale
-    weights = np.zeros(differences.shape[1])
-    for _ in range(15):
-        doubt = 1 / (1 + np.exp(np.clip(differences @ weights, -30, 30)))
-        slope = differences.T @ doubt / pairs - RIDGE * weights
-        curve = (differences * (doubt * (1 - doubt))[:, None]).T @ differences / pairs + RIDGE * np.eye(len(weights))
-        weights = weights + np.linalg.solve(curve, slope)
-    weights = weights / scale
+    texts = (every - every.mean(axis=0)) / scale, np.repeat([1, 0], [len(good), len(poor)])
+    weights = _fit(every.shape[1], lambda w: _grouped(*texts, w), lambda w, curves: _squares(*texts, w, curves)) / scale
     return QualityModel(weights, float(np.quantile(every @ weights, len(poor) / len(every))))
 
 
-def learn_quality(described: DataFrame, labels: DataFrame, rows: int = LEARNED_ROWS) -> QualityModel:
-    """Learn from ``labels`` (``doc_id``, ``quality`` 1 or 0) of texts in ``described``.
+def _raw_score(weights: np.ndarray) -> Column:
+    products = F.zip_with("features", F.array(*[F.lit(float(w)) for w in weights]), lambda x, w: x * w)
+    return F.aggregate(products, F.lit(0.0), lambda a, x: a + x)
+
+
+def learn_quality(described: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from all ``labels`` (``doc_id``, ``quality`` 1 or 0) of texts in ``described``.
 
-    At most ``rows`` labelled texts are used, picked by the hash of their id.  Null
-    labels and labels of unknown texts are left out.
+    Null labels and labels of unknown texts are left out.  Tasks add up their
+    texts; only sums for groups of texts leave them.
     """
-    marked = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).dropna().distinct()
-    # Thinned out before the sort, so that no task sends many more rows than are used.
-    share = min(1.0, 1.2 * rows / max(marked.count(), 1))
-    order = F.xxhash64("doc_id")
-    last = min(int((2 * share - 1) * 2**63), 2**63 - 1)
-    sample = (described.join(marked.where(order <= last), "doc_id")
-              .orderBy(order, "doc_id", "quality").limit(rows).select("features", "quality").toPandas())
-    features = np.array(sample["features"].tolist()).reshape(len(sample), -1)
-    quality = sample["quality"].to_numpy()
-    return learn_preferences(features[quality == 1], features[quality == 0])
+    marked = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)").distinct()
+    texts = written(described.join(marked, "doc_id").select("features", "quality"), "labelled_texts")
+    width = len(text_features(""))
+    of_each = [F.col("features")[i] for i in range(width)]
+    count, good, *rest = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum("quality"), F.lit(0)), *[F.avg(x) for x in of_each],
+                                   *[F.stddev_pop(x) for x in of_each]).first()
+    if good in (0, count):
+        return QualityModel(np.zeros(width), 0.0)
+    mean, scale = np.array(rest[:width]), np.array(rest[width:]) + 1e-6
+
+    def scaled(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        features = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+        return (features - mean) / scale, batch["quality"].to_numpy(zero_copy_only=False)
+
+    sum_names = [f"sum_{i}" for i in range(width + 2)]
+
+    def grouped(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    groups, sums = _grouped(*scaled(batch), weights)
+                    yield pa.RecordBatch.from_arrays([pa.array(groups), *map(pa.array, sums.T)], names=["group", *sum_names])
+
+        parts = texts.mapInArrow(add_up, "group long, " + ", ".join(f"{n} double" for n in sum_names))
+        rows = np.array(parts.groupBy("group").agg(*[F.sum(n) for n in sum_names]).collect())
+        return rows[:, 0].astype(np.int64), rows[:, 1:]
+
+    def squares(weights: np.ndarray, curves: list) -> np.ndarray:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum((_squares(*scaled(b), weights, curves) for b in batches), np.zeros((width, width)))
+            yield pa.RecordBatch.from_arrays([pa.array([total.ravel()], pa.list_(pa.float64()))], names=["total"])
+
+        return sum(np.array(r.total) for r in texts.mapInArrow(add_up, "total array<double>").collect()).reshape(width, width)
+
+    weights = _fit(width, grouped, squares) / scale
+    scores = texts.select(_raw_score(weights).alias("score"))
+    share = 1 - good / count
+    last_poor = scores.agg(F.percentile_approx("score", share, 100_000)).first()[0]
+    first_good = scores.where(F.col("score") > last_poor).agg(F.min("score")).first()[0]
+    between = 0.0 if first_good is None else (1 - share) * (first_good - last_poor)
+    return QualityModel(weights, last_poor + between)
 
 
 def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
@@ -108,9 +175,7 @@ def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
     if not len(model.weights):
         score = F.lit(0.5)
     else:
-        weights = F.array(*[F.lit(float(w)) for w in model.weights])
-        products = F.zip_with("features", weights, lambda x, w: x * w)
-        score = 1 / (1 + F.exp(F.lit(model.threshold) - F.aggregate(products, F.lit(0.0), lambda a, x: a + x)))
+        score = 1 / (1 + F.exp(F.lit(model.threshold) - _raw_score(model.weights)))
     return described.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
