@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.components import connected_components
 from tidemark.plans.envelopes import envelope_notices, envelope_quarantine, parse_envelopes
-from tidemark.plans.pages import capture_outcomes, parsed_once, run_envelopes, write_envelopes
+from tidemark.plans.pages import PAGE_ROW_GROUPS, capture_outcomes, parsed_once, run_envelopes, write_envelopes
 from tidemark.schemas import NOTICE_FIELDS, NOTICE_STRUCT
 from tidemark.session import run_folder
 from tidemark.sources.commits import commit_rows, read_committed
@@ -111,7 +111,7 @@ def scrape_history_refresh_job(spark: SparkSession, source_dir: str, output_dir:
     work = run_folder(spark, "scrape_history_refresh")
     out = output_dir or work
     capture_outcomes(parsed_once(spark, source_dir, work), with_arrays=True) \
-        .write.mode("errorifexists").parquet(f"{work}/outcomes")
+        .write.mode("errorifexists").options(**PAGE_ROW_GROUPS).parquet(f"{work}/outcomes")
     envelopes = run_envelopes(spark.read.parquet(f"{work}/outcomes"))
     results = write_envelopes(envelopes, f"{out}/results", per_file=1)
     stored = read_table(spark, source_dir, "envelopes")
