@@ -17,14 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.pages import notice_candidates, parse_captures
+from tidemark.plans.pages import PAGE_ROW_GROUPS, notice_candidates, parse_captures
 from tidemark.schemas import CAPTURES
 from tidemark.session import run_folder
 from tidemark.streaming.feed import table_glob
 
 
-def _run(df: DataFrame, path: str, checkpoint: str) -> None:
-    (df.writeStream.format("parquet").option("path", path)
+def _run(df: DataFrame, path: str, checkpoint: str, **options: str) -> None:
+    (df.writeStream.format("parquet").options(**options).option("path", path)
      .option("checkpointLocation", checkpoint).outputMode("append")
      .trigger(availableNow=True).start().awaitTermination())
 
@@ -35,7 +35,7 @@ def run_streaming_notice_extraction(spark: SparkSession, source_path: str, work_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     pages = parse_captures(reader.parquet(source_path)).select("page_id", "parse_error", "items")
-    _run(pages, f"{work_dir}/pages", f"{work_dir}/checkpoints/pages")
+    _run(pages, f"{work_dir}/pages", f"{work_dir}/checkpoints/pages", **PAGE_ROW_GROUPS)
     parsed_schema = spark.read.parquet(f"{work_dir}/pages").schema
     for side, accepted in (("notices", True), ("rejects", False)):
         stream = spark.readStream.schema(parsed_schema).parquet(f"{work_dir}/pages")
