@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.metadata import metadata_columns
-from tidemark.functions.text import (action_type, collapse_whitespace, heading_date, issuer_company,
+from tidemark.functions.text import (action_type, collapse_whitespace, has_date, heading_date, issuer_company,
                                      issuer_ticker, ratio, strip_whitespace, valid_iso_date)
 
 # (sentence, company, ticker, action_type, ratio); issuers and sentences are invented.
@@ -64,8 +64,9 @@ HEADINGS = [
 
 def test_heading_dates(spark):
     df = spark.createDataFrame(HEADINGS, "h string, want string")
-    for row in df.select(heading_date(F.col("h")).alias("got"), "want", "h").collect():
+    for row in df.select(heading_date(F.col("h")).alias("got"), "want", "h", has_date(F.col("h")).alias("has")).collect():
         assert row["got"] == row["want"], row["h"]
+        assert bool(row["has"]) == (row["want"] is not None), row["h"]
 
 
 @pytest.mark.parametrize("text,collapsed,stripped", [

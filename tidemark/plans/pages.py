@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.html_lists import extract_page
-from tidemark.functions.text import (action_type, collapse_whitespace, heading_date,
+from tidemark.functions.text import (action_type, collapse_whitespace, has_date, heading_date,
                                      heading_date_found, issuer_company, issuer_ticker, ratio)
 from tidemark.schemas import NOTICE_FIELDS, NOTICE_STRUCT
 from tidemark.session import run_folder
@@ -126,21 +126,20 @@ def notice_candidates(parsed: DataFrame) -> DataFrame:
     """Every substantial list item under a dated heading, with its notice fields.
 
     Items are exploded once and the fields are plain column expressions, so the
-    regular expressions run inside generated code.  ``has_company`` separates
-    accepted notices from rejects.
+    regular expressions run inside generated code.  They stand in one projection,
+    which evaluates what they have in common once.  ``has_company`` separates
+    accepted notices from rejects; a filter on it searches the sentences again, so
+    jobs that need both sides write the candidates first.
     """
     items = parsed.select("page_id", F.explode("items").alias("i")).select("page_id", "i.*")
-    details = collapse_whitespace(F.col("item_text"))
-    cands = (items.where(F.length("item_text") > MIN_ITEM_CHARS)
-             .withColumn("date", heading_date(F.col("heading")))
-             .where(F.col("date").isNotNull())
-             .withColumn("action_details", details))
+    cands = (items.where((F.length("item_text") > MIN_ITEM_CHARS) & has_date(F.col("heading")))
+             .withColumn("action_details", collapse_whitespace(F.col("item_text"))))
     t = F.col("action_details")
-    return (cands.withColumn("company", issuer_company(t))
-            .select("page_id", "heading_pos", "item_pos", "date", "company",
-                    issuer_ticker(t).alias("ticker"), action_type(t).alias("action_type"),
-                    ratio(t).alias("ratio"), "action_details",
-                    (F.length("company") >= MIN_COMPANY_CHARS).alias("has_company")))
+    company = issuer_company(t)
+    return cands.select("page_id", "heading_pos", "item_pos", heading_date(F.col("heading")).alias("date"),
+                        company.alias("company"), issuer_ticker(t).alias("ticker"), action_type(t).alias("action_type"),
+                        ratio(t).alias("ratio"), "action_details",
+                        (F.length(company) >= MIN_COMPANY_CHARS).alias("has_company"))
 
 
 _NOTICE_COLS = ["page_id", "heading_pos", "item_pos", *NOTICE_FIELDS]

@@ -1,10 +1,11 @@
 """Notice extraction as new page captures land.
 
-Three exactly-once streams chained through Parquet file sinks:
+Four exactly-once streams chained through Parquet file sinks:
 
-1. captures -> parsed pages (the HTML is parsed once, notices computed per page);
-2. parsed pages -> notices (items exploded, fields computed, accepted rows kept);
-3. parsed pages -> rejected items.
+1. captures -> parsed pages (the HTML is parsed once);
+2. parsed pages -> candidates (items exploded, fields computed once);
+3. candidates -> notices;
+4. candidates -> rejected items.
 
 A file sink commits each batch in its metadata log, and a stream (or batch
 read) over a sink folder sees only committed files, so a stop at any point
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tidemark.plans.pages import PAGE_ROW_GROUPS, notice_candidates, parse_captures
 from tidemark.schemas import CAPTURES
 from tidemark.session import run_folder
+from tidemark.sources.versioned import file_system
 from tidemark.streaming.feed import table_glob
 
 
@@ -29,6 +31,11 @@ def _run(df: DataFrame, path: str, checkpoint: str, **options: str) -> None:
      .trigger(availableNow=True).start().awaitTermination())
 
 
+def _begun(spark: SparkSession, checkpoint: str) -> bool:
+    fs, path, _ = file_system(spark, checkpoint)
+    return fs.exists(path)
+
+
 def run_streaming_notice_extraction(spark: SparkSession, source_path: str, work_dir: str,
                                     max_files_per_trigger: int | None = None) -> None:
     reader = spark.readStream.schema(CAPTURES)
@@ -36,11 +43,15 @@ def run_streaming_notice_extraction(spark: SparkSession, source_path: str, work_
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     pages = parse_captures(reader.parquet(source_path)).select("page_id", "parse_error", "items")
     _run(pages, f"{work_dir}/pages", f"{work_dir}/checkpoints/pages", **PAGE_ROW_GROUPS)
-    parsed_schema = spark.read.parquet(f"{work_dir}/pages").schema
+    parsed = spark.readStream.schema(spark.read.parquet(f"{work_dir}/pages").schema).parquet(f"{work_dir}/pages")
+    candidates, checkpoints = notice_candidates(parsed), f"{work_dir}/checkpoints"
+    # Work folders from before candidates were stored go on from the pages, or their notices would come again.
+    if _begun(spark, f"{checkpoints}/candidates") or not _begun(spark, f"{checkpoints}/notices"):
+        _run(candidates, f"{work_dir}/candidates", f"{checkpoints}/candidates")
+        candidates = spark.readStream.schema(candidates.schema).parquet(f"{work_dir}/candidates")
     for side, accepted in (("notices", True), ("rejects", False)):
-        stream = spark.readStream.schema(parsed_schema).parquet(f"{work_dir}/pages")
-        rows = notice_candidates(stream).where(F.col("has_company") == accepted).drop("has_company")
-        _run(rows, f"{work_dir}/{side}", f"{work_dir}/checkpoints/{side}")
+        rows = candidates.where(F.col("has_company") == accepted).drop("has_company")
+        _run(rows, f"{work_dir}/{side}", f"{checkpoints}/{side}")
 
 
 def read_output(spark: SparkSession, work_dir: str, side: str = "notices") -> DataFrame:
