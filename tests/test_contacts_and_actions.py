@@ -39,6 +39,25 @@ def test_waits_count_until_they_end(spark):
                    (None, dt.date(2025, 10, 1)): (2, 2, _at(1, 1))}
 
 
+def test_long_waits_and_odd_rows_of_a_queue(spark):
+    hour = 3_600_000
+    # Invented waits: id, queue, start, milliseconds. The first runs over two midnights; one has no start, one id comes with no queue.
+    rows = [(1, "q", _at(1, 22), 30 * hour), (2, "q", _at(2, 3), hour), (3, "q", _at(2, 3), hour), (4, "q", _at(2, 4), hour),
+            (5, "q", _at(3, 3, 59), 1), (6, "q", _at(3, 4), 1), (7, "q", _at(3, 5), 1), (8, "q", None, hour), (None, None, _at(1), hour)]
+    segments = spark.createDataFrame(rows * 2, "segment_id long, called_party string, segment_ts timestamp_ntz, queue_wait_time long")
+    found = queue_congestion(segments)
+    assert sorted((tuple(r) for r in found.collect()), key=str) == sorted([
+        ("q", dt.date(2025, 10, 1), 1, 1, _at(1, 22)), ("q", dt.date(2025, 10, 2), 3, 3, _at(2, 3)),
+        ("q", dt.date(2025, 10, 3), 3, 2, _at(3, 3, 59)), (None, dt.date(2025, 10, 1), 1, 1, _at(1))], key=str)
+    assert queue_congestion(segments.limit(0)).count() == 0
+
+
+def test_waits_are_shuffled_twice_and_hours_once(spark):
+    segments = spark.createDataFrame([(1, "q", _at(1), 1)], "segment_id long, called_party string, segment_ts timestamp_ntz, queue_wait_time long")
+    plan = queue_congestion(segments)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3 and "Join" not in plan
+
+
 def test_phone_numbers_are_compared_by_digits(spark):
     texts = ["+1 (514) 555-0100", "5145550100", "15145550100", "25145550100", "Anonymous", "", None, "514555010"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(phone_number(F.col("t"))).collect()

queue_congestion: count waits in a single pass over their hours

Symptom: Finding the peaks of the queues shuffled several times as much as it read.
Evidence: 74 MB written and 85 MB read in shuffles for a table of 0.02 GB, through nine exchanges. Each begin and end of a wait was shuffled three times, to be grouped by moment, summed by hour and joined to the hours again.
Fix: Begins and ends are shuffled once, by queue and hour, and reduced there to one row for each hour. What still runs from earlier hours raises all counts of an hour alike, so it is added to those rows and no join is needed.
Effect: at 1 GB of input CPU 311 -> 216 s, shuffle 0.69 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 244 -> 84 MB; at 6 GB of input CPU 849 -> 541 s, shuffle 4.07 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 1076 -> 369 MB; with hot keys, at 1 GB of input CPU 287 -> 224 s, shuffle 0.68 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 244 -> 84 MB.

@@ -40,27 +40,27 @@ def support_episodes(conv: DataFrame, gap_hours: int = EPISODE_GAP_HOURS) -> Dat
 def queue_congestion(segments: DataFrame) -> DataFrame:
     """Per queue and day on which a wait begins: the most callers waiting at once, and when first.
 
-    Waits are counted up and down over time within each hour of a queue; what is still running
-    when an hour begins comes from one row for each hour.  So a queue that takes most calls is
-    spread over tasks.
+    Waits are counted up and down over time within each hour of a queue, so a queue that takes
+    most calls is spread over tasks.  What is still running when an hour begins raises all its
+    counts alike, so it is added to one row for each hour.
     """
     wait = F.make_dt_interval(secs=F.col("queue_wait_time").cast("decimal(18,3)") / 1000)
-    waits = (segments.where("queue_wait_time > 0").dropDuplicates(["segment_id"])
-             .select(F.struct("called_party").alias("queue"), "segment_ts", (F.col("segment_ts") + wait).alias("end_ts")))
-    changes = waits.select("queue", F.explode(F.array(F.struct(F.col("segment_ts").alias("at"), F.lit(1).alias("begun"), F.lit(0).alias("ended")),
-                                                      F.struct(F.col("end_ts").alias("at"), F.lit(0).alias("begun"), F.lit(1).alias("ended")))).alias("c"))
-    moments = (changes.groupBy("queue", F.date_trunc("hour", "c.at").cast("timestamp_ntz").alias("hour"), F.col("c.at").alias("at"))
-               .agg(F.sum("c.begun").alias("begun"), F.sum("c.ended").alias("ended")))
-    so_far = Window.partitionBy("queue").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = (moments.groupBy("queue", "hour").agg(F.sum(F.col("begun") - F.col("ended")).alias("change"))
-             .select("queue", "hour", F.coalesce(F.sum("change").over(so_far), F.lit(0)).alias("running")))
-    within = Window.partitionBy("queue", "hour").orderBy("at")
-    waiting = F.col("running") + F.sum(F.col("begun") - F.col("ended")).over(within)
-    return (moments.join(hours, ["queue", "hour"]).withColumn("waiting", waiting).where("begun > 0")
-            .groupBy("queue", F.to_date("at").alias("wait_day"))
-            .agg(F.sum("begun").alias("waits"), F.min(F.struct((-F.col("waiting")).alias("less"), "at")).alias("peak"))
-            .select("queue.called_party", "wait_day", "waits", (-F.col("peak.less")).alias("peak_waiting"),
-                    F.col("peak.at").alias("peak_at")))
+    waits = segments.where("queue_wait_time > 0").dropDuplicates(["segment_id"]).where("segment_ts is not null")
+    changes = (waits.select("called_party", F.explode(F.array(F.struct(F.col("segment_ts").alias("at"), F.lit(1).alias("change")),
+                                                              F.struct((F.col("segment_ts") + wait).alias("at"), F.lit(-1).alias("change")))).alias("c"))
+               .select("called_party", F.to_date("c.at").alias("wait_day"), F.hour("c.at").alias("hour"), "c.*"))
+    hour = ["called_party", "wait_day", "hour"]
+    # Changes at one moment count together: the window's range takes in all of them.
+    within = F.sum("change").over(Window.partitionBy(*hour).orderBy("at"))
+    begins = F.col("change") > 0
+    hours = (changes.withColumn("waiting", within).groupBy(*hour)
+             .agg(F.sum("change").alias("change"), F.count_if(begins).alias("waits"),
+                  F.min(F.when(begins, F.struct((-F.col("waiting")).alias("less"), "at"))).alias("peak")))
+    so_far = Window.partitionBy("called_party").orderBy("wait_day", "hour").rowsBetween(Window.unboundedPreceding, -1)
+    running = F.coalesce(F.sum("change").over(so_far), F.lit(0))
+    return (hours.withColumn("less", F.col("peak.less") - running).where("waits > 0").groupBy("called_party", "wait_day")
+            .agg(F.sum("waits").alias("waits"), F.min(F.struct("less", "peak.at")).alias("peak"))
+            .select("called_party", "wait_day", "waits", (-F.col("peak.less")).alias("peak_waiting"), F.col("peak.at").alias("peak_at")))
 
 
 def support_episodes_job(spark: SparkSession, source_dir: str) -> DataFrame:
