@@ -79,6 +79,19 @@ def test_manifest_equals_plain_version(spark, monkeypatch, sizes, broadcast_node
     assert sorted((str(r.doc_id), r.leaf.hex(), r.subroot.hex(), r.root.hex(), r.proof.hex()) for r in got) == _plain_manifest(rows)
 
 
+def test_leaves_take_no_part_in_pointer_jumping(spark, monkeypatch):
+    jumping, write = [], merkle_manifest.written
+
+    def counted(df, job):
+        table = write(df, job)
+        jumping.extend([table.count()] if job == "manifest_pointers" else [])
+        return table
+
+    monkeypatch.setattr(merkle_manifest, "written", counted)
+    assert build_manifest(spark.createDataFrame(_rows({"a": 90, "b": 1}), SCHEMA)).count() == 91
+    assert len(jumping) > 1 and max(jumping) == 30 + 10 + 4 + 2 + 2
+
+
 def test_a_changed_copy_misses_the_root(spark):
     docs = spark.createDataFrame(_rows({"a": 12, "b": 3}), SCHEMA)
     received = leaf_digest("doc_id", "source", "lang", "n_chars", F.when(F.col("doc_id") == 5, "other").otherwise(F.col("text")))

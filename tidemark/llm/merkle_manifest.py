@@ -4,11 +4,12 @@ Every document is a leaf.  The leaves of a source, in order, are hashed in runs
 of three, the results again, until one digest is left: the source's subroot.  The
 subroots of all sources are hashed in the same way to the root.
 
-Proofs come from pointer jumping.  At first every node knows its parent and the
-siblings that are hashed with it.  A self-join then gives each node its
-ancestor's ancestor and appends that one's siblings to its own, which doubles the
-distance.  After a few joins every leaf points to the root, and what it has
-gathered is its proof.
+Proofs come from pointer jumping.  At first every node above the leaves knows its
+parent and the siblings that are hashed with it.  A self-join then gives each node
+its ancestor's ancestor and appends that one's siblings to its own, which doubles
+the distance.  After a few joins every node points to the root, and what it has
+gathered is its proof.  The leaves, most of all nodes, are joined only once: a run
+of them takes the proof of its parent.
 
 A digest depends on at most three others, and at most ``3 ** distance`` nodes
 point to the same ancestor.
@@ -104,40 +105,49 @@ def _node(tree: Column, level: Column, place: Column) -> Column:
     return F.struct(tree.cast("long").alias("tree"), level.cast("int").alias("level"), place.cast("long").alias("place"))
 
 
-def _pointers(runs: DataFrame) -> DataFrame:
-    """Every node of ``runs`` with its parent as ``ancestor`` and its siblings as ``proof``.
+def _parent() -> Column:
+    """The node that a run is hashed to; for a source's last run that is the subroot, a leaf of the top tree."""
+    subroot = (F.col("tree") != _TOP) & (F.col("nodes") <= RUN)
+    return F.when(subroot, _node(F.lit(_TOP), F.lit(0), F.col("tree"))).otherwise(
+        _node(F.col("tree"), F.col("level") + 1, F.col("parent")))
+
+
+def _members(runs: DataFrame, *columns: str) -> DataFrame:
+    """Every node of ``runs`` with its ``place``, ``digest`` and ``row``, its siblings as ``proof``, and ``columns``.
 
-    The parent of a source's last run is the subroot, a leaf of the top tree.
+    A node that is its whole tree is hashed with none, so its proof is empty.
     """
     own = F.col("at")
     siblings = F.struct(_joined(F.slice("run.digest", F.lit(1), own)).alias("before"),
                         _joined(F.slice("run.digest", own + 2, F.lit(RUN))).alias("after"))
-    subroot = (F.col("tree") != _TOP) & (F.col("nodes") <= RUN)
-    parent = F.when(subroot, _node(F.lit(_TOP), F.lit(0), F.col("tree"))).otherwise(
-        _node(F.col("tree"), F.col("level") + 1, F.col("parent")))
     return (runs.select("*", F.posexplode("run").alias("at", "one"))
-            .select(_node(F.col("tree"), F.col("level"), F.col("one.place")).alias("node"), parent.alias("ancestor"),
-                    F.array(siblings).alias("proof"), "one.digest", "one.row"))
+            .select("one.*", F.when(F.col("nodes") > 1, F.array(siblings)).otherwise(_no_siblings()).alias("proof"), *columns))
+
+
+def _pointers(runs: DataFrame) -> DataFrame:
+    """Every node of ``runs`` with its parent as ``ancestor`` and its siblings as ``proof``."""
+    return (_members(runs.withColumn("ancestor", _parent()), "tree", "level", "ancestor")
+            .select(_node(F.col("tree"), F.col("level"), F.col("place")).alias("node"), "ancestor", "proof"))
 
 
 def _jumped(nodes: DataFrame, root: Column, height: int) -> DataFrame:
-    """Double the distance of all ``ancestor`` pointers until every leaf has reached ``root``.
+    """Double the distance of all ``ancestor`` pointers until every parent of leaves has reached ``root``.
 
-    Inner nodes stay as long as a leaf may still point to them.
+    Other nodes stay as long as such a parent may still point to them.
     """
     # Nodes at the root look for a node that no tree has, each for one of its own, so they share no key.
     nowhere = _node(F.col("node.tree"), -1 - F.col("node.level"), F.col("node.place"))
     wanted = F.when(F.col("ancestor") == root, nowhere).otherwise(F.col("ancestor"))
+    top = F.col("node.tree") == _TOP
     nodes, distance = written(nodes, "manifest_pointers"), 1
     while distance < height:
-        upper = (nodes.where("row is null")
+        upper = (nodes.where(top | (F.col("node.level") > 1))
                  .select(F.col("node").alias("wanted"), F.col("ancestor").alias("next"), F.col("proof").alias("more")))
         joined = (nodes.withColumn("wanted", wanted).join(broadcast_if_small(upper, BROADCAST_NODES), "wanted", "left")
                   .select("node", F.coalesce("next", "ancestor").alias("ancestor"),
-                          F.concat("proof", F.coalesce("more", _no_siblings())).alias("proof"), "digest", "row"))
+                          F.concat("proof", F.coalesce("more", _no_siblings())).alias("proof")))
         distance *= 2
-        pointed_at = (F.col("node.tree") == _TOP) | (F.col("node.level") % distance == 0)
-        nodes = written(joined.where(F.col("row").isNotNull() | pointed_at), "manifest_pointers")
+        nodes = written(joined.where(top | ((F.col("node.level") - 1) % distance == 0)), "manifest_pointers")
     return nodes
 
 
@@ -173,11 +183,14 @@ def build_manifest(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
         F.lit(_TOP).cast("long").alias("tree"), F.lit(subroots.count()).alias("nodes"), F.col("tree").alias("place"), "digest", no_row))
     root = root.first()
     alone = subroots.where("level = 0").select(
-        _node(F.col("tree"), F.lit(0), F.lit(0)).alias("node"), _node(F.lit(_TOP), F.lit(0), F.col("tree")).alias("ancestor"),
-        _no_siblings().alias("proof"), "digest", "row")
-    pointers = _union([alone, *[_pointers(r) for r in (runs, top_runs) if r is not None]])
-    reached = _jumped(pointers, _node(F.lit(_TOP), F.lit(top_height), F.lit(0)), max(height, 1) + top_height)
-    return (reached.where("row is not null").withColumn("tree", F.col("node.tree"))
+        "tree", F.lit(1).cast("long").alias("nodes"), F.lit(0).cast("long").alias("parent"),
+        F.array(F.struct(F.lit(0).cast("long").alias("place"), "digest", "row")).alias("run"), "level")
+    runs = _union([alone, *[r for r in (runs, top_runs) if r is not None]])
+    of_leaves = (F.col("tree") != _TOP) & (F.col("level") == 0)
+    proofs = _jumped(_pointers(runs.where(~of_leaves)), _node(F.lit(_TOP), F.lit(top_height), F.lit(0)), max(height - 1, 0) + top_height)
+    proven = (runs.where(of_leaves).withColumn("node", _parent())
+              .join(proofs.select("node", F.col("proof").alias("more")), "node", "left"))
+    return (_members(proven, "tree", "more").withColumn("proof", F.concat("proof", F.coalesce("more", _no_siblings())))
             .join(broadcast_if_small(subroots.select("tree", F.col("digest").alias("subroot"))), "tree")
             .withColumn("root", F.lit(root["digest"] if root else None).cast("binary"))
             .select("row.doc_id", "row.source", *[F.col(f"row.carried.{c}") for c in carried],
